@@ -7,7 +7,9 @@ one task.  Here the order is first cut into balanced ranges with
 arrivals, because the order columns are unique).  Each range is scanned on its
 own (``partitionBy(keys, range)``), every range's totals are rolled up into a
 small carry table (at most ``keys x ranges`` rows, usually far fewer), and the
-carry of all earlier ranges is joined back.  Sums, counts, extrema and
+carry of all earlier ranges is joined back.  The ranged rows are pinned with a
+reliable checkpoint first: range bounds come from sampling, and both branches
+must see the same bounds.  Sums, counts, extrema and
 first/last values combine associatively, so the result equals the one-task
 window exactly.
 """
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.session import scan_buckets
+from tidewater.session import pinned, scan_buckets
 
 KINDS = ("sum", "count", "max", "min", "first", "last")
 
@@ -124,7 +126,7 @@ def running(
     keys = list(keys)
     order_cols = [_col(c) for c in order]
     values = {f"_tw_v{i}": _col(a.value) for i, a in enumerate(aggs)}
-    ranged = (
+    ranged = pinned(
         df.withColumns(values)
         .repartitionByRange(nb, *order_cols)
         .withColumn("_tw_b", F.spark_partition_id())

@@ -57,7 +57,7 @@ def sensor_window_top3(spark: SparkSession, data_dir: str, delay_ms: int = 3000,
     counts per window and level are a partial aggregate; the rank works on the
     small count table with a per-window top-n limit.
     """
-    scanned = with_max_seen(readings(spark, data_dir).where(F.col("vc").isNotNull()), ARRIVAL_ORDER, "ts_ms")
+    scanned = with_max_seen(readings(spark, data_dir), ARRIVAL_ORDER, "ts_ms").where(F.col("vc").isNotNull())
     first_end = window_start(F.col("ts_ms"), 5000) + 5000
     ends = scanned.withColumn("window_end", F.explode(F.array(first_end, first_end + 5000)))
     counted = ends.where(on_time(F.col("max_seen_ms"), F.col("window_end"), delay_ms)).groupBy(

@@ -157,7 +157,7 @@ LATEST_WORD_COUNT_SQL = """
 SELECT word, frequency, timein, r
 FROM (
   SELECT word, frequency, timein,
-         row_number() OVER (PARTITION BY word ORDER BY timein DESC, seq_line DESC, seq_pos DESC) AS r
+         row_number() OVER (PARTITION BY word ORDER BY timein DESC, seq_at DESC, seq_line DESC, seq_pos DESC) AS r
   FROM word_updates
   WHERE char_length(word) > 1
 )
@@ -172,6 +172,7 @@ def word_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("token").alias("word"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("t_ms").alias("timein"),
+        F.col("arrived_at").alias("seq_at"),
         F.col("line_id").alias("seq_line"),
         F.col("pos").alias("seq_pos"),
     )

@@ -57,7 +57,40 @@ def scan_buckets(spark: SparkSession) -> int:
 
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    return spark.conf.get("spark.checkpoint.dir", None) or None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make reliable checkpoints possible, using the folder the session names.
+
+    The cluster's ``spark.checkpoint.dir`` (a shared folder) is used when set.
+    Only a local-mode session without one gets a fresh folder of its own.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-checkpoints-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder; ordered scans checkpoint their ranges")
+    return sc.getCheckpointDir()
+
+
+def pinned(df):
+    """Materialize ``df`` with a reliable checkpoint so every later use sees identical rows.
+
+    Used where a plan computes something (range bounds, partition ids) that
+    must be the same in two branches of a query; it also cuts the lineage, so
+    a lost executor never forces the expensive part to be recomputed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
