@@ -260,21 +260,37 @@ def global_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("window_start", (F.col("window_start") + 1000).alias("window_end"), "lines")
 
 
-def _sliding_token_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def _sliding_word_slots(spark: SparkSession, data_dir: str, slide_ms: int = 1000) -> DataFrame:
+    """Per word and slide-sized slot: token count and first token, pre-aggregated before windowing.
+
+    A sliding window is a union of whole slots, so counting per slot first and
+    exploding the (much smaller) slot table into windows does the same work on
+    far fewer rows than exploding every token.
+    """
     tokens = delimited_token_rows(spark, data_dir)
-    return tokens.withColumn("window_start", F.explode(sliding_starts(F.col("t_ms"), 5000, 1000)))
+    return tokens.groupBy(F.col("token").alias("word"), window_start(F.col("t_ms"), slide_ms).alias("slot")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*TOKEN_ORDER, "t_ms")).alias("first")
+    )
+
+
+def _slots_to_windows(slots: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    return slots.withColumn("window_start", F.explode(sliding_starts(F.col("slot"), size_ms, slide_ms)))
 
 
 def sliding_word_sum_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word, 5-second sums sliding by 1 second, stamped with the first record and the firing time."""
-    windows = _sliding_token_windows(spark, data_dir)
-    grouped = windows.groupBy(F.col("token").alias("word"), "window_start").agg(
-        F.count(F.lit(1)).alias("frequency"),
-        F.min_by("t_ms", F.struct(*TOKEN_ORDER)).alias("time_in"),
+    windows = _slots_to_windows(_sliding_word_slots(spark, data_dir), 5000, 1000)
+    grouped = windows.groupBy("word", "window_start").agg(
+        F.sum("n").alias("frequency"), F.min("first").alias("first")
     )
-    return grouped.withColumn(
-        "formatted_time_in",
-        F.concat(format_ms(F.col("time_in")), F.lit(" | "), format_ms(F.col("window_start") + 5000)),
+    return grouped.select(
+        "word",
+        "window_start",
+        "frequency",
+        F.col("first.t_ms").alias("time_in"),
+        F.concat(format_ms(F.col("first.t_ms")), F.lit(" | "), format_ms(F.col("window_start") + 5000)).alias(
+            "formatted_time_in"
+        ),
     )
 
 
@@ -284,10 +300,10 @@ def sliding_event_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     Event time is the arrival time itself, so with zero tolerated disorder no
     token is ever late and every window is complete.
     """
-    windows = _sliding_token_windows(spark, data_dir)
-    return windows.groupBy(
-        F.col("token").alias("word"), (F.col("window_start") + 5000).alias("window_end")
-    ).agg(F.count(F.lit(1)).alias("total"))
+    windows = _slots_to_windows(_sliding_word_slots(spark, data_dir), 5000, 1000)
+    return windows.groupBy("word", (F.col("window_start") + 5000).alias("window_end")).agg(
+        F.sum("n").alias("total")
+    )
 
 
 # ---------------------------------------------------------------- two-input jobs
