@@ -29,8 +29,14 @@ ARRIVAL_ORDER = ["arrived_at", "reading_id"]
 READING_COLUMNS = ["reading_id", "channel", "sensor_id", "ts_ms", "vc", "arrived_at"]
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "water_readings")
+def readings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The readings feed, narrowed to ``columns`` when given.
+
+    Jobs that scan along arrival order narrow first: the scan pins its input
+    with a checkpoint, which Catalyst's column pruning cannot see through.
+    """
+    df = read_table(spark, data_dir, "water_readings")
+    return df.select(*columns) if columns else df
 
 
 def _ordered_members(value: str, order: list[str]) -> Column:
@@ -44,7 +50,7 @@ def _ordered_members(value: str, order: list[str]) -> Column:
 
 def bounded_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
     """Per reading, the watermark in force on its arrival under a bounded-disorder allowance."""
-    scanned = with_max_seen(readings(spark, data_dir), ARRIVAL_ORDER, "ts_ms")
+    scanned = with_max_seen(readings(spark, data_dir, "reading_id", "ts_ms", "arrived_at"), ARRIVAL_ORDER, "ts_ms")
     return scanned.select(
         "reading_id", "ts_ms", "max_seen_ms", watermark(F.col("max_seen_ms"), delay_ms).alias("watermark_ms")
     )
@@ -57,7 +63,8 @@ def sensor_window_top3(spark: SparkSession, data_dir: str, delay_ms: int = 3000,
     counts per window and level are a partial aggregate; the rank works on the
     small count table with a per-window top-n limit.
     """
-    scanned = with_max_seen(readings(spark, data_dir), ARRIVAL_ORDER, "ts_ms").where(F.col("vc").isNotNull())
+    narrow = readings(spark, data_dir, "reading_id", "ts_ms", "vc", "arrived_at")
+    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms").where(F.col("vc").isNotNull())
     first_end = window_start(F.col("ts_ms"), 5000) + 5000
     ends = scanned.withColumn("window_end", F.explode(F.array(first_end, first_end + 5000)))
     counted = ends.where(on_time(F.col("max_seen_ms"), F.col("window_end"), delay_ms)).groupBy(
@@ -77,7 +84,8 @@ def allowed_lateness(
     Firing 0 lists the on-time members; firing k lists them plus the first k
     accepted late readings, all in arrival order.  Dropped readings never show.
     """
-    scanned = with_max_seen(readings(spark, data_dir), ARRIVAL_ORDER, "ts_ms")
+    narrow = readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at")
+    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms")
     start = window_start(F.col("ts_ms"), size_ms)
     classed = scanned.withColumn("window_start", start).withColumn(
         "status", lateness_class(F.col("max_seen_ms"), F.col("window_start") + size_ms, delay_ms, lateness_ms)
@@ -109,7 +117,7 @@ def allowed_lateness(
 def keyed_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the running level sum (one row per reading), stamped with the first reading's time."""
     scanned = running(
-        readings(spark, data_dir),
+        readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"),
         ARRIVAL_ORDER,
         [
             Running("vc_sum", "sum", F.coalesce(F.col("vc").cast("bigint"), F.lit(0).cast("bigint"))),
@@ -135,7 +143,8 @@ def event_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10000, after
     either the maximum at the registration itself or the smallest later record
     high at or above ``timer + delay + 1``; null means it fires at end of input.
     """
-    scanned = with_max_seen(readings(spark, data_dir), ARRIVAL_ORDER, "ts_ms").withColumn(
+    narrow = readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at")
+    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms").withColumn(
         "max_incl", F.greatest("max_seen_ms", "ts_ms")
     )
     timers = scanned.groupBy("sensor_id", (F.col("ts_ms") + after_ms).alias("timer_ms")).agg(
@@ -160,7 +169,7 @@ def event_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10000, after
 def _interval_join_classified(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
     """Readings with ``late``: older than the lower of both sides' watermarks on arrival."""
     scanned = running(
-        readings(spark, data_dir),
+        readings(spark, data_dir, "reading_id", "channel", "sensor_id", "ts_ms", "arrived_at"),
         ARRIVAL_ORDER,
         [
             Running("m_left", "max", F.when(F.col("channel") == 1, F.col("ts_ms")), inclusive=False),

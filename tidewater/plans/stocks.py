@@ -34,7 +34,7 @@ def rising_price_alerts_intended(spark: SparkSession, data_dir: str, delay_ms: i
     ``(t, t + delay]`` lies in one of the two buckets that interval touches.
     """
     ticks = running(
-        priced_ticks(spark, data_dir), ORDER, [Running("prev", "last", "stock_price", inclusive=False)],
+        priced_ticks(spark, data_dir).select("tick_id", "stock_name", "stock_price", "time"), ORDER, [Running("prev", "last", "stock_price", inclusive=False)],
         keys=["stock_name"],
     )
     fall = F.col("prev").isNotNull() & (F.col("stock_price") < F.col("prev"))

@@ -8,6 +8,8 @@ committed batch.  The default trigger commits every 10 seconds.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,6 +96,31 @@ def windowed_word_counts(spark: SparkSession, landing_dir: str, size: str = "5 s
     return counted.select("word", F.unix_millis("w.start").alias("window_start"), F.col("count").alias("cnt"))
 
 
+def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Write each micro-batch's updated rows to ``sink_dir/batch_id=N``.
+
+    A retried batch overwrites its own folder, so the table holds every batch
+    exactly once; ``latest_updates`` reads the current value of every key.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+
+    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
+        "checkpointLocation", checkpoint_dir
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
+    return writer.start()
+
+
+def latest_updates(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The newest recorded value of every key in an update table written by ``record_updates``."""
+    newest = F.max_by(F.struct(*values), F.col("batch_id"))
+    return spark.read.parquet(sink_dir).groupBy(*keys).agg(newest.alias("v")).select(
+        *keys, *[F.col(f"v.{c}").alias(c) for c in values]
+    )
+
+
 def publish_word_counts(counts: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> StreamingQuery:
     """Publish ``WC word frequency timein`` messages to a topic (needs the Kafka connector)."""
     return (
