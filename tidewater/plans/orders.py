@@ -60,21 +60,18 @@ def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed count changes per type as versions arrive (the batch replay of the retraction stream).
 
     A line replaces its order's current version when its utime is at least the
-    greatest utime seen so far for the order.  A replacing line of a new order
-    adds one to its type; one that changes the type moves the order (-1 on the
-    old type, +1 on the new).  Both running values are skew-safe ordered scans.
+    greatest utime seen so far for the order.  The current version before a
+    line is therefore the earlier line with the greatest ``(utime, arrival)``,
+    so one running maximum of that struct (a skew-safe ordered scan) gives both
+    the utime to beat and the type the order currently counts under.  A
+    replacing line of a new order adds one to its type; one that changes the
+    type moves the order (-1 on the old type, +1 on the new).
     """
-    versions = running(
-        order_versions(spark, data_dir), ORDER, [Running("prev_max", "max", "utime", inclusive=False)],
-        keys=["orderId"],
-    )
-    replacing = F.col("prev_max").isNull() | (F.col("utime") >= F.col("prev_max"))
-    marked = running(
-        versions.withColumn("replacing", replacing),
-        ORDER,
-        [Running("prev_type", "last", F.when(F.col("replacing"), F.col("type")), inclusive=False)],
-        keys=["orderId"],
-    ).where(F.col("replacing"))
+    versions = order_versions(spark, data_dir).select("line_id", "arrived_at", "orderId", "type", "utime")
+    best = F.struct("utime", "arrived_at", "line_id", "type")
+    scanned = running(versions, ORDER, [Running("current", "max", best, inclusive=False)], keys=["orderId"])
+    replacing = F.col("current").isNull() | (F.col("utime") >= F.col("current.utime"))
+    marked = scanned.where(replacing).withColumn("prev_type", F.col("current.type"))
     plus = F.struct(F.col("type").alias("type"), F.lit(1).alias("delta"))
     minus = F.struct(F.col("prev_type").alias("type"), F.lit(-1).alias("delta"))
     changes = (

@@ -18,7 +18,7 @@ from tidewater.functions.parsing import parse_order_lines
 from tidewater.functions.tokens import delimited_tokens, normalized_words
 from tidewater.plans.text_jobs import render_word_count
 from tidewater.streaming.sources import landed_feed
-from tidewater.streaming.stateful import order_change_stream, running_total_stream
+from tidewater.streaming.stateful import latest_version_stream, order_change_stream, running_total_stream
 
 CHECKPOINT_EVERY = "10 seconds"
 
@@ -74,6 +74,17 @@ def order_type_changes(spark: SparkSession, landing_dir: str, change_dir: str, c
     return _start(order_change_stream(versions), change_dir, checkpoint_dir, "parquet", available_now)
 
 
+def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                          max_files_per_trigger: int | None = 1, available_now: bool = False) -> StreamingQuery:
+    """Upsert each order's newest version into an update table keyed by ``orderId``.
+
+    Read the table with ``latest_updates(spark, table_dir, ["orderId"], ...)``.
+    """
+    raw = landed_feed(spark, landing_dir, "order_lines", max_files_per_trigger)
+    versions = parse_order_lines(raw, keep=("arrived_at",))
+    return record_updates(latest_version_stream(versions), table_dir, checkpoint_dir, available_now)
+
+
 def type_counts_from_changes(changes: DataFrame) -> DataFrame:
     """Current distinct orders per type: the sum of the signed changes, empty types dropped."""
     return changes.groupBy("type").agg(F.sum("delta").cast("bigint").alias("order_count")).where(

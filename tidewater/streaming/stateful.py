@@ -113,3 +113,45 @@ def order_change_stream(versions: DataFrame) -> DataFrame:
         outputMode="Append",
         timeMode="None",
     )
+
+
+class LatestOrderVersion(StatefulProcessor):
+    """Per order, the newest version (greatest utime, ties to the later arrival).
+
+    Emits the order's version once per micro-batch in which it changed, so an
+    update table keyed by ``orderId`` can upsert it.
+    """
+
+    ORDER = ["arrived_at", "line_id"]
+    STATE = "utime bigint, arrived_us bigint, line_id bigint, price bigint, type bigint"
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.current = handle.getValueState("current", self.STATE)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _gather(rows, self.ORDER)
+        cur = self.current.get() if self.current.exists() else None
+        changed = False
+        arrived = pdf["arrived_at"].astype("int64") // 1000 if pdf["arrived_at"].dtype.kind == "M" else pdf["arrived_at"]
+        for utime, at_us, line_id, price, typ in zip(pdf["utime"], arrived, pdf["line_id"], pdf["price"], pdf["type"]):
+            candidate = (int(utime), int(at_us), int(line_id), int(price), int(typ))
+            if cur is None or candidate[:3] >= tuple(cur[:3]):
+                cur, changed = candidate, True
+        if changed:
+            self.current.update(cur)
+            yield pd.DataFrame(
+                [(key[0], cur[3], cur[4], cur[0], cur[2])], columns=["orderId", "price", "type", "utime", "line_id"]
+            )
+
+    def close(self) -> None:
+        pass
+
+
+def latest_version_stream(versions: DataFrame) -> DataFrame:
+    """Changed latest versions per order and micro-batch, from a stream of typed versions."""
+    return versions.groupBy("orderId").transformWithStateInPandas(
+        statefulProcessor=LatestOrderVersion(),
+        outputStructType="orderId string, price bigint, type bigint, utime bigint, line_id bigint",
+        outputMode="Append",
+        timeMode="None",
+    )
