@@ -82,7 +82,7 @@ def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str,
     """
     raw = landed_feed(spark, landing_dir, "order_lines", max_files_per_trigger)
     versions = parse_order_lines(raw, keep=("arrived_at",))
-    return record_updates(latest_version_stream(versions), table_dir, checkpoint_dir, available_now)
+    return record_updates(latest_version_stream(versions), table_dir, checkpoint_dir, available_now, mode="append")
 
 
 def type_counts_from_changes(changes: DataFrame) -> DataFrame:
@@ -107,7 +107,8 @@ def windowed_word_counts(spark: SparkSession, landing_dir: str, size: str = "5 s
     return counted.select("word", F.unix_millis("w.start").alias("window_start"), F.col("count").alias("cnt"))
 
 
-def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False,
+                   mode: str = "update") -> StreamingQuery:
     """Write each micro-batch's updated rows to ``sink_dir/batch_id=N``.
 
     A retried batch overwrites its own folder, so the table holds every batch
@@ -117,7 +118,7 @@ def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, avail
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write_batch).option(
+    writer = updates.writeStream.outputMode(mode).foreachBatch(write_batch).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
