@@ -125,3 +125,11 @@ def test_rising_price_alerts_match_replay_on_many_stocks(spark):
     folder = write_tables(spark, {"stock_ticks": table})
     got = sorted((r.stock_name, r.fire_time, list(r.prices)) for r in stocks.rising_price_alerts(spark, folder).collect())
     assert got == sorted(expected)
+
+
+def test_sequence_source_is_inclusive_and_rendered(spark):
+    from tidewater.sources.sequence import sequence_source
+
+    rows = sequence_source(spark, 0, 99, "val:%d").orderBy("n").collect()
+    assert len(rows) == 100 and rows[0].value == "val:0" and rows[-1].value == "val:99"
+    assert sequence_source(spark, 5, 5).count() == 1

@@ -75,3 +75,47 @@ def test_windowed_word_counts_stream_equals_batch(spark):
     streamed = sorted(tuple(r) for r in spark.sql("SELECT word, window_start, cnt FROM wc_stream").collect())
     batch = sorted(tuple(r) for r in text_jobs.socket_windowed_word_count(spark, folder).collect())
     assert streamed == batch
+
+
+def _stream_to_rows(spark, df, root, name):
+    sink, ckpt = os.path.join(root, name), os.path.join(root, f"{name}-ckpt")
+    q = df.writeStream.format("parquet").option("checkpointLocation", ckpt).trigger(availableNow=True).start(sink)
+    q.awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def test_keyed_label_pairs_stream_equals_batch_join(spark):
+    from tidewater.plans import labels
+    from tidewater.streaming.sources import landed_feed
+
+    rows = [(i + 1, "left" if i % 2 else "right", i % 5, None if i == 3 else f"l{i}", at(i)) for i in range(30)]
+    folder = write_tables(spark, {"keyed_labels": rows})
+    root = tempfile.mkdtemp(prefix="pairs-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "keyed_labels"), ["arrived_at", "label_id"], landing, 3)
+    stream = landed_feed(spark, landing, "keyed_labels", 1)
+    pairs = jobs.keyed_label_pairs(stream.where("side = 'left'"), stream.where("side = 'right'"))
+    streamed = _stream_to_rows(spark, pairs, root, "pairs")
+    batch = labels.keyed_label_join(spark, folder)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_interval_join_stream_matches_batch_on_ordered_input(spark):
+    from tidewater.streaming.sources import landed_feed
+
+    rows = []
+    for i in range(40):
+        rows.append((i + 1, 1 + i % 2, f"s{i % 3}", 1_700_000_000_000 + 1_000 * i, i, at(i)))
+    folder = write_tables(spark, {"water_readings": rows})
+    root = tempfile.mkdtemp(prefix="ijoin-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "water_readings"), ["arrived_at", "reading_id"], landing, 2)
+    stream = landed_feed(spark, landing, "water_readings", 1)
+    joined = jobs.interval_join_stream(stream.where("channel = 1"), stream.where("channel = 2"))
+    streamed = _stream_to_rows(spark, joined, root, "joined")
+    batch = sensors.interval_join_sensors(spark, folder)
+    assert streamed.count() == batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0

@@ -101,3 +101,13 @@ def test_latest_word_count_takes_the_last_update(spark):
     folder = write_tables(spark, {"text_lines": text_lines(["ab x ab", "ab"], [1, 1])})
     got = {r.word: (r.frequency, r.timein - BASE_MS, r.r) for r in text_jobs.latest_word_count_sql(spark, folder).collect()}
     assert got == {"ab": (3, 1000, 1)}
+
+
+def test_normalized_words_strip_mode(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.tokens import normalized_words
+
+    df = spark.createDataFrame([("I Like it. Tom’s dog, it's",)], "value string")
+    words = df.select(normalized_words(F.col("value"), punctuation="strip").alias("w")).first().w
+    assert words == ["I", "like", "it", "tom", "dog", "it's"]

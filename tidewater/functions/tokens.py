@@ -56,9 +56,22 @@ def whitespace_pieces(value: Column) -> Column:
     )
 
 
-def normalized_words(value: Column) -> Column:
-    """Array of normalized words of ``value`` (see the module docstring)."""
+# With ``punctuation="strip"`` these are removed from a piece instead: every
+# period, every comma, and a right single quotation mark followed by "s".
+STRIPPED = "[.,]|’s"
+
+
+def normalized_words(value: Column, punctuation: str = "drop") -> Column:
+    """Array of normalized words of ``value`` (see the module docstring).
+
+    ``punctuation="drop"`` drops a punctuated piece whole; ``"strip"`` keeps
+    the piece without its periods, commas and typographic possessives.
+    """
     pieces = F.split(value, WHITESPACE_CLASS + "+", -1)
+    if punctuation == "strip":
+        pieces = F.transform(pieces, lambda p: F.regexp_replace(p, STRIPPED, ""))
+    elif punctuation != "drop":
+        raise ValueError("punctuation must be 'drop' or 'strip'")
     kept = F.filter(pieces, lambda p: (p != "") & ~p.rlike(PUNCTUATED))
     trimmed = F.transform(kept, lambda p: F.regexp_replace(p, CONTROL_EDGES, ""))
     nonempty = F.filter(trimmed, lambda p: p != "")

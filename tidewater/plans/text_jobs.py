@@ -210,15 +210,36 @@ def tumbling_reduce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windowed_counts(delimited_token_rows(spark, data_dir), 5000)
 
 
+# Windowed counts of words longer than one character, over the
+# ``windowed_word_counts`` view (columns renamed to the message fields).
+LONG_WORD_COUNTS_SQL = """
+SELECT word, window_start, frequency, timein
+FROM windowed_word_counts
+WHERE char_length(word) > 1
+"""
+
+
+def long_word_counts_sql(counts: DataFrame) -> DataFrame:
+    """Name windowed counts as a view with message field names and filter them with SQL.
+
+    Works for batch and streaming counts alike: a view over a streaming
+    DataFrame yields a streaming result.
+    """
+    named = counts.select("word", "window_start", "cnt", (F.col("window_start") + 5000).alias("end")).toDF(
+        "word", "window_start", "frequency", "timein"
+    )
+    named.createOrReplaceTempView("windowed_word_counts")
+    return counts.sparkSession.sql(LONG_WORD_COUNTS_SQL)
+
+
 def kafka_word_count_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-second word counts of words longer than one character, rendered as ``WC`` messages."""
-    counts = windowed_counts(delimited_token_rows(spark, data_dir), 5000).where(F.length("word") > 1)
-    return counts.select(
-        "word",
-        "window_start",
-        F.col("cnt").alias("frequency"),
-        (F.col("window_start") + 5000).alias("timein"),
-    ).withColumn(
+    """5-second word counts of words longer than one character, rendered as ``WC`` messages.
+
+    ``sources.sinks.publish_to_topic`` (batch) or
+    ``streaming.jobs.publish_word_counts`` (stream) sends the ``value`` column.
+    """
+    counts = long_word_counts_sql(windowed_counts(delimited_token_rows(spark, data_dir), 5000))
+    return counts.withColumn(
         "value",
         F.concat_ws(" ", F.lit("WC"), F.col("word"), F.col("frequency").cast("string"), F.col("timein").cast("string")),
     )

@@ -133,6 +133,43 @@ def latest_updates(spark: SparkSession, sink_dir: str, keys: list[str], values:
     )
 
 
+def keyed_label_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Stream-stream inner join of two labelled inputs on their key over all history.
+
+    Neither side has a watermark, so both sides' rows stay in the join state
+    (as the connected-stream join keeps its maps); every pair is emitted once,
+    when its later row arrives.
+    """
+    l_ = left.select(F.col("label_id").alias("left_id"), "key", F.col("label").alias("left_label"))
+    r_ = right.select(F.col("label_id").alias("right_id"), F.col("key").alias("r_key"), F.col("label").alias("right_label"))
+    return l_.join(r_, l_["key"] == r_["r_key"]).select("left_id", "right_id", "key", "left_label", "right_label")
+
+
+def interval_join_stream(left: DataFrame, right: DataFrame, delay: str = "10 seconds",
+                         lower_ms: int = 0, upper_ms: int = 10000) -> DataFrame:
+    """Stream-stream interval join of two reading streams per sensor: ``l.ts <= r.ts <= l.ts + 10 s``.
+
+    Both sides carry a watermark of ``delay`` on their event time, which bounds
+    the join state; rows older than the watermark are dropped by Spark.
+    """
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(
+            F.col("reading_id").alias(f"{prefix}_id"), F.col("sensor_id").alias(f"{prefix}_sensor"),
+            F.col("ts_ms").alias(f"{prefix}_ts"), F.timestamp_millis("ts_ms").alias(f"{prefix}_time"),
+        ).withWatermark(f"{prefix}_time", delay)
+
+    l_, r_ = side(left, "left"), side(right, "right")
+    cond = (
+        (l_["left_sensor"] == r_["right_sensor"])
+        & (r_["right_time"] >= l_["left_time"] + F.expr(f"INTERVAL {lower_ms} MILLISECONDS"))
+        & (r_["right_time"] <= l_["left_time"] + F.expr(f"INTERVAL {upper_ms} MILLISECONDS"))
+    )
+    return l_.join(r_, cond).select(
+        "left_id", "right_id", F.col("left_sensor").alias("sensor_id"), "left_ts", "right_ts",
+        F.greatest("left_ts", "right_ts").alias("max_ts"),
+    )
+
+
 def publish_word_counts(counts: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> StreamingQuery:
     """Publish ``WC word frequency timein`` messages to a topic (needs the Kafka connector)."""
     return (
