@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 1024
 PANDAS_TYPES = {"bigint": "int64", "int": "int32", "double": "float64", "string": "object"}
 
 Step = Callable[[pd.DataFrame, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]]
@@ -47,6 +47,7 @@ def bucketed_state(
     fields = list(state_fields)
     state_schema = ", ".join([f"keys array<{key_type}>"] + [f"{f} array<{t}>" for f, t in state_fields.items()])
     order = list(order)
+    dtypes = {f: PANDAS_TYPES.get(t, "object") for f, t in state_fields.items()}
 
     def advance(_bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable", ignore_index=True)
@@ -55,10 +56,10 @@ def bucketed_state(
             saved = state.get
             current = pd.DataFrame({f: list(saved[i + 1]) for i, f in enumerate(fields)}, index=list(saved[0]))
         else:
-            current = pd.DataFrame({f: pd.Series([], dtype=PANDAS_TYPES.get(t, "object")) for f, t in state_fields.items()})
+            current = pd.DataFrame({f: pd.Series([], dtype=d) for f, d in dtypes.items()})
         out, changed = step(rows, current)
-        merged = pd.concat([current.drop(index=changed.index, errors="ignore"), changed[fields]])
-        state.update((list(merged.index), *[list(merged[f]) for f in fields]))
+        merged = pd.concat([current.drop(index=changed.index, errors="ignore"), changed[fields]]).astype(dtypes)
+        state.update((merged.index.tolist(), *[merged[f].tolist() for f in fields]))
         if len(out):
             yield out
 
@@ -123,9 +124,11 @@ def order_change_stream(versions: DataFrame) -> DataFrame:
                 out.append((line_id, typ, 1))
             changed[order_id] = (utime, typ)
         new_state = pd.DataFrame(
-            {"utime": [v[0] for v in changed.values()], "type": [v[1] for v in changed.values()]},
-            index=list(changed),
-        )
+            {
+                "utime": pd.Series([v[0] for v in changed.values()], dtype="int64"),
+                "type": pd.Series([v[1] for v in changed.values()], dtype="int64"),
+            }
+        ).set_axis(list(changed))
         return pd.DataFrame(out, columns=["line_id", "type", "delta"]), new_state
 
     return bucketed_state(
@@ -152,7 +155,9 @@ def latest_version_stream(versions: DataFrame) -> DataFrame:
             now = changed.get(order_id, cur.get(order_id))
             if now is None or candidate[:3] >= now[:3]:
                 changed[order_id] = candidate
-        new_state = pd.DataFrame({f: [v[i] for v in changed.values()] for i, f in enumerate(fields)}, index=list(changed))
+        new_state = pd.DataFrame(
+            {f: pd.Series([v[i] for v in changed.values()], dtype="int64") for i, f in enumerate(fields)}
+        ).set_axis(list(changed))
         out = pd.DataFrame(
             {
                 "orderId": list(changed),
