@@ -119,3 +119,38 @@ def test_interval_join_stream_matches_batch_on_ordered_input(spark):
     batch = sensors.interval_join_sensors(spark, folder)
     assert streamed.count() == batch.count() > 0
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_window_top_n_stream_matches_batch_for_closed_windows(spark):
+    pairs = [(1, 1), (2, 1), (3, 2), (6, 3), (7, 3), (8, 3), (9, 4), (12, 2), (40, 7)]
+    rows = [(i + 1, 1, "s", 1_700_000_000_000 + t * 1000, vc, at(i)) for i, (t, vc) in enumerate(pairs)]
+    folder = write_tables(spark, {"water_readings": rows})
+    root = tempfile.mkdtemp(prefix="topn-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "water_readings"), ["arrived_at", "reading_id"], landing, 3)
+    from tidewater.streaming.sources import landed_feed
+
+    top = jobs.window_top_n_stream(landed_feed(spark, landing, "water_readings", 1))
+    streamed = sorted(tuple(r) for r in _stream_to_rows(spark, top, root, "top").collect())
+    batch = sorted(
+        tuple(r) for r in sensors.sensor_window_top3(spark, folder).where("window_end <= 1700000020000").collect()
+    )
+    assert streamed == batch
+
+
+def test_replayed_watermark_stream_equals_batch(spark):
+    rows = [(i + 1, 1, "s", 1_000 * t, 1, at(i)) for i, t in enumerate([5, 2, 9, 1, 12, 3, 15, 4, 20, 6])]
+    folder = write_tables(spark, {"water_readings": rows})
+    root = tempfile.mkdtemp(prefix="marks-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "water_readings"), ["arrived_at", "reading_id"], landing, 4)
+    from tidewater.streaming.sources import landed_feed
+
+    sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
+    stream = landed_feed(spark, landing, "water_readings", 1)
+    jobs.replay_watermark_stream(spark, stream, ["arrived_at", "reading_id"], "ts_ms", sink, ckpt, True).awaitTermination()
+    got = {r.reading_id: r.max_seen for r in spark.read.parquet(os.path.join(sink, "rows")).collect()}
+    want = {r.reading_id: r.max_seen_ms for r in sensors.bounded_watermark(spark, folder).collect()}
+    assert got == want

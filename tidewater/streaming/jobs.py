@@ -170,6 +170,65 @@ def interval_join_stream(left: DataFrame, right: DataFrame, delay: str = "10 sec
     )
 
 
+def window_top_n_stream(readings: DataFrame, n: int = 3, delay: str = "3 seconds", size: str = "10 seconds",
+                        slide: str = "5 seconds") -> DataFrame:
+    """The ``n`` most frequent levels per sliding event-time window, as an append-mode stream.
+
+    Counts per (window, level) are a windowed aggregation; a second, chained
+    aggregation groups the counts by their window (the slide-sized window that
+    ends where the sliding window ends) and keeps the top ``n`` by count, then
+    level.  Rows behind the watermark are dropped by Spark at micro-batch
+    granularity.
+    """
+    timed = readings.where(F.col("vc").isNotNull()).withColumn("event_time", F.timestamp_millis("ts_ms"))
+    counts = timed.withWatermark("event_time", delay).groupBy(F.window("event_time", size, slide).alias("w"), "vc").count()
+    per_window = counts.groupBy(F.window(F.window_time("w"), slide).alias("closing")).agg(
+        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("neg"), F.col("vc")))), 1, n).alias("top")
+    )
+    return per_window.select(
+        F.unix_millis("closing.end").alias("window_end"), F.posexplode("top").alias("pos", "x")
+    ).select(
+        "window_end", (F.col("pos") + 1).cast("int").alias("rank"), F.col("x.vc").alias("vc"),
+        (-F.col("x.neg")).alias("cnt"),
+    )
+
+
+def replay_watermark_stream(
+    spark: SparkSession, stream: DataFrame, order: list[str], ts: str, sink_dir: str, checkpoint_dir: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Stamp every row of a stream with the greatest ``ts`` of all strictly earlier arrivals.
+
+    Each micro-batch is replayed in ``foreachBatch`` with the ordered scan and
+    the previous batch's high-water mark, stored under ``sink_dir/_marks``; the
+    result is exact whatever the micro-batch boundaries, and a retried batch
+    rewrites its own folders, so every row is stamped once.  Rows go to
+    ``sink_dir/rows/batch_id=N`` with a ``max_seen`` column.
+    """
+    from tidewater.operators.scan import Running, running
+
+    marks = os.path.join(sink_dir, "_marks")
+
+    def previous_mark(batch_id: int):
+        path = os.path.join(marks, f"batch_id={batch_id - 1}")
+        if batch_id == 0:
+            return None
+        return spark.read.parquet(path).first()[0]
+
+    def stamp(batch: DataFrame, batch_id: int) -> None:
+        before = previous_mark(batch_id)
+        scanned = running(batch, order, [Running("max_seen", "max", ts, inclusive=False)])
+        if before is not None:
+            scanned = scanned.withColumn("max_seen", F.greatest(F.col("max_seen"), F.lit(before)))
+        scanned.write.mode("overwrite").parquet(os.path.join(sink_dir, "rows", f"batch_id={batch_id}"))
+        high = batch.agg(F.max(ts).alias("m")).select(F.greatest(F.col("m"), F.lit(before)).alias("m"))
+        high.write.mode("overwrite").parquet(os.path.join(marks, f"batch_id={batch_id}"))
+
+    writer = stream.writeStream.foreachBatch(stamp).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
+    return writer.start()
+
+
 def publish_word_counts(counts: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> StreamingQuery:
     """Publish ``WC word frequency timein`` messages to a topic (needs the Kafka connector)."""
     return (
