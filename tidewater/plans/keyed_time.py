@@ -18,19 +18,21 @@ from tidewater.sources.tables import read_table
 ORDER = ["arrived_at", "line_id"]
 
 
-def _classified(spark: SparkSession, data_dir: str, delay_ms: int, size_ms: int) -> DataFrame:
-    lines = parse_keyed_time_lines(read_table(spark, data_dir, "keyed_time_lines"), keep=("line_id", "arrived_at"))
-    scanned = with_max_seen(lines, ORDER, "ts_ms")
+def classify_keyed_lines(parsed: DataFrame, delay_ms: int = 60000, size_ms: int = 10000) -> DataFrame:
+    """Parsed lines (line_id, arrived_at, key, ts_ms) with their window and ``late`` flag."""
+    scanned = with_max_seen(parsed, ORDER, "ts_ms")
     start = window_start(F.col("ts_ms"), size_ms)
     late = F.col("max_seen_ms").isNotNull() & (F.col("max_seen_ms") - delay_ms >= start + size_ms)
     return scanned.withColumns({"window_start": start, "window_end": start + size_ms, "late": late})
 
 
-def keyed_time_window_report(
-    spark: SparkSession, data_dir: str, delay_ms: int = 60000, size_ms: int = 10000
-) -> DataFrame:
-    """Per key and 10 s window: bounds, count, members in arrival order and the firing watermark."""
-    classed = _classified(spark, data_dir, delay_ms, size_ms)
+def _classified(spark: SparkSession, data_dir: str, delay_ms: int, size_ms: int) -> DataFrame:
+    lines = parse_keyed_time_lines(read_table(spark, data_dir, "keyed_time_lines"), keep=("line_id", "arrived_at"))
+    return classify_keyed_lines(lines, delay_ms, size_ms)
+
+
+def window_report(classed: DataFrame, delay_ms: int = 60000) -> DataFrame:
+    """Per key and window of on-time lines: bounds, count, members in arrival order, firing watermark."""
     ordered = F.array_sort(F.collect_list(F.struct(*ORDER, "ts_ms")))
     windows = classed.where(~F.col("late")).groupBy("key", "window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt"), F.transform(ordered, lambda x: x["ts_ms"]).alias("members")
@@ -42,7 +44,17 @@ def keyed_time_window_report(
     )
 
 
-def keyed_time_late_rows(spark: SparkSession, data_dir: str, delay_ms: int = 60000, size_ms: int = 10000) -> DataFrame:
+def late_lines(classed: DataFrame) -> DataFrame:
     """Side output: lines whose window had already closed when they arrived."""
-    classed = _classified(spark, data_dir, delay_ms, size_ms)
     return classed.where(F.col("late")).select("line_id", "key", "ts_ms", "window_end")
+
+
+def keyed_time_window_report(
+    spark: SparkSession, data_dir: str, delay_ms: int = 60000, size_ms: int = 10000
+) -> DataFrame:
+    """Per key and 10 s window: bounds, count, members in arrival order and the firing watermark."""
+    return window_report(_classified(spark, data_dir, delay_ms, size_ms), delay_ms)
+
+
+def keyed_time_late_rows(spark: SparkSession, data_dir: str, delay_ms: int = 60000, size_ms: int = 10000) -> DataFrame:
+    return late_lines(_classified(spark, data_dir, delay_ms, size_ms))

@@ -14,23 +14,32 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def keyed_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    return label_pairs(*_sides(spark, data_dir))
+
+
+def label_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every left/right pair with equal key over all history (adaptive skew splitting handles hot keys)."""
-    left, right = _sides(spark, data_dir)
     l_ = left.select(F.col("label_id").alias("left_id"), "key", F.col("label").alias("left_label"))
     r_ = right.select(F.col("label_id").alias("right_id"), "key", F.col("label").alias("right_label"))
     return l_.join(r_, "key").select("left_id", "right_id", "key", "left_label", "right_label")
 
 
 def merge_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merged_inputs(*_sides(spark, data_dir))
+
+
+def merged_inputs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Both inputs forwarded as one bag (a union, repeats kept)."""
-    left, right = _sides(spark, data_dir)
     cols = ["label_id", "side", "key", "label"]
     return left.select(*cols).unionByName(right.select(*cols))
 
 
 def partition_custom(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+    return place_by_key(read_table(spark, data_dir, "keyed_labels"), n)
+
+
+def place_by_key(labels: DataFrame, n: int = 2) -> DataFrame:
     """Place each row in partition ``key mod n`` exactly; a negative key fails the run."""
-    labels = read_table(spark, data_dir, "keyed_labels")
     target = F.when(F.col("key") < 0, F.raise_error(F.lit("negative key has no partition"))).otherwise(
         F.col("key") % n
     ).cast("int")

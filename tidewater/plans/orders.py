@@ -50,13 +50,17 @@ GROUP BY type
 """
 
 
+def type_counts_sql(versions: DataFrame) -> DataFrame:
+    """SQL over typed versions registered as ``order_updates``: distinct orders per latest type."""
+    versions.createOrReplaceTempView("order_updates")
+    return versions.sparkSession.sql(ORDER_TYPE_COUNTS_SQL)
+
+
 def order_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL over the parsed feed registered as ``order_updates``: distinct orders per latest type."""
-    order_versions(spark, data_dir).createOrReplaceTempView("order_updates")
-    return spark.sql(ORDER_TYPE_COUNTS_SQL)
+    return type_counts_sql(order_versions(spark, data_dir))
 
 
-def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_count_changes(versions: DataFrame) -> DataFrame:
     """Signed count changes per type as versions arrive (the batch replay of the retraction stream).
 
     A line replaces its order's current version when its utime is at least the
@@ -67,7 +71,7 @@ def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     replacing line of a new order adds one to its type; one that changes the
     type moves the order (-1 on the old type, +1 on the new).
     """
-    versions = order_versions(spark, data_dir).select("line_id", "arrived_at", "orderId", "type", "utime")
+    versions = versions.select("line_id", "arrived_at", "orderId", "type", "utime")
     best = F.struct("utime", "arrived_at", "line_id", "type")
     scanned = running(versions, ORDER, [Running("current", "max", best, inclusive=False)], keys=["orderId"])
     replacing = F.col("current").isNull() | (F.col("utime") >= F.col("current.utime"))
@@ -80,3 +84,7 @@ def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise(F.array().cast("array<struct<type:bigint,delta:int>>"))
     )
     return marked.select("line_id", F.explode(changes).alias("c")).select("line_id", "c.type", "c.delta")
+
+
+def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_count_changes(order_versions(spark, data_dir))

@@ -4,6 +4,10 @@ Arrival order is ``(arrived_at, reading_id)``.  Event time is ``ts_ms``;
 processing time is ``arrived_at``.  Watermarks, lateness and running sums are
 replayed along arrival order with the ordered-scan operator, so a sensor that
 holds a large share of the feed never lands in a single task.
+
+Each job comes in two forms: a function of a readings DataFrame (any source
+with the ``water_readings`` columns it uses), and a function of
+``(spark, data_dir)`` that reads the recorded feed, narrowed to those columns.
 """
 
 from __future__ import annotations
@@ -48,46 +52,46 @@ def _ordered_members(value: str, order: list[str]) -> Column:
 # ---------------------------------------------------------------- watermark and lateness
 
 
-def bounded_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
-    """Per reading, the watermark in force on its arrival under a bounded-disorder allowance."""
-    scanned = with_max_seen(readings(spark, data_dir, "reading_id", "ts_ms", "arrived_at"), ARRIVAL_ORDER, "ts_ms")
+def watermark_on_arrival(df: DataFrame, delay_ms: int = 3000) -> DataFrame:
+    """Per reading, the greatest earlier event time and the watermark in force on its arrival."""
+    scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms")
     return scanned.select(
         "reading_id", "ts_ms", "max_seen_ms", watermark(F.col("max_seen_ms"), delay_ms).alias("watermark_ms")
     )
 
 
-def sensor_window_top3(spark: SparkSession, data_dir: str, delay_ms: int = 3000, n: int = 3) -> DataFrame:
-    """The most frequent water levels per 10 s event-time window sliding by 5 s.
+def top_levels_per_window(
+    df: DataFrame, delay_ms: int = 3000, n: int = 3, size_ms: int = 10000, slide_ms: int = 5000
+) -> DataFrame:
+    """The ``n`` most frequent water levels per sliding event-time window (ties: smaller level).
 
-    Late readings (window already closed when they arrive) are left out.  The
-    counts per window and level are a partial aggregate; the rank works on the
-    small count table with a per-window top-n limit.
+    A reading counts in a window only if the window was still open when it
+    arrived.  Counts per window and level are a partial aggregate; the rank
+    runs on the small count table with a per-window top-n limit.
     """
-    narrow = readings(spark, data_dir, "reading_id", "ts_ms", "vc", "arrived_at")
-    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms").where(F.col("vc").isNotNull())
-    first_end = window_start(F.col("ts_ms"), 5000) + 5000
-    ends = scanned.withColumn("window_end", F.explode(F.array(first_end, first_end + 5000)))
-    counted = ends.where(on_time(F.col("max_seen_ms"), F.col("window_end"), delay_ms)).groupBy(
-        "window_end", "vc"
-    ).agg(F.count(F.lit(1)).alias("cnt"))
+    scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms").where(F.col("vc").isNotNull())
+    latest_start = window_start(F.col("ts_ms"), slide_ms)
+    ends = F.array(*[latest_start - i * slide_ms + size_ms for i in range(size_ms // slide_ms)])
+    counted = (
+        scanned.withColumn("window_end", F.explode(ends))
+        .where(on_time(F.col("max_seen_ms"), F.col("window_end"), delay_ms))
+        .groupBy("window_end", "vc")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
     rank = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("cnt"), F.asc("vc")))
     return counted.withColumn("rank", rank).where(F.col("rank") <= n).select(
         "window_end", F.col("rank").cast("int").alias("rank"), "vc", "cnt"
     )
 
 
-def allowed_lateness(
-    spark: SparkSession, data_dir: str, delay_ms: int = 10000, lateness_ms: int = 10000, size_ms: int = 10000
-) -> DataFrame:
-    """10 s windows per sensor fire once on time, then refire for every accepted late reading.
+def late_firings(df: DataFrame, delay_ms: int = 10000, lateness_ms: int = 10000, size_ms: int = 10000) -> DataFrame:
+    """Event-time windows per sensor that fire on time, then refire for every accepted late reading.
 
     Firing 0 lists the on-time members; firing k lists them plus the first k
     accepted late readings, all in arrival order.  Dropped readings never show.
     """
-    narrow = readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at")
-    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms")
-    start = window_start(F.col("ts_ms"), size_ms)
-    classed = scanned.withColumn("window_start", start).withColumn(
+    scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms")
+    classed = scanned.withColumn("window_start", window_start(F.col("ts_ms"), size_ms)).withColumn(
         "status", lateness_class(F.col("max_seen_ms"), F.col("window_start") + size_ms, delay_ms, lateness_ms)
     )
     keys = ["sensor_id", "window_start"]
@@ -114,10 +118,10 @@ def allowed_lateness(
 # ---------------------------------------------------------------- running aggregates and timers
 
 
-def keyed_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_level_sum(df: DataFrame) -> DataFrame:
     """Per sensor, the running level sum (one row per reading), stamped with the first reading's time."""
     scanned = running(
-        readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"),
+        df,
         ARRIVAL_ORDER,
         [
             Running("vc_sum", "sum", F.coalesce(F.col("vc").cast("bigint"), F.lit(0).cast("bigint"))),
@@ -128,25 +132,22 @@ def keyed_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("reading_id", "sensor_id", F.col("first_ts").alias("ts_ms"), "vc_sum")
 
 
-def processing_timer(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
+def arrival_timers(df: DataFrame, delay_ms: int = 5000) -> DataFrame:
     """Per sensor, a processing-time callback ``delay_ms`` after each arrival; equal times fire once."""
-    return readings(spark, data_dir).groupBy(
-        "sensor_id", (F.unix_millis("arrived_at") + delay_ms).alias("fire_ms")
-    ).agg(F.count(F.lit(1)).alias("registrations"))
+    return df.groupBy("sensor_id", (F.unix_millis("arrived_at") + delay_ms).alias("fire_ms")).agg(
+        F.count(F.lit(1)).alias("registrations")
+    )
 
 
-def event_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10000, after_ms: int = 5000) -> DataFrame:
-    """Per sensor, an event-time callback at reading time + 5 s and the watermark that fires it.
+def event_time_timers(df: DataFrame, delay_ms: int = 10000, after_ms: int = 5000) -> DataFrame:
+    """Per sensor, an event-time callback at reading time + ``after_ms`` and the watermark that fires it.
 
     A timer fires at the first arrival, at or after its first registration,
     whose watermark reaches it.  The running maximum only grows, so that is
     either the maximum at the registration itself or the smallest later record
     high at or above ``timer + delay + 1``; null means it fires at end of input.
     """
-    narrow = readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at")
-    scanned = with_max_seen(narrow, ARRIVAL_ORDER, "ts_ms").withColumn(
-        "max_incl", F.greatest("max_seen_ms", "ts_ms")
-    )
+    scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms").withColumn("max_incl", F.greatest("max_seen_ms", "ts_ms"))
     timers = scanned.groupBy("sensor_id", (F.col("ts_ms") + after_ms).alias("timer_ms")).agg(
         F.count(F.lit(1)).alias("registrations"),
         F.min_by("max_incl", F.struct(*ARRIVAL_ORDER)).alias("max_at_first"),
@@ -166,10 +167,13 @@ def event_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10000, after
 # ---------------------------------------------------------------- interval join
 
 
-def _interval_join_classified(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
-    """Readings with ``late``: older than the lower of both sides' watermarks on arrival."""
+def classify_two_sided_lateness(df: DataFrame, delay_ms: int = 10000) -> DataFrame:
+    """Readings with ``late``: older than the lower of both channels' watermarks on arrival.
+
+    Nothing is late until both channels have delivered a reading.
+    """
     scanned = running(
-        readings(spark, data_dir, "reading_id", "channel", "sensor_id", "ts_ms", "arrived_at"),
+        df,
         ARRIVAL_ORDER,
         [
             Running("m_left", "max", F.when(F.col("channel") == 1, F.col("ts_ms")), inclusive=False),
@@ -181,22 +185,20 @@ def _interval_join_classified(spark: SparkSession, data_dir: str, delay_ms: int)
     return scanned.withColumn("late", late)
 
 
-def interval_join_sensors(
-    spark: SparkSession, data_dir: str, delay_ms: int = 10000, lower_ms: int = 0, upper_ms: int = 10000
-) -> DataFrame:
-    """Join channel 1 (left) to channel 2 (right) per sensor when ``l.ts <= r.ts <= l.ts + 10 s``.
+def interval_join(classed: DataFrame, lower_ms: int = 0, upper_ms: int = 10000) -> DataFrame:
+    """Join channel 1 (left) to channel 2 (right) per sensor when ``l.ts + lower <= r.ts <= l.ts + upper``.
 
     Besides the sensor, the join key holds a time bucket as wide as the
     interval: a right reading's bucket is the left reading's bucket or the
     next one, so each left row is sent to two buckets and a hot sensor is
     spread over time instead of meeting every row of the other side.
     """
-    classed = _interval_join_classified(spark, data_dir, delay_ms).where(~F.col("late"))
+    kept = classed.where(~F.col("late"))
     width = upper_ms - lower_ms
-    left = classed.where(F.col("channel") == 1).select(
+    left = kept.where(F.col("channel") == 1).select(
         F.col("reading_id").alias("left_id"), "sensor_id", F.col("ts_ms").alias("left_ts")
     )
-    right = classed.where(F.col("channel") == 2).select(
+    right = kept.where(F.col("channel") == 2).select(
         F.col("reading_id").alias("right_id"), F.col("sensor_id").alias("r_sensor"), F.col("ts_ms").alias("right_ts")
     ).withColumn("bucket", F.floor((F.col("right_ts") - lower_ms) / width).cast("bigint"))
     lb = F.floor(F.col("left_ts") / width).cast("bigint")
@@ -212,9 +214,8 @@ def interval_join_sensors(
     )
 
 
-def interval_join_late_left(spark: SparkSession, data_dir: str, delay_ms: int = 10000) -> DataFrame:
+def late_left_side_output(classed: DataFrame) -> DataFrame:
     """Side output of the interval join: left readings diverted as late."""
-    classed = _interval_join_classified(spark, data_dir, delay_ms)
     return classed.where((F.col("channel") == 1) & F.col("late")).select("reading_id", "sensor_id", "ts_ms")
 
 
@@ -227,6 +228,10 @@ def route_column(vc: Column) -> Column:
     return F.when(r == 1, F.lit("fp")).when(r == 2, F.lit("sp")).otherwise(F.lit("main"))
 
 
+def with_routes(df: DataFrame) -> DataFrame:
+    return df.select("reading_id", "vc", route_column(F.col("vc")).alias("route"))
+
+
 def split_routes(df: DataFrame) -> dict[str, DataFrame]:
     """Each route as its own output DataFrame (the three filters share one scan when cached by the caller)."""
     return {name: df.where(F.col("route") == name) for name in ("main", "fp", "sp")}
@@ -237,44 +242,16 @@ def write_routes(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).partitionBy("route").parquet(path)
 
 
-def side_output_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings(spark, data_dir).select("reading_id", "vc", route_column(F.col("vc")).alias("route"))
+# ---------------------------------------------------------------- lists and maps
 
 
-def partition_by_key(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition readings by sensor so each sensor lies in exactly one partition."""
-    n = partitions or scan_buckets(spark)
-    return readings(spark, data_dir).select(*READING_COLUMNS).repartition(n, "sensor_id")
-
-
-# ---------------------------------------------------------------- row-wise columns
-
-
-def sensor_time_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = F.col("ts_ms")
-    return readings(spark, data_dir).select(
-        "reading_id", "sensor_id", "vc", "ts_ms",
-        fc.floor_div(ts, 1000).alias("ts_s"), F.timestamp_millis(ts).alias("event_time"),
-    )
-
-
-def datetime_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = fc.datetime_columns(F.col("ts_ms"), F.col("arrived_at"))
-    return readings(spark, data_dir).select("reading_id", *[c.alias(n) for n, c in cols.items()])
-
-
-def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = fc.numeric_columns(F.col("ts_ms"), F.col("vc"))
-    return readings(spark, data_dir).select("reading_id", *[c.alias(n) for n, c in cols.items()])
-
-
-def collection_columns(spark: SparkSession, data_dir: str, size_ms: int = 10000) -> DataFrame:
-    """Lists and maps of the water levels per sensor and 10 s event-time window.
+def level_collections(df: DataFrame, size_ms: int = 10000) -> DataFrame:
+    """Lists and maps of the water levels per sensor and event-time window.
 
     Level occurrence counts come from a partial aggregate per level and are
     joined to the ordered list, instead of counting inside the list.
     """
-    base = readings(spark, data_dir).withColumn("window_start", window_start(F.col("ts_ms"), size_ms))
+    base = df.withColumn("window_start", window_start(F.col("ts_ms"), size_ms))
     keys = ["sensor_id", "window_start"]
     lists = base.groupBy(*keys).agg(
         F.filter(_ordered_members("vc", ARRIVAL_ORDER), lambda x: x.isNotNull()).alias("vcs")
@@ -298,7 +275,7 @@ def collection_columns(spark: SparkSession, data_dir: str, size_ms: int = 10000)
     )
 
 
-def iterate_until_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+def decrement_to_zero(df: DataFrame) -> DataFrame:
     """The feedback loop ``v -= 1 while v > 0`` per reading, evaluated to its fixed point.
 
     The loop body is a fixed decrement, so the emitted value and the number of
@@ -306,7 +283,7 @@ def iterate_until_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     other value ends at ``vc - 1`` after one round.
     """
     vc = F.col("vc")
-    return readings(spark, data_dir).where(vc.isNotNull()).select(
+    return df.where(vc.isNotNull()).select(
         "reading_id",
         vc.alias("start_value"),
         F.when(vc >= 1, F.lit(0)).otherwise(vc - 1).alias("result"),
@@ -317,37 +294,128 @@ def iterate_until_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- processing-time windows
 
 
-def _processing_windows(spark: SparkSession, data_dir: str, size_ms: int) -> DataFrame:
-    return readings(spark, data_dir).withColumn(
-        "window_start", window_start(F.unix_millis("arrived_at"), size_ms)
-    )
+def _processing_windows(df: DataFrame, size_ms: int) -> DataFrame:
+    return df.withColumn("window_start", window_start(F.unix_millis("arrived_at"), size_ms))
 
 
-def _level_sum_text() -> Column:
-    return F.coalesce(F.sum(F.col("vc").cast("bigint")), F.lit(0).cast("bigint")).cast("string")
+def level_sum_text(df: DataFrame, size_ms: int = 10000) -> DataFrame:
+    """Per sensor and processing-time window, the level sum rendered as text ('0' if all null)."""
+    total = F.coalesce(F.sum(F.col("vc").cast("bigint")), F.lit(0).cast("bigint")).cast("string")
+    return _processing_windows(df, size_ms).groupBy("sensor_id", "window_start").agg(total.alias("vc_sum"))
 
 
-def tumbling_level_sum_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 10 s processing-time window, the level sum rendered as text."""
-    return _processing_windows(spark, data_dir, 10000).groupBy("sensor_id", "window_start").agg(
-        _level_sum_text().alias("vc_sum")
+def collected_readings(df: DataFrame, size_ms: int = 10000) -> DataFrame:
+    """Per sensor and processing-time window, every reading as ``id-vc`` in arrival order."""
+    rendered = F.concat(
+        F.col("sensor_id"), F.lit("-"), F.coalesce(F.col("vc").cast("string"), F.lit("null")), F.lit("    ")
     )
-
-
-def tumbling_collect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per sensor and 10 s processing-time window, every reading as ``id-vc`` in arrival order."""
-    rendered = F.concat(F.col("sensor_id"), F.lit("-"), F.coalesce(F.col("vc").cast("string"), F.lit("null")), F.lit("    "))
-    windows = _processing_windows(spark, data_dir, 10000).withColumn("element", rendered)
+    windows = _processing_windows(df, size_ms).withColumn("element", rendered)
     return windows.groupBy("sensor_id", "window_start").agg(
         F.count(F.lit(1)).alias("n"),
         F.array_join(_ordered_members("element", ARRIVAL_ORDER), "").alias("elements"),
     )
 
 
-def tumbling_aggregate_finish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental 10 s window sum per sensor, finished with the window bounds and firing time."""
-    summed = tumbling_level_sum_text(spark, data_dir)
-    end = F.col("window_start") + 10000
-    return summed.select(
+def finished_level_sums(df: DataFrame, size_ms: int = 10000) -> DataFrame:
+    """Incremental window sum per sensor, finished with the window bounds and firing time."""
+    end = F.col("window_start") + size_ms
+    return level_sum_text(df, size_ms).select(
         "sensor_id", "window_start", end.alias("window_end"), "vc_sum", format_ms(end).alias("fired_at")
     )
+
+
+# ---------------------------------------------------------------- jobs over the recorded feed
+
+
+def bounded_watermark(spark: SparkSession, data_dir: str, delay_ms: int = 3000) -> DataFrame:
+    """Per reading, the watermark in force on its arrival under a bounded-disorder allowance."""
+    return watermark_on_arrival(readings(spark, data_dir, "reading_id", "ts_ms", "arrived_at"), delay_ms)
+
+
+def sensor_window_top3(spark: SparkSession, data_dir: str, delay_ms: int = 3000, n: int = 3) -> DataFrame:
+    """The three most frequent levels per 10 s event-time window sliding by 5 s."""
+    return top_levels_per_window(readings(spark, data_dir, "reading_id", "ts_ms", "vc", "arrived_at"), delay_ms, n)
+
+
+def allowed_lateness(
+    spark: SparkSession, data_dir: str, delay_ms: int = 10000, lateness_ms: int = 10000, size_ms: int = 10000
+) -> DataFrame:
+    """10 s windows per sensor fire on time, then refire for each reading up to 10 s late."""
+    narrow = readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at")
+    return late_firings(narrow, delay_ms, lateness_ms, size_ms)
+
+
+def keyed_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return running_level_sum(readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"))
+
+
+def processing_timer(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
+    return arrival_timers(readings(spark, data_dir, "sensor_id", "arrived_at"), delay_ms)
+
+
+def event_timer(spark: SparkSession, data_dir: str, delay_ms: int = 10000, after_ms: int = 5000) -> DataFrame:
+    return event_time_timers(readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "arrived_at"), delay_ms, after_ms)
+
+
+def _two_sided(spark: SparkSession, data_dir: str, delay_ms: int) -> DataFrame:
+    narrow = readings(spark, data_dir, "reading_id", "channel", "sensor_id", "ts_ms", "arrived_at")
+    return classify_two_sided_lateness(narrow, delay_ms)
+
+
+def interval_join_sensors(
+    spark: SparkSession, data_dir: str, delay_ms: int = 10000, lower_ms: int = 0, upper_ms: int = 10000
+) -> DataFrame:
+    """Channel 1 joined to channel 2 per sensor within 0 to 10 s; late readings never join."""
+    return interval_join(_two_sided(spark, data_dir, delay_ms), lower_ms, upper_ms)
+
+
+def interval_join_late_left(spark: SparkSession, data_dir: str, delay_ms: int = 10000) -> DataFrame:
+    return late_left_side_output(_two_sided(spark, data_dir, delay_ms))
+
+
+def side_output_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_routes(readings(spark, data_dir, "reading_id", "vc"))
+
+
+def partition_by_key(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Hash-partition readings by sensor so each sensor lies in exactly one partition."""
+    n = partitions or scan_buckets(spark)
+    return readings(spark, data_dir, *READING_COLUMNS).repartition(n, "sensor_id")
+
+
+def sensor_time_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
+    ts = F.col("ts_ms")
+    return readings(spark, data_dir).select(
+        "reading_id", "sensor_id", "vc", "ts_ms",
+        fc.floor_div(ts, 1000).alias("ts_s"), F.timestamp_millis(ts).alias("event_time"),
+    )
+
+
+def datetime_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = fc.datetime_columns(F.col("ts_ms"), F.col("arrived_at"))
+    return readings(spark, data_dir).select("reading_id", *[c.alias(n) for n, c in cols.items()])
+
+
+def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    cols = fc.numeric_columns(F.col("ts_ms"), F.col("vc"))
+    return readings(spark, data_dir).select("reading_id", *[c.alias(n) for n, c in cols.items()])
+
+
+def collection_columns(spark: SparkSession, data_dir: str, size_ms: int = 10000) -> DataFrame:
+    return level_collections(readings(spark, data_dir, "reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"), size_ms)
+
+
+def iterate_until_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decrement_to_zero(readings(spark, data_dir, "reading_id", "vc"))
+
+
+def tumbling_level_sum_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_sum_text(readings(spark, data_dir, "sensor_id", "vc", "arrived_at"))
+
+
+def tumbling_collect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return collected_readings(readings(spark, data_dir, "reading_id", "sensor_id", "vc", "arrived_at"))
+
+
+def tumbling_aggregate_finish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return finished_level_sums(readings(spark, data_dir, "sensor_id", "vc", "arrived_at"))

@@ -27,6 +27,10 @@ def rising_price_alerts(spark: SparkSession, data_dir: str, delay_ms: int = 5000
 
 
 def rising_price_alerts_intended(spark: SparkSession, data_dir: str, delay_ms: int = 5000) -> DataFrame:
+    return uncancelled_alerts(priced_ticks(spark, data_dir), delay_ms)
+
+
+def uncancelled_alerts(ticks: DataFrame, delay_ms: int = 5000) -> DataFrame:
     """Alert ``delay_ms`` after a non-falling price unless the stock falls within that time.
 
     The previous price per stock is a skew-safe ordered scan.  Suppression is
@@ -34,7 +38,7 @@ def rising_price_alerts_intended(spark: SparkSession, data_dir: str, delay_ms: i
     ``(t, t + delay]`` lies in one of the two buckets that interval touches.
     """
     ticks = running(
-        priced_ticks(spark, data_dir).select("tick_id", "stock_name", "stock_price", "time"), ORDER, [Running("prev", "last", "stock_price", inclusive=False)],
+        ticks.where(F.col("stock_price").isNotNull()).select("tick_id", "stock_name", "stock_price", "time"), ORDER, [Running("prev", "last", "stock_price", inclusive=False)],
         keys=["stock_name"],
     )
     fall = F.col("prev").isNotNull() & (F.col("stock_price") < F.col("prev"))

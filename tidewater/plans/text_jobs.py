@@ -4,6 +4,10 @@ Tokens keep their line's arrival order ``(arrived_at, line_id, pos)``; every
 order-sensitive job (first occurrence, running counts, first token of a
 window, concatenation) uses that order, so results do not depend on how the
 feed was split into files or partitions.
+
+Each job comes in two forms: a function of a lines DataFrame (or of its token
+rows), usable on any feed with the ``text_lines`` columns, and a function of
+``(spark, data_dir)`` that reads the recorded feed.
 """
 
 from __future__ import annotations
@@ -11,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import columns as fc
 from tidewater.functions.tokens import delimited_tokens, explode_tokens, normalized_words
-from tidewater.functions.windows import format_ms, sliding_starts, window_start
+from tidewater.functions.windows import epoch_ms, format_ms, sliding_starts, window_start
 from tidewater.operators.scan import Running, running
 from tidewater.sources.tables import read_table
 from tidewater.sources.text import text_lines
@@ -21,29 +26,38 @@ TOKEN_ORDER = ["arrived_at", "line_id", "pos"]
 STOPWORDS = ("cool",)
 
 
-def delimited_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delimited token: line_id, pos, token, channel, arrived_at, t_ms."""
-    lines = text_lines(spark, data_dir)
+# ---------------------------------------------------------------- token rows
+
+
+def token_rows(lines: DataFrame) -> DataFrame:
+    """One row per delimited token: line_id, pos, token, channel, arrived_at, t_ms (arrival in ms)."""
+    timed = lines if "t_ms" in lines.columns else lines.withColumn("t_ms", epoch_ms(F.col("arrived_at")))
+    keep = [c for c in ["line_id", "channel", "arrived_at", "t_ms"] if c in timed.columns]
+    return explode_tokens(timed, delimited_tokens(F.col("value")), keep)
+
+
+def word_rows(lines: DataFrame, punctuation: str = "drop") -> DataFrame:
+    """One row per normalized word: line_id, pos, word, arrived_at, t_ms."""
+    timed = lines if "t_ms" in lines.columns else lines.withColumn("t_ms", epoch_ms(F.col("arrived_at")))
     return explode_tokens(
-        lines, delimited_tokens(F.col("value")), ["line_id", "channel", "arrived_at", "t_ms"]
+        timed, normalized_words(F.col("value"), punctuation), ["line_id", "arrived_at", "t_ms"], token_name="word"
     )
 
 
+def delimited_token_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return token_rows(text_lines(spark, data_dir))
+
+
 def normalized_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = text_lines(spark, data_dir)
-    return explode_tokens(
-        lines, normalized_words(F.col("value")), ["line_id", "arrived_at", "t_ms"], token_name="word"
-    )
+    return word_rows(text_lines(spark, data_dir))
+
+
+# ---------------------------------------------------------------- counts and folds
 
 
 def with_running_count(tokens: DataFrame, word: str, name: str = "cnt", keys: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of the row's word so far (itself included), in token order."""
-    return running(
-        tokens,
-        TOKEN_ORDER,
-        [Running(name, "count", F.lit(1))],
-        keys=[*keys, word],
-    )
+    return running(tokens, TOKEN_ORDER, [Running(name, "count", F.lit(1))], keys=[*keys, word])
 
 
 def count_words(tokens: DataFrame, word: str = "token") -> DataFrame:
@@ -55,9 +69,9 @@ def drop_empty_and_digit_led(counts: DataFrame) -> DataFrame:
     return counts.where((F.col("word") != "") & ~F.col("word").rlike("^[0-9]"))
 
 
-def _fold_words(sorted_counts: DataFrame) -> DataFrame:
+def fold_words(counts: DataFrame) -> DataFrame:
     """Concatenate words in code-point order and add their counts; no row when empty."""
-    folded = sorted_counts.agg(
+    folded = counts.agg(
         F.array_join(
             F.transform(F.array_sort(F.collect_list(F.struct("word", "cnt"))), lambda x: x["word"]), ""
         ).alias("word"),
@@ -66,57 +80,18 @@ def _fold_words(sorted_counts: DataFrame) -> DataFrame:
     return folded.where(F.col("cnt").isNotNull())
 
 
-# ---------------------------------------------------------------- scans and tokens
+def first_words_folded(counts: DataFrame, n: int = 3) -> DataFrame:
+    """The first ``n`` words in code-point order folded into one row (a top-k, then a fold)."""
+    return fold_words(counts.orderBy("word").limit(n))
 
 
-def text_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the text feed, unchanged, read with its declared schema."""
-    return read_table(spark, data_dir, "text_lines").select("line_id", "value")
-
-
-def tokenize_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delimited_token_rows(spark, data_dir).select("line_id", "pos", "token")
-
-
-def tokenize_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalized_word_rows(spark, data_dir).select("line_id", "pos", "word")
-
-
-# ---------------------------------------------------------------- counts and folds
-
-
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final count of every delimited token (the empty token included)."""
-    return count_words(delimited_token_rows(spark, data_dir))
-
-
-def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word count without the empty token and tokens that start with a digit."""
-    return drop_empty_and_digit_led(word_count(spark, data_dir))
-
-
-def batch_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first three words in code-point order folded into one row (a top-k, then a fold)."""
-    first_three = batch_word_count(spark, data_dir).orderBy("word").limit(3)
-    return _fold_words(first_three)
-
-
-def global_reduce_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All filtered words concatenated in code-point order, with the total count."""
-    return _fold_words(batch_word_count(spark, data_dir))
-
-
-# ---------------------------------------------------------------- order-sensitive per word
-
-
-def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_occurrence_flags(tokens: DataFrame) -> DataFrame:
     """Flag the first occurrence of each token.
 
     The first position of every word comes from a partial aggregate, and is
     joined back on the unique ``(line_id, pos)``, so a very frequent word never
     concentrates in one task.
     """
-    tokens = delimited_token_rows(spark, data_dir)
     firsts = tokens.groupBy("token").agg(F.min(F.struct(*TOKEN_ORDER)).alias("f")).select(
         F.col("f.line_id").alias("line_id"), F.col("f.pos").alias("pos"), F.lit(True).alias("is_first")
     )
@@ -125,10 +100,10 @@ def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def file_word_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized words with their running count per word (a pairwise add reducer)."""
-    words = with_running_count(normalized_word_rows(spark, data_dir), "word")
-    return words.select("line_id", "pos", "word", F.col("cnt").cast("bigint").alias("cnt"))
+def running_word_counts(words: DataFrame) -> DataFrame:
+    """Each word with its running count per word (a pairwise add reducer)."""
+    counted = with_running_count(words, "word")
+    return counted.select("line_id", "pos", "word", F.col("cnt").cast("bigint").alias("cnt"))
 
 
 def render_word_count(word: Column, cnt: Column) -> Column:
@@ -136,16 +111,16 @@ def render_word_count(word: Column, cnt: Column) -> Column:
     return F.concat(F.lit('{ Word: "'), word, F.lit('", Cnt:'), cnt.cast("string"), F.lit("}"))
 
 
-def file_word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running word counts without the stopword, each rendered for the text sink."""
-    counts = file_word_running_reduce(spark, data_dir).where(~F.col("word").isin(*STOPWORDS))
+def rendered_running_counts(words: DataFrame, stopwords: tuple[str, ...] = STOPWORDS) -> DataFrame:
+    """Running word counts without the stopwords, each rendered for the text sink."""
+    counts = running_word_counts(words).where(~F.col("word").isin(*stopwords))
     return counts.withColumn("rendered", render_word_count(F.col("word"), F.col("cnt")))
 
 
-def running_reduce_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_by_occurrence(tokens: DataFrame) -> DataFrame:
     """The n-th occurrence of a token emits the token repeated n times, and n."""
-    tokens = with_running_count(delimited_token_rows(spark, data_dir), "token")
-    return tokens.select(
+    counted = with_running_count(tokens, "token")
+    return counted.select(
         "line_id", "pos", F.repeat(F.col("token"), F.col("cnt").cast("int")).alias("word"),
         F.col("cnt").cast("bigint").alias("cnt"),
     )
@@ -165,10 +140,10 @@ WHERE r = 1
 """
 
 
-def word_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_update_stream(tokens: DataFrame) -> DataFrame:
     """The running word count as an update stream: word, frequency, timein and its order."""
-    tokens = with_running_count(delimited_token_rows(spark, data_dir), "token", name="frequency")
-    return tokens.select(
+    counted = with_running_count(tokens, "token", name="frequency")
+    return counted.select(
         F.col("token").alias("word"),
         F.col("frequency").cast("bigint").alias("frequency"),
         F.col("t_ms").alias("timein"),
@@ -178,14 +153,14 @@ def word_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """SQL over the running word count registered as the ``word_updates`` view.
+def latest_word_counts(updates: DataFrame) -> DataFrame:
+    """SQL over the update stream registered as the ``word_updates`` view.
 
     The rank filter becomes a per-partition top-1 before the shuffle, so a
     frequent word is reduced map-side.
     """
-    word_updates(spark, data_dir).createOrReplaceTempView("word_updates")
-    return spark.sql(LATEST_WORD_COUNT_SQL).select(
+    updates.createOrReplaceTempView("word_updates")
+    return updates.sparkSession.sql(LATEST_WORD_COUNT_SQL).select(
         "word", "frequency", "timein", F.col("r").cast("bigint").alias("r")
     )
 
@@ -200,16 +175,6 @@ def windowed_counts(tokens: DataFrame, size_ms: int, word: str = "token") -> Dat
     ).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def socket_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delimited tokens counted per word in 5-second tumbling windows."""
-    return windowed_counts(delimited_token_rows(spark, data_dir), 5000)
-
-
-def tumbling_reduce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairwise add-reducer per word and 5-second window; a native count is the same reduction."""
-    return windowed_counts(delimited_token_rows(spark, data_dir), 5000)
-
-
 # Windowed counts of words longer than one character, over the
 # ``windowed_word_counts`` view (columns renamed to the message fields).
 LONG_WORD_COUNTS_SQL = """
@@ -219,131 +184,108 @@ WHERE char_length(word) > 1
 """
 
 
-def long_word_counts_sql(counts: DataFrame) -> DataFrame:
+def long_word_counts_sql(counts: DataFrame, size_ms: int = 5000) -> DataFrame:
     """Name windowed counts as a view with message field names and filter them with SQL.
 
     Works for batch and streaming counts alike: a view over a streaming
     DataFrame yields a streaming result.
     """
-    named = counts.select("word", "window_start", "cnt", (F.col("window_start") + 5000).alias("end")).toDF(
-        "word", "window_start", "frequency", "timein"
-    )
+    named = counts.select(
+        "word", "window_start", "cnt", (F.col("window_start") + size_ms).alias("end")
+    ).toDF("word", "window_start", "frequency", "timein")
     named.createOrReplaceTempView("windowed_word_counts")
     return counts.sparkSession.sql(LONG_WORD_COUNTS_SQL)
 
 
-def kafka_word_count_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """5-second word counts of words longer than one character, rendered as ``WC`` messages.
-
-    ``sources.sinks.publish_to_topic`` (batch) or
-    ``streaming.jobs.publish_word_counts`` (stream) sends the ``value`` column.
-    """
-    counts = long_word_counts_sql(windowed_counts(delimited_token_rows(spark, data_dir), 5000))
-    return counts.withColumn(
+def word_count_messages(counts: DataFrame) -> DataFrame:
+    """``WC word frequency timein`` message values for windowed counts of long words."""
+    return long_word_counts_sql(counts).withColumn(
         "value",
         F.concat_ws(" ", F.lit("WC"), F.col("word"), F.col("frequency").cast("string"), F.col("timein").cast("string")),
     )
 
 
-def pattern_three_letter_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-stage pattern over 5-second word counts: every word of exactly three code points."""
-    counts = windowed_counts(delimited_token_rows(spark, data_dir), 5000)
-    return counts.where(F.length("word") == 3).select(
-        "word", "window_start", "cnt", F.lit("start").alias("stage")
-    )
+def three_letter_matches(counts: DataFrame) -> DataFrame:
+    """One-stage pattern over windowed word counts: every word of exactly three code points."""
+    return counts.where(F.length("word") == 3).select("word", "window_start", "cnt", F.lit("start").alias("stage"))
 
 
-def global_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 5-second window over all words: the first token and the token count."""
-    tokens = delimited_token_rows(spark, data_dir)
-    return tokens.groupBy(window_start(F.col("t_ms"), 5000).alias("window_start")).agg(
+def window_first_tokens(tokens: DataFrame, size_ms: int = 5000) -> DataFrame:
+    """Per tumbling window over all words: the first token and the token count."""
+    return tokens.groupBy(window_start(F.col("t_ms"), size_ms).alias("window_start")).agg(
         F.min_by("token", F.struct(*TOKEN_ORDER)).alias("word"), F.count(F.lit(1)).alias("cnt")
     )
 
 
-def global_window_concat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 5-second window, every token concatenated in arrival order, and the token count."""
-    tokens = delimited_token_rows(spark, data_dir)
+def window_concatenations(tokens: DataFrame, size_ms: int = 5000) -> DataFrame:
+    """Per tumbling window, every token concatenated in arrival order, and the token count."""
     ordered = F.array_sort(F.collect_list(F.struct(*TOKEN_ORDER, "token")))
-    return tokens.groupBy(window_start(F.col("t_ms"), 5000).alias("window_start")).agg(
+    return tokens.groupBy(window_start(F.col("t_ms"), size_ms).alias("window_start")).agg(
         F.array_join(F.transform(ordered, lambda x: x["token"]), "").alias("words"),
         F.count(F.lit(1)).alias("cnt"),
     )
 
 
-def global_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per 1-second window, its bounds and all raw lines in arrival order."""
-    lines = text_lines(spark, data_dir)
+def window_line_lists(lines: DataFrame, size_ms: int = 1000) -> DataFrame:
+    """Per tumbling window, its bounds and all raw lines in arrival order."""
+    timed = lines.withColumn("t_ms", epoch_ms(F.col("arrived_at")))
     ordered = F.array_sort(F.collect_list(F.struct("arrived_at", "line_id", "value")))
-    grouped = lines.groupBy(window_start(F.col("t_ms"), 1000).alias("window_start")).agg(
+    grouped = timed.groupBy(window_start(F.col("t_ms"), size_ms).alias("window_start")).agg(
         F.transform(ordered, lambda x: x["value"]).alias("lines")
     )
-    return grouped.select("window_start", (F.col("window_start") + 1000).alias("window_end"), "lines")
+    return grouped.select("window_start", (F.col("window_start") + size_ms).alias("window_end"), "lines")
 
 
-def _sliding_word_slots(spark: SparkSession, data_dir: str, slide_ms: int = 1000) -> DataFrame:
-    """Per word and slide-sized slot: token count and first token, pre-aggregated before windowing.
+def _sliding_windows(tokens: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
+    """Per word and sliding window: token count and first token (order and time).
 
-    A sliding window is a union of whole slots, so counting per slot first and
-    exploding the (much smaller) slot table into windows does the same work on
-    far fewer rows than exploding every token.
+    A sliding window is a union of whole slide-sized slots, so the tokens are
+    counted per slot first and the (much smaller) slot table is exploded into
+    windows, doing the same work on far fewer rows than exploding every token.
     """
-    tokens = delimited_token_rows(spark, data_dir)
-    return tokens.groupBy(F.col("token").alias("word"), window_start(F.col("t_ms"), slide_ms).alias("slot")).agg(
+    slots = tokens.groupBy(F.col("token").alias("word"), window_start(F.col("t_ms"), slide_ms).alias("slot")).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct(*TOKEN_ORDER, "t_ms")).alias("first")
     )
+    windows = slots.withColumn("window_start", F.explode(sliding_starts(F.col("slot"), size_ms, slide_ms)))
+    return windows.groupBy("word", "window_start").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
 
 
-def _slots_to_windows(slots: DataFrame, size_ms: int, slide_ms: int) -> DataFrame:
-    return slots.withColumn("window_start", F.explode(sliding_starts(F.col("slot"), size_ms, slide_ms)))
-
-
-def sliding_word_sum_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per word, 5-second sums sliding by 1 second, stamped with the first record and the firing time."""
-    windows = _slots_to_windows(_sliding_word_slots(spark, data_dir), 5000, 1000)
-    grouped = windows.groupBy("word", "window_start").agg(
-        F.sum("n").alias("frequency"), F.min("first").alias("first")
-    )
-    return grouped.select(
+def stamped_sliding_sums(tokens: DataFrame, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
+    """Per word, sliding-window sums stamped with the first record and the firing time."""
+    return _sliding_windows(tokens, size_ms, slide_ms).select(
         "word",
         "window_start",
-        "frequency",
+        F.col("n").alias("frequency"),
         F.col("first.t_ms").alias("time_in"),
-        F.concat(format_ms(F.col("first.t_ms")), F.lit(" | "), format_ms(F.col("window_start") + 5000)).alias(
-            "formatted_time_in"
-        ),
+        F.concat(
+            format_ms(F.col("first.t_ms")), F.lit(" | "), format_ms(F.col("window_start") + size_ms)
+        ).alias("formatted_time_in"),
     )
 
 
-def sliding_event_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per word, event-time sums over 5-second windows sliding by 1 second, keyed by window end.
-
-    Event time is the arrival time itself, so with zero tolerated disorder no
-    token is ever late and every window is complete.
-    """
-    windows = _slots_to_windows(_sliding_word_slots(spark, data_dir), 5000, 1000)
-    return windows.groupBy("word", (F.col("window_start") + 5000).alias("window_end")).agg(
-        F.sum("n").alias("total")
+def sliding_sums_by_end(tokens: DataFrame, size_ms: int = 5000, slide_ms: int = 1000) -> DataFrame:
+    """Per word, sliding-window sums keyed by window end."""
+    return _sliding_windows(tokens, size_ms, slide_ms).select(
+        "word", (F.col("window_start") + size_ms).alias("window_end"), F.col("n").alias("total")
     )
 
 
 # ---------------------------------------------------------------- two-input jobs
 
 
-def window_join_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join both channels' 5-second word counts per word within 20 s windows sliding by 5 s.
+def window_joined_counts(tokens: DataFrame, tumble_ms: int = 5000, size_ms: int = 20000, slide_ms: int = 5000) -> DataFrame:
+    """Join both channels' tumbling word counts per word within sliding windows.
 
     A count is stamped at the last instant of its tumbling window and belongs
-    to the four sliding windows holding that instant; the join key is
-    ``(word, sliding window)``, so even a frequent word meets at most four
+    to the sliding windows holding that instant; the join key is
+    ``(word, sliding window)``, so even a frequent word meets only a few
     counts per side in one join group.  Pairs repeat once per shared window.
     """
-    tokens = delimited_token_rows(spark, data_dir)
     counts = tokens.groupBy(
-        "channel", F.col("token").alias("word"), window_start(F.col("t_ms"), 5000).alias("start")
+        "channel", F.col("token").alias("word"), window_start(F.col("t_ms"), tumble_ms).alias("start")
     ).agg(F.count(F.lit(1)).alias("cnt"))
     stamped = counts.withColumn(
-        "window_start", F.explode(sliding_starts(F.col("start") + 4999, 20000, 5000))
+        "window_start", F.explode(sliding_starts(F.col("start") + (tumble_ms - 1), size_ms, slide_ms))
     )
     left = stamped.where(F.col("channel") == 1).select(
         "word", "window_start", F.col("start").alias("left_start"), F.col("cnt").alias("left_cnt")
@@ -357,17 +299,17 @@ def window_join_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def session_cogroup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group both channels' running word counts per word into 3-second sessions.
+def session_cogroups(tokens: DataFrame, gap: str = "3 seconds") -> DataFrame:
+    """Group both channels' running word counts per word into sessions.
 
     Each token carries its running count within its own channel.  Sessions use
     Spark's session windows (records at most one gap apart merge), whose
     partial merge runs before the shuffle.
     """
-    tokens = with_running_count(delimited_token_rows(spark, data_dir), "token", name="rc", keys=("channel",))
-    sessions = tokens.groupBy(
+    counted = with_running_count(tokens, "token", name="rc", keys=("channel",))
+    sessions = counted.groupBy(
         F.col("token").alias("word"),
-        F.session_window(F.timestamp_millis(F.col("t_ms")), "3 seconds").alias("s"),
+        F.session_window(F.timestamp_millis(F.col("t_ms")), gap).alias("s"),
     ).agg(
         F.count_if(F.col("channel") == 1).alias("left_n"),
         F.count_if(F.col("channel") == 2).alias("right_n"),
@@ -383,18 +325,121 @@ def session_cogroup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-# ---------------------------------------------------------------- row-wise columns
+# ---------------------------------------------------------------- jobs over the recorded feed
 
 
-def string_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tidewater.functions import columns as fc
+def text_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the text feed, unchanged, read with its declared schema."""
+    return read_table(spark, data_dir, "text_lines").select("line_id", "value")
+
+
+def tokenize_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delimited_token_rows(spark, data_dir).select("line_id", "pos", "token")
+
+
+def tokenize_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return normalized_word_rows(spark, data_dir).select("line_id", "pos", "word")
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final count of every delimited token (the empty token included)."""
+    return count_words(delimited_token_rows(spark, data_dir))
+
+
+def batch_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word count without the empty token and tokens that start with a digit."""
+    return drop_empty_and_digit_led(word_count(spark, data_dir))
+
+
+def batch_token_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_words_folded(batch_word_count(spark, data_dir), 3)
+
+
+def global_reduce_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fold_words(batch_word_count(spark, data_dir))
+
+
+def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return first_occurrence_flags(delimited_token_rows(spark, data_dir))
+
+
+def file_word_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
+    return running_word_counts(normalized_word_rows(spark, data_dir))
+
+
+def file_word_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rendered_running_counts(normalized_word_rows(spark, data_dir))
+
+
+def running_reduce_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeated_by_occurrence(delimited_token_rows(spark, data_dir))
+
+
+def word_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return word_update_stream(delimited_token_rows(spark, data_dir))
+
+
+def latest_word_count_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_word_counts(word_updates(spark, data_dir))
+
 
+def socket_windowed_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delimited tokens counted per word in 5-second tumbling windows."""
+    return windowed_counts(delimited_token_rows(spark, data_dir), 5000)
+
+
+def tumbling_reduce_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise add-reducer per word and 5-second window; a native count is the same reduction."""
+    return windowed_counts(delimited_token_rows(spark, data_dir), 5000)
+
+
+def kafka_word_count_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-second word counts of words longer than one character, rendered as ``WC`` messages.
+
+    ``sources.sinks.publish_to_topic`` (batch) or
+    ``streaming.jobs.publish_word_counts`` (stream) sends the ``value`` column.
+    """
+    return word_count_messages(windowed_counts(delimited_token_rows(spark, data_dir), 5000))
+
+
+def pattern_three_letter_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return three_letter_matches(windowed_counts(delimited_token_rows(spark, data_dir), 5000))
+
+
+def global_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return window_first_tokens(delimited_token_rows(spark, data_dir), 5000)
+
+
+def global_window_concat(spark: SparkSession, data_dir: str) -> DataFrame:
+    return window_concatenations(delimited_token_rows(spark, data_dir), 5000)
+
+
+def global_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return window_line_lists(read_table(spark, data_dir, "text_lines"), 1000)
+
+
+def sliding_word_sum_stamped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stamped_sliding_sums(delimited_token_rows(spark, data_dir), 5000, 1000)
+
+
+def sliding_event_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time sums over 5 s windows sliding by 1 s; event time is arrival time, so nothing is late."""
+    return sliding_sums_by_end(delimited_token_rows(spark, data_dir), 5000, 1000)
+
+
+def window_join_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return window_joined_counts(delimited_token_rows(spark, data_dir))
+
+
+def session_cogroup_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_cogroups(delimited_token_rows(spark, data_dir))
+
+
+def string_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = fc.string_columns(F.col("value"), F.col("source_file"))
     return read_table(spark, data_dir, "text_lines").select("line_id", *[c.alias(n) for n, c in cols.items()])
 
 
 def regex_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tidewater.functions import columns as fc
-
     cols = fc.regex_columns(F.col("value"))
     return read_table(spark, data_dir, "text_lines").select("line_id", *[c.alias(n) for n, c in cols.items()])
