@@ -180,10 +180,10 @@ def smallest_at_or_above(
     out: str,
     buckets: int | None = None,
 ) -> DataFrame:
-    """For each probe row, the smallest reference value that is >= the probe's value.
+    """For each probe row, the smallest lookup value that is >= the probe's value.
 
-    An as-of lookup done as one descending scan over probes and references
-    together; null when no reference is large enough.  Probe rows keep all
+    An as-of lookup done as one descending scan over probes and lookup values
+    together; null when no lookup value is large enough.  Probe rows keep all
     their columns; rows with a null probe value get a null answer.
     """
     ref_side = refs.select(

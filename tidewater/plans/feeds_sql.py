@@ -17,7 +17,7 @@ SELECT orderId, price, type, utime, line_id FROM (
 ) WHERE r = 1
 """
 
-ORDER_TYPE_COUNTS_ORACLE_SQL = f"""
+DISTINCT_ORDERS_PER_LATEST_TYPE_SQL = f"""
 WITH {_ORDER_FIELDS},
 latest AS (
   SELECT * FROM (

@@ -96,7 +96,7 @@ counted AS (
 SELECT line_id, pos, repeat(token, CAST(n AS INTEGER)) AS word, n AS cnt FROM counted
 """
 
-LATEST_WORD_COUNT_ORACLE_SQL = f"""
+LATEST_RUNNING_WORD_COUNTS_SQL = f"""
 WITH {_TOKENS},
 updates AS (
   SELECT token AS word, t AS timein, arrived_at, line_id, pos,
