@@ -18,6 +18,14 @@ def test_sensor_ingest_types_good_lines(spark):
     assert got == [(1, "s1", 1, 2), (2, "s1", 7, -3), (3, "Sé", 0, 0)]
 
 
+def test_sensor_ingest_fails_even_when_no_column_is_needed(spark):
+    folder = write_tables(spark, {"sensor_lines": lines(["s1,1,2", "s1,1"])})
+    with pytest.raises(Exception, match="malformed sensor line"):
+        ingest.sensor_ingest(spark, folder).count()
+    with pytest.raises(Exception, match="malformed order line"):
+        ingest.order_ingest(spark, write_tables(spark, {"order_lines": lines(["o1,1,1,1", "o1,1,x,1"])})).count()
+
+
 @pytest.mark.parametrize("bad", ["s1,x,2", "s1,1", "", "s1,1.5,2", "s1;1;2", "id,ts,vc", "s1,99999999999,1"])
 def test_sensor_ingest_fails_on_a_malformed_line(spark, bad):
     folder = write_tables(spark, {"sensor_lines": lines(["s1,1,2", bad])})

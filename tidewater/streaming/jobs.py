@@ -23,34 +23,53 @@ from tidewater.streaming.stateful import latest_version_stream, order_change_str
 CHECKPOINT_EVERY = "10 seconds"
 
 
+def start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None, *args) -> StreamingQuery:
+    """Start ``writer``; ``state_partitions`` sets the query's state-store partition count.
+
+    The count is taken from the session when a query first starts and is then
+    fixed in its checkpoint, so it only matters for a fresh checkpoint.
+    """
+    if state_partitions is None:
+        return writer.start(*args)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start(*args)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, fmt: str, available_now: bool,
-           mode: str = "append") -> StreamingQuery:
+           mode: str = "append", state_partitions: int | None = None) -> StreamingQuery:
     writer = df.writeStream.format(fmt).outputMode(mode).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
-    return writer.start(sink_dir)
+    return start_with_state_partitions(df.sparkSession, writer, state_partitions, sink_dir)
 
 
 def capture_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = 1, available_now: bool = False) -> StreamingQuery:
+                  max_files_per_trigger: int | None = 1, available_now: bool = False,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Copy landed text lines into a parquet table, each line exactly once across restarts."""
     lines = landed_feed(spark, landing_dir, "text_lines", max_files_per_trigger)
-    return _start(lines.select("line_id", "arrived_at", "value"), sink_dir, checkpoint_dir, "parquet", available_now)
+    return _start(lines.select("line_id", "arrived_at", "value"), sink_dir, checkpoint_dir, "parquet", available_now,
+                  state_partitions=state_partitions)
 
 
 def running_sensor_sum(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = False) -> StreamingQuery:
+                       max_files_per_trigger: int | None = 1, available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Per-sensor running level sum on landed readings, restartable from its checkpoint."""
     readings = landed_feed(spark, landing_dir, "water_readings", max_files_per_trigger)
     sums = running_total_stream(
         readings.select("reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"),
         key="sensor_id", order=["arrived_at", "reading_id"], ids=["reading_id"], value="vc", stamp="ts_ms",
     )
-    return _start(sums, sink_dir, checkpoint_dir, "parquet", available_now)
+    return _start(sums, sink_dir, checkpoint_dir, "parquet", available_now, state_partitions=state_partitions)
 
 
 def running_word_count_text(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
                             max_files_per_trigger: int | None = 1, available_now: bool = False,
-                            stopwords: tuple[str, ...] = ("cool",)) -> StreamingQuery:
+                            stopwords: tuple[str, ...] = ("cool",), state_partitions: int | None = None) -> StreamingQuery:
     """Running normalized-word counts rendered as text lines; counts survive restarts."""
     lines = landed_feed(spark, landing_dir, "text_lines", max_files_per_trigger)
     words = lines.select(
@@ -63,26 +82,30 @@ def running_word_count_text(spark: SparkSession, landing_dir: str, sink_dir: str
     rendered = counts.where(~F.col("word").isin(*stopwords)).select(
         render_word_count(F.col("word"), F.col("cnt")).alias("value")
     )
-    return _start(rendered, sink_dir, checkpoint_dir, "text", available_now)
+    return _start(rendered, sink_dir, checkpoint_dir, "text", available_now, state_partitions=state_partitions)
 
 
 def order_type_changes(spark: SparkSession, landing_dir: str, change_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = False) -> StreamingQuery:
+                       max_files_per_trigger: int | None = 1, available_now: bool = False,
+                       state_partitions: int | None = None) -> StreamingQuery:
     """Append signed per-type count changes to a change table; per-order state survives restarts."""
     raw = landed_feed(spark, landing_dir, "order_lines", max_files_per_trigger)
     versions = parse_order_lines(raw, keep=("arrived_at",))
-    return _start(order_change_stream(versions), change_dir, checkpoint_dir, "parquet", available_now)
+    return _start(order_change_stream(versions), change_dir, checkpoint_dir, "parquet", available_now,
+                  state_partitions=state_partitions)
 
 
 def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = 1, available_now: bool = False) -> StreamingQuery:
+                          max_files_per_trigger: int | None = 1, available_now: bool = False,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Upsert each order's newest version into an update table keyed by ``orderId``.
 
     Read the table with ``latest_updates(spark, table_dir, ["orderId"], ...)``.
     """
     raw = landed_feed(spark, landing_dir, "order_lines", max_files_per_trigger)
     versions = parse_order_lines(raw, keep=("arrived_at",))
-    return record_updates(latest_version_stream(versions), table_dir, checkpoint_dir, available_now, mode="append")
+    return record_updates(latest_version_stream(versions), table_dir, checkpoint_dir, available_now, mode="append",
+                          state_partitions=state_partitions)
 
 
 def type_counts_from_changes(changes: DataFrame) -> DataFrame:
@@ -108,7 +131,7 @@ def windowed_word_counts(spark: SparkSession, landing_dir: str, size: str = "5 s
 
 
 def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False,
-                   mode: str = "update") -> StreamingQuery:
+                   mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch's updated rows to ``sink_dir/batch_id=N``.
 
     A retried batch overwrites its own folder, so the table holds every batch
@@ -122,7 +145,7 @@ def record_updates(updates: DataFrame, sink_dir: str, checkpoint_dir: str, avail
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
-    return writer.start()
+    return start_with_state_partitions(updates.sparkSession, writer, state_partitions)
 
 
 def latest_updates(spark: SparkSession, sink_dir: str, keys: list[str], values: list[str]) -> DataFrame:
