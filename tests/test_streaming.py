@@ -154,3 +154,26 @@ def test_replayed_watermark_stream_equals_batch(spark):
     got = {r.reading_id: r.max_seen for r in spark.read.parquet(os.path.join(sink, "rows")).collect()}
     want = {r.reading_id: r.max_seen_ms for r in sensors.bounded_watermark(spark, folder).collect()}
     assert got == want
+
+
+def test_event_timer_stream_fires_each_timer_once(spark):
+    from tidewater.streaming.sources import landed_feed
+    from tidewater.streaming.timers import event_timer_stream
+
+    base = 1_700_000_000_000
+    times = [1, 1, 20, 25, 3, 40, 200]
+    rows = [(i + 1, 1, "k" if i % 2 == 0 else "j", base + 1000 * t, 1, at(i)) for i, t in enumerate(times)]
+    folder = write_tables(spark, {"water_readings": rows})
+    root = tempfile.mkdtemp(prefix="timers-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "water_readings"), ["arrived_at", "reading_id"], landing, 3)
+    fired = event_timer_stream(landed_feed(spark, landing, "water_readings", 1), delay="0 seconds")
+    got = {(r.sensor_id, r.timer_ms - base): r for r in _stream_to_rows(spark, fired, root, "fired").collect()}
+    batch = {
+        (r.sensor_id, r.timer_ms - base): r.registrations
+        for r in sensors.event_timer(spark, folder, delay_ms=0).collect()
+        if r.fire_watermark is not None
+    }
+    assert {k: r.registrations for k, r in got.items() if k in batch} == batch
+    assert all(r.fire_watermark >= r.timer_ms for r in got.values())
