@@ -122,6 +122,9 @@ def running(
     """
     if not aggs:
         return df
+    order_key = F.struct(*order) if all(isinstance(c, str) for c in order) else None
+    if order_key is None and any(a.kind in ("first", "last") for a in aggs):
+        raise ValueError("first/last running values need ascending column-name order")
     nb = buckets or scan_buckets(df.sparkSession)
     keys = list(keys)
     order_cols = [_col(c) for c in order]
@@ -144,9 +147,6 @@ def running(
         }
     )
 
-    order_key = F.struct(*order_cols) if all(isinstance(c, str) for c in order) else None
-    if order_key is None and any(a.kind in ("first", "last") for a in aggs):
-        raise ValueError("first/last running values need ascending column-name order")
     totals = ranged.groupBy(*part).agg(
         *[
             _total_agg(a.kind, F.col(f"_tw_v{i}"), order_key).alias(f"_tw_t{i}")
