@@ -154,3 +154,11 @@ def test_collection_columns_render_and_count(spark):
     assert (s.vcs, s.sorted_desc, s.top, s.n, s.rendered, s.vc_counts) == ([3, 7, 3], [7, 3, 3], 7, 3, "[3, 7, 3]", {3: 2, 7: 1})
     t = got["t"]
     assert (t.vcs, t.top, t.n, t.rendered, t.vc_counts) == ([], None, 0, "[]", {})
+
+
+def test_routes_are_written_as_one_folder_each(spark, tmp_path):
+    folder = write_tables(spark, {"water_readings": readings([("s", i, v, i) for i, v in enumerate([1, 2, 3, None])])})
+    out = str(tmp_path / "routes")
+    sensors.write_routes(sensors.side_output_routes(spark, folder), out)
+    back = {r.route: r.n for r in spark.read.parquet(out).groupBy("route").agg(F.count("*").alias("n")).collect()}
+    assert back == {"fp": 1, "sp": 1, "main": 2}

@@ -111,3 +111,14 @@ def test_normalized_words_strip_mode(spark):
     df = spark.createDataFrame([("I Like it. Tom’s dog, it's",)], "value string")
     words = df.select(normalized_words(F.col("value"), punctuation="strip").alias("w")).first().w
     assert words == ["I", "like", "it", "tom", "dog", "it's"]
+
+
+def test_rendered_counts_are_written_as_text_files(spark, tmp_path):
+    from tidewater.sources.sinks import write_text
+
+    folder = write_tables(spark, {"text_lines": text_lines(["Cool dog cool", "dog"])})
+    rendered = text_jobs.file_word_running_count(spark, folder)
+    out = str(tmp_path / "rendered")
+    write_text(rendered, "rendered", out)
+    lines = sorted(r.value for r in spark.read.text(out).collect())
+    assert lines == ['{ Word: "dog", Cnt:1}', '{ Word: "dog", Cnt:2}']

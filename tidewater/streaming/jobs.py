@@ -108,6 +108,20 @@ def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str,
                           state_partitions=state_partitions)
 
 
+def capture_messages(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
+                     max_files_per_trigger: int | None = 1, available_now: bool = False,
+                     state_partitions: int | None = None, redelivered_within: str | None = None) -> StreamingQuery:
+    """Decode a landed copy of a topic into a table, each message once across restarts."""
+    from tidewater.sources.messages import decode_message_stream
+
+    records = landed_feed(spark, landing_dir, "wc_messages", max_files_per_trigger)
+    decoded = decode_message_stream(
+        records, partition="kafka_partition", offset="kafka_offset", timestamp="msg_timestamp",
+        redelivered_within=redelivered_within,
+    )
+    return _start(decoded, sink_dir, checkpoint_dir, "parquet", available_now, state_partitions=state_partitions)
+
+
 def type_counts_from_changes(changes: DataFrame) -> DataFrame:
     """Current distinct orders per type: the sum of the signed changes, empty types dropped."""
     return changes.groupBy("type").agg(F.sum("delta").cast("bigint").alias("order_count")).where(
