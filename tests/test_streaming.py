@@ -177,3 +177,19 @@ def test_event_timer_stream_fires_each_timer_once(spark):
     }
     assert {k: r.registrations for k, r in got.items() if k in batch} == batch
     assert all(r.fire_watermark >= r.timer_ms for r in got.values())
+
+
+def test_message_stream_drops_redelivered_copies(spark):
+    # Made-up topic records for the test: offset 1 of partition 0 is delivered twice.
+    rows = [(0, 0, at(0), None, "WC a 1 1"), (0, 1, at(1), None, "WC b 2 2"), (1, 0, at(2), None, ""),
+            (0, 1, at(1), None, "WC b 2 2"), (1, 1, at(4), "k", "WC c x 4")]
+    folder = write_tables(spark, {"wc_messages": rows})
+    for within in (None, "1 hour"):
+        root = tempfile.mkdtemp(prefix="topic-")
+        landing = os.path.join(root, "landing")
+        os.makedirs(landing)
+        land(spark, read_table(spark, folder, "wc_messages"), ["msg_timestamp", "kafka_partition", "kafka_offset"], landing, 2)
+        sink, ckpt = os.path.join(root, "sink"), os.path.join(root, "ckpt")
+        jobs.capture_messages(spark, landing, sink, ckpt, available_now=True, redelivered_within=within).awaitTermination()
+        got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
+        assert got == [(0, 0, "WC a 1 1"), (0, 1, "WC b 2 2"), (1, 0, ""), (1, 1, "WC c x 4")]
