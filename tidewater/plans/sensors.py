@@ -84,13 +84,21 @@ def top_levels_per_window(
     )
 
 
-def late_firings(df: DataFrame, delay_ms: int = 10000, lateness_ms: int = 10000, size_ms: int = 10000) -> DataFrame:
+def late_firings(
+    df: DataFrame, delay_ms: int = 10000, lateness_ms: int = 10000, size_ms: int = 10000, stamped: str | None = None
+) -> DataFrame:
     """Event-time windows per sensor that fire on time, then refire for every accepted late reading.
 
     Firing 0 lists the on-time members; firing k lists them plus the first k
     accepted late readings, all in arrival order.  Dropped readings never show.
+    ``stamped`` names a column that already holds each reading's greatest
+    earlier event time (as a streamed replay records it); otherwise it is
+    computed here.
     """
-    scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms")
+    if stamped is None:
+        scanned = with_max_seen(df, ARRIVAL_ORDER, "ts_ms")
+    else:
+        scanned = df.withColumnRenamed(stamped, "max_seen_ms")
     classed = scanned.withColumn("window_start", window_start(F.col("ts_ms"), size_ms)).withColumn(
         "status", lateness_class(F.col("max_seen_ms"), F.col("window_start") + size_ms, delay_ms, lateness_ms)
     )
