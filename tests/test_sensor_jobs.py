@@ -162,3 +162,11 @@ def test_routes_are_written_as_one_folder_each(spark, tmp_path):
     sensors.write_routes(sensors.side_output_routes(spark, folder), out)
     back = {r.route: r.n for r in spark.read.parquet(out).groupBy("route").agg(F.count("*").alias("n")).collect()}
     assert back == {"fp": 1, "sp": 1, "main": 2}
+
+
+def test_recursive_loop_equals_the_fixed_point(spark):
+    folder = write_tables(spark, {"water_readings": readings([("s", i, v, i) for i, v in enumerate([0, 1, 2, 5, -3, None, 12])])})
+    df = sensors.readings(spark, folder)
+    looped = sorted(tuple(r) for r in sensors.decrement_loop(df).collect())
+    closed = sorted(tuple(r) for r in sensors.decrement_to_zero(df).collect())
+    assert looped == closed

@@ -193,3 +193,18 @@ def test_message_stream_drops_redelivered_copies(spark):
         jobs.capture_messages(spark, landing, sink, ckpt, available_now=True, redelivered_within=within).awaitTermination()
         got = sorted(tuple(r) for r in spark.read.parquet(sink).collect())
         assert got == [(0, 0, "WC a 1 1"), (0, 1, "WC b 2 2"), (1, 0, ""), (1, 1, "WC c x 4")]
+
+
+def test_sql_over_a_streaming_view_stays_a_stream(spark):
+    folder = write_tables(spark, {"text_lines": text_lines(["ab c ab", "c de", "x", "y"], [1, 2, 30, 60])})
+    root = tempfile.mkdtemp(prefix="sqlview-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "text_lines"), ["arrived_at", "line_id"], landing, 4)
+    long_words = text_jobs.long_word_counts_sql(jobs.windowed_word_counts(spark, landing))
+    assert long_words.isStreaming
+    q = long_words.writeStream.format("memory").queryName("long_words").outputMode("complete").start()
+    q.processAllAvailable()
+    q.stop()
+    got = sorted((r.word, r.frequency) for r in spark.sql("SELECT word, frequency FROM long_words").collect())
+    assert got == [("ab", 2), ("de", 1)]

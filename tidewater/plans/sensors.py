@@ -299,6 +299,33 @@ def decrement_to_zero(df: DataFrame) -> DataFrame:
     )
 
 
+# The decrement loop run literally as a recursive query over the
+# ``loop_input`` view (reading_id, vc): one recursion step per round.
+DECREMENT_LOOP_SQL = """
+WITH RECURSIVE steps(reading_id, start_value, v, rounds) MAX RECURSION LEVEL {levels} AS (
+  SELECT reading_id, vc, vc - 1, 1 FROM loop_input WHERE vc IS NOT NULL
+  UNION ALL
+  SELECT reading_id, start_value, v - 1, rounds + 1 FROM steps WHERE v > 0
+)
+SELECT reading_id, start_value, v AS result, rounds FROM steps WHERE v <= 0
+"""
+
+
+def decrement_loop(df: DataFrame, max_rounds: int = 1000) -> DataFrame:
+    """The same loop as ``decrement_to_zero``, iterated by Spark as a recursive CTE.
+
+    Each round is a recursion step over the rows still above zero; it exists
+    for loop bodies without a closed form and as a check of the fixed point.
+    ``max_rounds`` bounds the recursion (values above it fail the query).
+    """
+    df.select("reading_id", "vc").createOrReplaceTempView("loop_input")
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    return spark.sql(DECREMENT_LOOP_SQL.format(levels=max_rounds)).select(
+        "reading_id", "start_value", "result", F.col("rounds").cast("int").alias("rounds")
+    )
+
+
 # ---------------------------------------------------------------- processing-time windows
 
 
