@@ -316,7 +316,9 @@ def decrement_loop(df: DataFrame, max_rounds: int = 1000) -> DataFrame:
 
     Each round is a recursion step over the rows still above zero; it exists
     for loop bodies without a closed form and as a check of the fixed point.
-    ``max_rounds`` bounds the recursion (values above it fail the query).
+    ``max_rounds`` bounds the recursion (values above it fail the query).  The
+    session's recursion row limit (``spark.sql.cteRecursionRowLimit``) is
+    lifted, since every reading contributes one row per round.
     """
     df.select("reading_id", "vc").createOrReplaceTempView("loop_input")
     spark = df.sparkSession
