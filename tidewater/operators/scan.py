@@ -161,6 +161,12 @@ def running(
         F.col("_tw_b").alias("_tw_cb"),
         *[_carry_agg(a.kind, F.col(f"_tw_t{i}"), w_carry).alias(f"_tw_c{i}") for i, a in enumerate(aggs)],
     )
+    # A key's first range has nothing before it; keys that live in a single
+    # range (most rare keys) therefore contribute no carry row at all.
+    has_carry = F.lit(False)
+    for i in range(len(aggs)):
+        has_carry = has_carry | F.col(f"_tw_c{i}").isNotNull()
+    carry = carry.where(has_carry)
     cond = [local["_tw_b"] == carry["_tw_cb"]] + [
         local[k].eqNullSafe(carry[f"_tw_k{j}"]) for j, k in enumerate(keys)
     ]
