@@ -208,3 +208,23 @@ def test_sql_over_a_streaming_view_stays_a_stream(spark):
     q.stop()
     got = sorted((r.word, r.frequency) for r in spark.sql("SELECT word, frequency FROM long_words").collect())
     assert got == [("ab", 2), ("de", 1)]
+
+
+def test_threshold_alert_stream_equals_batch(spark):
+    from tidewater.plans import ingest
+    from tidewater.sources.tables import table_path
+    from tidewater.streaming.sources import landed_feed
+
+    rows = [(i + 1, 1, "s", 1000 * i, v, at(i)) for i, v in enumerate([5, 10, 11, 3, 50, None, 60, 2])]
+    thresholds = [(1, at(1.5), 10), (2, at(3.5), None), (3, at(4.5), 55), (4, at(4.5), 40)]
+    folder = write_tables(spark, {"water_readings": rows, "level_thresholds": thresholds})
+    root = tempfile.mkdtemp(prefix="alerts-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "water_readings"), ["arrived_at", "reading_id"], landing, 3)
+    sink, ckpt = os.path.join(root, "alerts"), os.path.join(root, "ckpt")
+    stream = landed_feed(spark, landing, "water_readings", 1)
+    jobs.threshold_alert_stream(spark, stream, table_path(folder, "level_thresholds"), sink, ckpt, True).awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(sink).select("reading_id", "vc", "threshold").collect())
+    want = sorted(tuple(r) for r in ingest.threshold_alerts(spark, folder).select("reading_id", "vc", "threshold").collect())
+    assert got == want == [(1, 5, 0), (2, 10, 0), (3, 11, 10), (5, 50, 10), (7, 60, 40)]

@@ -266,6 +266,31 @@ def replay_watermark_stream(
     return writer.start()
 
 
+def threshold_alert_stream(
+    spark: SparkSession, readings: DataFrame, thresholds_path: str, sink_dir: str, checkpoint_dir: str,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Alert on streamed readings above the latest threshold received before each of them.
+
+    The control table at ``thresholds_path`` (parquet, ``level_thresholds``
+    columns) is re-read for every micro-batch, so a threshold written there
+    reaches every worker for the next batch and applies to readings that
+    arrive after it.  Alerts go to ``sink_dir/batch_id=N``; a retried batch
+    rewrites its own folder.
+    """
+    from tidewater.plans.ingest import alerts_above_threshold
+    from tidewater.sources.tables import SCHEMAS
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        thresholds = spark.read.schema(SCHEMAS["level_thresholds"]).parquet(thresholds_path)
+        alerts = alerts_above_threshold(batch.select("reading_id", "sensor_id", "vc", "arrived_at"), thresholds)
+        alerts.write.mode("overwrite").parquet(os.path.join(sink_dir, f"batch_id={batch_id}"))
+
+    writer = readings.writeStream.foreachBatch(judge).option("checkpointLocation", checkpoint_dir)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=CHECKPOINT_EVERY)
+    return writer.start()
+
+
 def publish_word_counts(counts: DataFrame, bootstrap_servers: str, topic: str, checkpoint_dir: str) -> StreamingQuery:
     """Publish ``WC word frequency timein`` messages to a topic (needs the Kafka connector)."""
     return (
