@@ -141,3 +141,12 @@ def test_sequence_source_is_inclusive_and_rendered(spark):
     rows = sequence_source(spark, 0, 99, "val:%d").orderBy("n").collect()
     assert len(rows) == 100 and rows[0].value == "val:0" and rows[-1].value == "val:99"
     assert sequence_source(spark, 5, 5).count() == 1
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    from tidewater.__main__ import main
+
+    folder = write_tables(spark, {"weighted_scores": [(1, 90, 10), (2, 80, 80), (3, 70, 10)]})
+    out = str(tmp_path / "avg")
+    main(["run", "plans.scores:weighted_average", "--data", folder, "--out", out])
+    assert spark.read.parquet(out).first().result == pytest.approx(80.0)
