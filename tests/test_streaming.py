@@ -228,3 +228,20 @@ def test_threshold_alert_stream_equals_batch(spark):
     got = sorted(tuple(r) for r in spark.read.parquet(sink).select("reading_id", "vc", "threshold").collect())
     want = sorted(tuple(r) for r in ingest.threshold_alerts(spark, folder).select("reading_id", "vc", "threshold").collect())
     assert got == want == [(1, 5, 0), (2, 10, 0), (3, 11, 10), (5, 50, 10), (7, 60, 40)]
+
+
+def test_window_join_stream_equals_batch(spark):
+    from tidewater.streaming.sources import landed_feed
+
+    values = ["w", "w", "w", "w", "v", "v", "", ""]
+    seconds = [1, 2, 12, 6, 7, 9, 3600, 7200]
+    channels = [1, 1, 1, 2, 1, 2, 1, 1]
+    folder = write_tables(spark, {"text_lines": text_lines(values, seconds, channels)})
+    root = tempfile.mkdtemp(prefix="wjoin-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "text_lines"), ["arrived_at", "line_id"], landing, 4)
+    joined = jobs.window_join_stream(landed_feed(spark, landing, "text_lines", 1))
+    streamed = sorted(tuple(r) for r in _stream_to_rows(spark, joined, root, "pairs").collect())
+    batch = sorted(tuple(r) for r in text_jobs.window_join_word_counts(spark, folder).collect())
+    assert streamed == batch and len(batch) == 10

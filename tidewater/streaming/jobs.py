@@ -207,6 +207,48 @@ def interval_join_stream(left: DataFrame, right: DataFrame, delay: str = "10 sec
     )
 
 
+def window_join_stream(lines: DataFrame, tumble_ms: int = 5000, size_ms: int = 20000, slide_ms: int = 5000,
+                       delay: str = "0 seconds") -> DataFrame:
+    """Both channels' tumbling word counts joined per word within sliding windows, as a stream.
+
+    Each channel's counts are an append-mode windowed aggregation (a count is
+    final once the watermark passes its window); the two count streams meet in
+    a stream-stream join on the word with stamps at most ``size - slide``
+    apart, and each pair is repeated once per sliding window holding both
+    stamps.  The watermark bounds both the aggregation and the join state.
+    """
+    tokens = lines.select(
+        "channel", "arrived_at", F.explode(delimited_tokens(F.col("value"))).alias("word")
+    ).withWatermark("arrived_at", delay)
+
+    def side(channel: int, name: str) -> DataFrame:
+        counts = tokens.where(F.col("channel") == channel).groupBy(
+            F.window("arrived_at", f"{tumble_ms} milliseconds").alias("w"), "word"
+        ).count()
+        return counts.select(
+            F.col("word").alias(f"{name}_word"),
+            F.unix_millis(F.col("w.start")).alias(f"{name}_start"),
+            F.col("count").alias(f"{name}_cnt"),
+            F.window_time("w").alias(f"{name}_time"),
+        )
+
+    left, right = side(1, "left"), side(2, "right")
+    reach = F.expr(f"INTERVAL {size_ms - slide_ms} MILLISECONDS")
+    pairs = left.join(
+        right,
+        (F.col("left_word") == F.col("right_word"))
+        & F.col("right_time").between(F.col("left_time") - reach, F.col("left_time") + reach),
+    )
+    shared = F.sequence(
+        F.greatest("left_start", "right_start") - (size_ms - slide_ms), F.least("left_start", "right_start"),
+        F.lit(slide_ms).cast("bigint"),
+    )
+    return pairs.select(
+        F.col("left_word").alias("word"), F.explode(shared).alias("window_start"), "left_start", "right_start",
+        (F.col("left_cnt") + F.col("right_cnt")).alias("total"),
+    )
+
+
 def window_top_n_stream(readings: DataFrame, n: int = 3, delay: str = "3 seconds", size: str = "10 seconds",
                         slide: str = "5 seconds") -> DataFrame:
     """The ``n`` most frequent levels per sliding event-time window, as an append-mode stream.
