@@ -18,9 +18,18 @@ from tidewater.sources.tables import read_table
 ORDER = ["arrived_at", "line_id"]
 
 
-def classify_keyed_lines(parsed: DataFrame, delay_ms: int = 60000, size_ms: int = 10000) -> DataFrame:
-    """Parsed lines (line_id, arrived_at, key, ts_ms) with their window and ``late`` flag."""
-    scanned = with_max_seen(parsed, ORDER, "ts_ms")
+def classify_keyed_lines(
+    parsed: DataFrame, delay_ms: int = 60000, size_ms: int = 10000, stamped: str | None = None
+) -> DataFrame:
+    """Parsed lines (line_id, arrived_at, key, ts_ms) with their window and ``late`` flag.
+
+    ``stamped`` names a column already holding each line's greatest earlier
+    time (as a streamed replay records it); otherwise it is computed here.
+    """
+    if stamped is None:
+        scanned = with_max_seen(parsed, ORDER, "ts_ms")
+    else:
+        scanned = parsed.withColumnRenamed(stamped, "max_seen_ms")
     start = window_start(F.col("ts_ms"), size_ms)
     late = F.col("max_seen_ms").isNotNull() & (F.col("max_seen_ms") - delay_ms >= start + size_ms)
     return scanned.withColumns({"window_start": start, "window_end": start + size_ms, "late": late})
