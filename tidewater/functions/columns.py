@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.functions.tokens import WHITESPACE_CLASS, whitespace_pieces
+from tidewater.functions.tokens import whitespace_pieces
 from tidewater.functions.windows import format_ms
 
 # Characters U+0000 to U+0020, removed from both ends by ``java_trim``.
@@ -34,11 +34,12 @@ def split_whitespace(value: Column) -> Column:
     return whitespace_pieces(value)
 
 
-def string_columns(value: Column, tag: Column) -> dict[str, Column]:
+def string_columns(value: Column, tag: Column, needle: str = "cool") -> dict[str, Column]:
+    """Lower case, Java-style trim, case-sensitive containment of ``needle``, emptiness, length, tag."""
     return {
         "lower_value": F.lower(value),
         "trimmed": java_trim(value),
-        "has_cool": value.contains("cool"),
+        f"has_{needle}": value.contains(needle),
         "is_empty": F.length(value) == 0,
         "n_chars": F.length(value),
         "tagged": F.concat(value, F.lit("#"), tag),
@@ -79,17 +80,3 @@ def numeric_columns(ts_ms: Column, vc: Column) -> dict[str, Column]:
         "vc_capped": F.when(vc.isNotNull(), F.least(vc, F.lit(100))),
         "level_band": (vc / 10).cast("int"),
     }
-
-
-__all__ = [
-    "WHITESPACE_CLASS",
-    "java_trim",
-    "strip_punctuation",
-    "starts_with_digits",
-    "split_whitespace",
-    "string_columns",
-    "regex_columns",
-    "datetime_columns",
-    "floor_div",
-    "numeric_columns",
-]
