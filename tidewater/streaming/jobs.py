@@ -212,11 +212,15 @@ def window_join_stream(lines: DataFrame, tumble_ms: int = 5000, size_ms: int = 2
     """Both channels' tumbling word counts joined per word within sliding windows, as a stream.
 
     Each channel's counts are an append-mode windowed aggregation (a count is
-    final once the watermark passes its window); the two count streams meet in
-    a stream-stream join on the word with stamps at most ``size - slide``
-    apart, and each pair is repeated once per sliding window holding both
-    stamps.  The watermark bounds both the aggregation and the join state.
+    final once the watermark passes its window), stamped with its window's last
+    instant and exploded into the sliding windows holding that stamp.  The two
+    count streams meet in a stream-stream join keyed on ``(word, sliding
+    window)``, so a frequent word meets only the few counts of one window; the
+    event-time range condition lets Spark evict join state behind the
+    watermark.  A pair appears once per shared window.
     """
+    from tidewater.functions.windows import sliding_starts
+
     tokens = lines.select(
         "channel", "arrived_at", F.explode(delimited_tokens(F.col("value"))).alias("word")
     ).withWatermark("arrived_at", delay)
@@ -225,11 +229,13 @@ def window_join_stream(lines: DataFrame, tumble_ms: int = 5000, size_ms: int = 2
         counts = tokens.where(F.col("channel") == channel).groupBy(
             F.window("arrived_at", f"{tumble_ms} milliseconds").alias("w"), "word"
         ).count()
+        start = F.unix_millis(F.col("w.start"))
         return counts.select(
             F.col("word").alias(f"{name}_word"),
-            F.unix_millis(F.col("w.start")).alias(f"{name}_start"),
+            start.alias(f"{name}_start"),
             F.col("count").alias(f"{name}_cnt"),
             F.window_time("w").alias(f"{name}_time"),
+            F.explode(sliding_starts(start + (tumble_ms - 1), size_ms, slide_ms)).alias(f"{name}_window"),
         )
 
     left, right = side(1, "left"), side(2, "right")
@@ -237,14 +243,11 @@ def window_join_stream(lines: DataFrame, tumble_ms: int = 5000, size_ms: int = 2
     pairs = left.join(
         right,
         (F.col("left_word") == F.col("right_word"))
+        & (F.col("left_window") == F.col("right_window"))
         & F.col("right_time").between(F.col("left_time") - reach, F.col("left_time") + reach),
     )
-    shared = F.sequence(
-        F.greatest("left_start", "right_start") - (size_ms - slide_ms), F.least("left_start", "right_start"),
-        F.lit(slide_ms).cast("bigint"),
-    )
     return pairs.select(
-        F.col("left_word").alias("word"), F.explode(shared).alias("window_start"), "left_start", "right_start",
+        F.col("left_word").alias("word"), F.col("left_window").alias("window_start"), "left_start", "right_start",
         (F.col("left_cnt") + F.col("right_cnt")).alias("total"),
     )
 
