@@ -28,14 +28,18 @@ def weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @pandas_udf(DoubleType())
 def weighted_avg(score: pd.Series, weight: pd.Series) -> float | None:
-    """User aggregate of ``(score, weight)``: rows with a null in either are ignored."""
+    """User aggregate of ``(score, weight)``: rows with a null in either are ignored.
+
+    Each product fits in 64 bits; the sums are taken over Python integers, so
+    they never wrap however many rows there are.
+    """
     keep = score.notna() & weight.notna()
     s = score[keep].astype("int64")
     w = weight[keep].astype("int64")
-    total = int(w.sum())
+    total = sum(w.tolist())
     if total == 0:
         return None
-    return float(int((s * w).sum())) / float(total)
+    return float(sum((s * w).tolist())) / float(total)
 
 
 # The weighted average computed by the registered user aggregate over the
