@@ -173,7 +173,7 @@ lists AS (
   FROM b GROUP BY ALL
 ),
 counts AS (
-  SELECT sensor_id, window_start, map_from_entries(list(struct_pack(k := vc, v := n))) AS vc_counts
+  SELECT sensor_id, window_start, map_from_entries(list(struct_pack(k := vc, v := n) ORDER BY vc)) AS vc_counts
   FROM (SELECT sensor_id, window_start, vc, count(*) AS n FROM b WHERE vc IS NOT NULL GROUP BY ALL)
   GROUP BY ALL
 )
