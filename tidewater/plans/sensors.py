@@ -269,7 +269,7 @@ def level_collections(df: DataFrame, size_ms: int = 10000) -> DataFrame:
         .groupBy(*keys, "vc")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("vc", "n"))).alias("vc_counts"))
+        .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("vc", "n")))).alias("vc_counts"))
     )
     sorted_desc = F.sort_array(F.col("vcs"), asc=False)
     return lists.join(counts, keys, "left").select(
