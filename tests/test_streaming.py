@@ -245,3 +245,22 @@ def test_window_join_stream_equals_batch(spark):
     streamed = sorted(tuple(r) for r in _stream_to_rows(spark, joined, root, "pairs").collect())
     batch = sorted(tuple(r) for r in text_jobs.window_join_word_counts(spark, folder).collect())
     assert streamed == batch and len(batch) == 10
+
+
+def test_session_cogroup_stream_equals_batch(spark):
+    from tidewater.streaming.sources import landed_feed
+
+    values = ["w a", "w", "w b", "a w", "", ""]
+    seconds = [1, 4, 9, 10, 3600, 7200]
+    channels = [1, 2, 1, 2, 1, 1]
+    folder = write_tables(spark, {"text_lines": text_lines(values, seconds, channels)})
+    root = tempfile.mkdtemp(prefix="cogroup-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    land(spark, read_table(spark, folder, "text_lines"), ["arrived_at", "line_id"], landing, 4)
+    sessions = jobs.session_cogroup_stream(landed_feed(spark, landing, "text_lines", 1))
+    streamed = sorted(tuple(r) for r in _stream_to_rows(spark, sessions, root, "sessions").collect() if r.word != "")
+    batch = sorted(
+        tuple(r) for r in text_jobs.session_cogroup_word_counts(spark, folder).collect() if r.word != ""
+    )
+    assert streamed == batch and len(batch) == 5

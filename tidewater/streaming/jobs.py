@@ -252,6 +252,38 @@ def window_join_stream(lines: DataFrame, tumble_ms: int = 5000, size_ms: int = 2
     )
 
 
+def session_cogroup_stream(lines: DataFrame, gap: str = "3 seconds", delay: str = "0 seconds") -> DataFrame:
+    """Both channels' running word counts grouped per word into sessions, as a stream.
+
+    Running counts per (channel, word) come from bucketed keyed state; the
+    counted tokens then feed a session-window aggregation in append mode,
+    which emits a session once the watermark passes its end.
+    """
+    tokens = lines.select(
+        "line_id", "channel", "arrived_at", F.posexplode(delimited_tokens(F.col("value"))).alias("pos", "token")
+    ).select(
+        "line_id", F.col("pos").cast("int").alias("pos"), "channel", "token", "arrived_at",
+        F.unix_millis("arrived_at").alias("t_ms"),
+        F.concat(F.col("channel").cast("string"), F.lit(":"), F.col("token")).alias("channel_word"),
+    )
+    counted = running_total_stream(
+        tokens, key="channel_word", order=["arrived_at", "line_id", "pos"],
+        ids=["line_id", "pos", "channel", "token", "t_ms"], value=None, stamp="t_ms", out_stamp="first_t",
+        out_total="rc",
+    )
+    sessions = counted.withColumn("event_time", F.timestamp_millis("t_ms")).withWatermark("event_time", delay).groupBy(
+        F.col("token").alias("word"), F.session_window("event_time", gap).alias("s")
+    ).agg(
+        F.count_if(F.col("channel") == 1).alias("left_n"),
+        F.count_if(F.col("channel") == 2).alias("right_n"),
+        F.sum("rc").cast("bigint").alias("total"),
+    )
+    return sessions.select(
+        "word", F.unix_millis("s.start").alias("session_start"), F.unix_millis("s.end").alias("session_end"),
+        "left_n", "right_n", "total",
+    )
+
+
 def window_top_n_stream(readings: DataFrame, n: int = 3, delay: str = "3 seconds", size: str = "10 seconds",
                         slide: str = "5 seconds") -> DataFrame:
     """The ``n`` most frequent levels per sliding event-time window, as an append-mode stream.
