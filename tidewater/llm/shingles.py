@@ -16,6 +16,10 @@ import pyarrow as pa
 #: Bytes hashed in one numpy pass; a longer text is still hashed whole, on its own.
 PASS_BYTES = 1 << 19
 
+#: Which bytes separate words: white space, or white space and ASCII punctuation.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PUNCTUATION = WHITE_SPACE | np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -46,14 +50,16 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def word_hashes(data: np.ndarray, starts_of_texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(
+    data: np.ndarray, starts_of_texts: np.ndarray, separators: np.ndarray = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in ``data`` (UTF-8 bytes) and the byte at which each word starts.
 
     ``starts_of_texts`` are the offsets at which texts begin; no word crosses one.
     """
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    blank = separators[data]
     lower = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:-1] = blank[:-1]
