@@ -69,12 +69,13 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
         .groupBy(F.xxhash64("owner.id", "owner.hash").alias("text_key"))
         .agg(F.collect_set("line").alias("dropped"))
     )
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
-    text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (
-        documents.withColumn("text_key", F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")))
-        .join(dropped, "text_key", "left")
-        .select(*(text.alias(name) if name == "text" else F.col(name) for name in documents.columns))
+    rows = documents.select(
+        F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("text_key")
+    )
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.join(dropped, "text_key", "left").select(
+        *(text.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in documents.columns)
     )
 
 
