@@ -50,11 +50,9 @@ def made_up_documents():
     return [(3 * i + 1, text, "x", 1) for i, text in enumerate(texts)]
 
 
-@pytest.mark.parametrize("last_tokens,group_size", [(100_000, 256), (5, 2)])
-def test_components_equal_brute_force(spark, monkeypatch, last_tokens, group_size):
-    monkeypatch.setattr(jaccard_join, "LAST_TOKENS", last_tokens)
+@pytest.mark.parametrize("group_size", [256, 2])
+def test_components_equal_brute_force(spark, monkeypatch, group_size):
     monkeypatch.setattr(jaccard_join, "GROUP_SIZE", group_size)
-    monkeypatch.setattr(jaccard_join, "COUNTED_FROM", 2)
     rows = made_up_documents()
     found = similar_documents(spark.createDataFrame(rows, SCHEMA).repartition(5))
     assert found.columns == ["doc_id", "n_shingles", "component_id"]

@@ -1,12 +1,12 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles with a token-group matrix.
 
 Texts with equal shingle sets form one class and are compared once. Two sets whose Jaccard
-similarity reaches the threshold share a token among the first few of each, in any order
-of tokens common to all sets; with frequent tokens last, that short list rarely meets one.
-Classes that share such a token are partitioned into groups of similar ones. The matrix of
-tokens against groups tells which groups a class has to visit. There its overlap with the
-union of the group's tokens bounds its overlap with any member, and only groups whose bound
-reaches the threshold are opened and compared exactly.
+similarity reaches the threshold have several of their leading tokens in common, in any
+order of tokens; here it is that of the hashes. A class with too few leading tokens that
+others have as well is done. The others are partitioned into groups of similar classes. The
+matrix of tokens against groups bounds how much a class can have in common with a group's
+members; only where that is enough does it visit the group. There the union of the group's
+tokens bounds the overlap once more before members are compared exactly.
 """
 
 from __future__ import annotations
@@ -25,74 +25,36 @@ from tidewater.session import pinned
 #: Classes in a group at most, near enough; bounds the memory of a task.
 GROUP_SIZE = 256
 
-#: Tokens that are put last in the order, the most frequent ones. Any number gives the same result.
-LAST_TOKENS = 100_000
-
-#: Tokens counted together in a task; only those met in COUNTED_FROM sets or more are passed on.
-COUNT_TOKENS = 2_000_000
-COUNTED_FROM = 8
+#: One in so many of a set's tokens is the number of leading tokens that a similar set shares at least.
+COMMON_PART = 12
 
 
 def _facts(width: int):
-    """Rows of documents (doc_id, size, signature) and of frequent tokens (token, count)."""
-
-    def frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-        kept = counts >= COUNTED_FROM
-        n = int(kept.sum())
-        empty = pa.nulls(n, pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [empty, empty, empty, pa.array(tokens[kept].view(np.int64)), pa.array(counts[kept])],
-            ["doc_id", "size", "signature", "token", "n"],
-        )
+    """Rows of doc_id, size of the shingle set and signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-        room = COUNT_TOKENS
         for batch in batches:
-            sizes, signatures = [], []
-            for members in shingle_sets(batch.column(1), width):
-                sizes.append(len(members))
-                signatures.append(set_signature(members))
-                held.append(members)
-                room -= len(members)
-                if room < 0:
-                    yield frequent(held)
-                    held, room = [], COUNT_TOKENS
-            blank = pa.nulls(len(sizes), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(signatures, pa.int64()), blank, blank],
-                ["doc_id", "size", "signature", "token", "n"],
-            )
-        if held:
-            yield frequent(held)
+            facts = [(len(members), set_signature(members)) for members in shingle_sets(batch.column(1), width)]
+            sizes, signatures = (pa.array([fact[i] for fact in facts], pa.int64()) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, signatures], ["doc_id", "size", "signature"])
 
     return run
 
 
-def _leading_tokens(width: int, percent: int, last):
-    """Each set's leading tokens in the common order: so many that two similar sets share one."""
+def _leading_tokens(width: int, percent: int):
+    """Each set's lowest tokens: all that may be missing in a similar set, and those that have to be common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_value, rank = last.value
         seen: set[int] = set()
         for batch in batches:
             tokens, owners = [], []
             for members in shingle_sets(batch.column(0), width):
-                if not len(members):
-                    continue
                 signature = set_signature(members)
-                if signature in seen:
-                    continue
-                seen.add(signature)
-                lead = len(members) - (percent * len(members) + 99) // 100 + 1
-                if len(by_value):
-                    at = np.minimum(np.searchsorted(by_value, members), len(by_value) - 1)
-                    late = by_value[at] == members
-                    if late.any():
-                        members = np.concatenate([members[~late], members[late][np.argsort(rank[at[late]])]])
-                tokens.append(members[:lead])
-                owners.append(np.full(lead, signature, np.int64))
+                if len(members) and signature not in seen:
+                    seen.add(signature)
+                    lead = len(members) - (percent * len(members) + 99) // 100 + max(1, len(members) // COMMON_PART)
+                    tokens.append(members[:lead])
+                    owners.append(np.full(len(tokens[-1]), signature, np.int64))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(tokens).view(np.int64)), pa.array(np.concatenate(owners))],
@@ -199,10 +161,17 @@ def _links(width: int, percent: int):
 
 
 def _visits(shared: DataFrame, members: DataFrame) -> DataFrame:
-    """The groups that each class has to visit: of two groups that share a token, one way suffices."""
-    placed = shared.join(members, "signature")
+    """The groups that each class has to visit: of two groups that share tokens, one way suffices."""
+    placed = shared.join(members.select("signature", "group", "needed"), "signature")
     matrix = placed.select("token", F.col("group").alias("other")).distinct()
-    return placed.join(matrix, "token").where("group < other").select("signature", F.col("other").alias("group")).distinct()
+    return (
+        placed.join(matrix, "token")
+        .where("group < other")
+        .groupBy("signature", "other")
+        .agg(F.count("*").alias("common"), F.first("needed").alias("needed"))
+        .where("common >= needed")
+        .select("signature", F.col("other").alias("group"))
+    )
 
 
 def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -216,30 +185,35 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     each row follows its own text. A text that occurs under null ids only links with nothing,
     and has a null component.
     """
-    spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    facts = pinned(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long, token long, n long"))
-    frequent = facts.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
-    last = np.array(frequent.orderBy(F.desc("n"), "token").limit(LAST_TOKENS).select("token").collect(), np.int64)
-    last = last.reshape(-1).view(np.uint64)
-    by_value = np.argsort(last)
-    last = spark.sparkContext.broadcast((last[by_value], -by_value))
-
-    leading = texts.select("text").mapInArrow(_leading_tokens(width, percent, last), "token long, signature long")
+    sets = pinned(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long"))
+    classes = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"))
+
+    leading = texts.select("text").mapInArrow(_leading_tokens(width, percent), "token long, signature long")
     dealt = leading.repartition("token").sortWithinPartitions("token", "signature")
     shared = pinned(dealt.mapInArrow(_shared, "token long, signature long"))
-    homes = shared.groupBy("signature").agg(F.min("token").alias("home"))
-    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    members = pinned(
-        homes.join(crowds, "home").select("signature", F.expr("xxhash64(home, pmod(signature, parts))").alias("group"))
+    # A similar set may be smaller, and then fewer of the leading tokens have to be common.
+    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * percent / 100) / COMMON_PART))
+    likely = (
+        shared.groupBy("signature")
+        .agg(F.count("*").alias("common"))
+        .join(classes, "signature")
+        .withColumn("needed", needed)
+        .where("common >= needed")
+        .select("signature", "needed")
     )
+    shared = shared.join(likely, "signature").select("token", "signature", "needed")
+    several = shared.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    shared = pinned(shared.join(several, "token"))
+    homes = shared.groupBy("signature").agg(F.min("token").alias("home"), F.first("needed").alias("needed"))
+    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
+    group = F.expr("xxhash64(home, pmod(signature, parts))").alias("group")
+    members = pinned(homes.join(crowds, "home").select("signature", group, "needed"))
 
-    sets = facts.where("signature is not null").select("doc_id", "size", "signature")
-    nodes = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"))
-    seats = members.withColumn("visits", F.lit(False)).union(
-        _visits(shared, members).withColumn("visits", F.lit(True))
+    seats = members.select("signature", "group", F.lit(False).alias("visits")).union(
+        _visits(shared.select("token", "signature"), members).withColumn("visits", F.lit(True))
     )
-    asked = seats.join(nodes, "signature").withColumnRenamed("node", "doc_id")
+    asked = seats.join(classes, "signature").select("signature", "group", "visits", F.col("node").alias("doc_id"))
     gathered = texts.join(asked, "doc_id").select("group", "visits", "doc_id", "signature", "text")
     links = (
         gathered.repartition("group")
@@ -247,7 +221,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .mapInArrow(_links(width, percent), "a long, b long")
     )
     reached = smallest_reachable(links).withColumnRenamed("component", "reached")
-    named = nodes.join(reached, "node", "left").select("signature", F.coalesce("reached", "node").alias("component_id"))
+    named = classes.join(reached, "node", "left").select("signature", F.coalesce("reached", "node").alias("component_id"))
     return sets.join(named, "signature", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
