@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import smallest_reachable
 from tidewater.llm.shingles import set_signature, shingle_sets
-from tidewater.session import pinned
+from tidewater.llm.tables import possibly_among, written
 
 #: Classes in a group at most, near enough; bounds the memory of a task.
 GROUP_SIZE = 256
 
+#: Leading bits of a token's hash that are compared to find likely pairs; sets are compared by whole hashes.
+TOKEN_BITS = 48
+
 #: One in so many of a set's tokens is the number of leading tokens that a similar set shares at least.
-COMMON_PART = 12
+COMMON_PART = 16
 
 
 def _facts(width: int):
@@ -53,7 +56,7 @@ def _leading_tokens(width: int, percent: int):
                 if len(members) and signature not in seen:
                     seen.add(signature)
                     lead = len(members) - (percent * len(members) + 99) // 100 + max(1, len(members) // COMMON_PART)
-                    tokens.append(members[:lead])
+                    tokens.append(members[:lead] >> np.uint64(64 - TOKEN_BITS))
                     owners.append(np.full(len(tokens[-1]), signature, np.int64))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
@@ -186,12 +189,12 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     and has a null component.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = pinned(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long"))
+    sets = written(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long"))
     classes = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"))
 
     leading = texts.select("text").mapInArrow(_leading_tokens(width, percent), "token long, signature long")
     dealt = leading.repartition("token").sortWithinPartitions("token", "signature")
-    shared = pinned(dealt.mapInArrow(_shared, "token long, signature long"))
+    shared = written(dealt.mapInArrow(_shared, "token long, signature long"))
     # A similar set may be smaller, and then fewer of the leading tokens have to be common.
     needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * percent / 100) / COMMON_PART))
     likely = (
@@ -204,17 +207,20 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     )
     shared = shared.join(likely, "signature").select("token", "signature", "needed")
     several = shared.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    shared = pinned(shared.join(several, "token"))
+    shared = written(shared.join(several, "token"))
     homes = shared.groupBy("signature").agg(F.min("token").alias("home"), F.first("needed").alias("needed"))
     crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
     group = F.expr("xxhash64(home, pmod(signature, parts))").alias("group")
-    members = pinned(homes.join(crowds, "home").select("signature", group, "needed"))
+    members = written(homes.join(crowds, "home").select("signature", group, "needed"))
 
     seats = members.select("signature", "group", F.lit(False).alias("visits")).union(
         _visits(shared.select("token", "signature"), members).withColumn("visits", F.lit(True))
     )
-    asked = seats.join(classes, "signature").select("signature", "group", "visits", F.col("node").alias("doc_id"))
-    gathered = texts.join(asked, "doc_id").select("group", "visits", "doc_id", "signature", "text")
+    asked = written(
+        seats.join(classes, "signature").select("signature", "group", "visits", F.col("node").alias("doc_id"))
+    )
+    wanted = texts.where(possibly_among(F.col("doc_id"), asked.select("doc_id")))
+    gathered = wanted.join(asked, "doc_id").select("group", "visits", "doc_id", "signature", "text")
     links = (
         gathered.repartition("group")
         .sortWithinPartitions("group", "visits", "doc_id")
