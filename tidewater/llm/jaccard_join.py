@@ -2,11 +2,15 @@
 
 Texts with equal shingle sets form one class and are compared once. Two sets whose Jaccard
 similarity reaches the threshold have several of their leading tokens in common, in any
-order of tokens; here it is that of the hashes. A class with too few leading tokens that
-others have as well is done. The others are partitioned into groups of similar classes. The
-matrix of tokens against groups bounds how much a class can have in common with a group's
-members; only where that is enough does it visit the group. There the union of the group's
-tokens bounds the overlap once more before members are compared exactly.
+order of tokens; at first it is that of the hashes. Most classes have too few leading tokens
+that others have as well and are done. Of the others, those stay that share enough of all
+their tokens with any others.
+
+They are partitioned into groups of similar classes, which are compared within each group.
+Then the rarest tokens of each class are looked up in the matrix of tokens against groups. It
+bounds which groups can hold a similar class that is not connected yet; only those are
+opened. There the union of the group's tokens bounds the overlap once more before members are
+compared exactly.
 """
 
 from __future__ import annotations
@@ -15,17 +19,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import smallest_reachable
 from tidewater.llm.shingles import set_signature, shingle_sets
 from tidewater.llm.tables import possibly_among, written
 
-#: Classes in a group at most, near enough; bounds the memory of a task.
+#: Classes in a group at most, and their tokens, near enough; bounds the memory of a task.
 GROUP_SIZE = 256
+GROUP_TOKENS = 2_000_000
 
-#: Leading bits of a token's hash that are compared to find likely pairs; sets are compared by whole hashes.
+#: Leading bits of a token's hash that are compared at first; all later steps compare whole hashes.
 TOKEN_BITS = 48
 
 #: One in so many of a set's tokens is the number of leading tokens that a similar set shares at least.
@@ -44,7 +49,7 @@ def _facts(width: int):
     return run
 
 
-def _leading_tokens(width: int, percent: int):
+def _tokens(width: int, percent: int, bits: int):
     """Each set's lowest tokens: all that may be missing in a similar set, and those that have to be common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +61,7 @@ def _leading_tokens(width: int, percent: int):
                 if len(members) and signature not in seen:
                     seen.add(signature)
                     lead = len(members) - (percent * len(members) + 99) // 100 + max(1, len(members) // COMMON_PART)
-                    tokens.append(members[:lead] >> np.uint64(64 - TOKEN_BITS))
+                    tokens.append(members[:lead] >> np.uint64(64 - bits))
                     owners.append(np.full(len(tokens[-1]), signature, np.int64))
             if tokens:
                 yield pa.RecordBatch.from_arrays(
@@ -163,17 +168,68 @@ def _links(width: int, percent: int):
     return run
 
 
-def _visits(shared: DataFrame, members: DataFrame) -> DataFrame:
-    """The groups that each class has to visit: of two groups that share tokens, one way suffices."""
-    placed = shared.join(members.select("signature", "group", "needed"), "signature")
-    matrix = placed.select("token", F.col("group").alias("other")).distinct()
+def _shared_tokens(texts: DataFrame, width: int, percent: int, bits: int) -> DataFrame:
+    """``token`` and ``signature`` for those of :func:`_tokens` that several classes have."""
+    tokens = texts.select("text").mapInArrow(_tokens(width, percent, bits), "token long, signature long")
+    dealt = tokens.repartition("token").sortWithinPartitions("token", "signature")
+    return written(dealt.mapInArrow(_shared, "token long, signature long"))
+
+
+def _grouped(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The group of each class, by its lowest shared token, and who sits in each group.
+
+    A crowd with one lowest token is split into several groups. The same class of it sits in
+    all of them, and so connects them where they are similar to it.
+    """
+    parts = F.greatest(F.ceil(F.count("*") / GROUP_SIZE), F.ceil(F.sum("size") / GROUP_TOKENS)).cast("int")
+    crowds = classes.groupBy("home").agg(parts.alias("parts"), F.min("signature").alias("link"))
+    group = lambda part: F.xxhash64("home", part).alias("group")
+    members = written(classes.join(crowds, "home").select("signature", group(F.expr("cast(pmod(signature, parts) as int)"))))
+    linking = crowds.where("parts > 1").select("home", F.col("link").alias("signature"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
+    return members, members.union(linking.select("signature", group(F.col("part")))).distinct()
+
+
+def _rarest_shared(tokens: DataFrame, classes: DataFrame) -> DataFrame:
+    """For each class the rarest tokens, of which a similar class has one at least among its own rarest.
+
+    Tokens that no other class has are the rarest of all; ``spare`` is how many more may be missing, plus 1.
+    """
+    frequency = tokens.groupBy("token").agg(F.count("*").alias("owners"))
+    order = Window.partitionBy("signature").orderBy("owners", "token")
+    return (
+        tokens.join(classes.select("signature", "spare"), "signature")
+        .join(frequency, "token")
+        .withColumn("place", F.row_number().over(order))
+        .where("place <= spare")
+        .select("token", "signature")
+    )
+
+
+def _visits(rarest: DataFrame, placed: DataFrame) -> DataFrame:
+    """The groups that each class has to visit, to find similar classes that it isn't connected with.
+
+    ``placed`` has the group and component of each class. Of two components, the one with
+    fewer classes visits the other.
+    """
+    weights = placed.groupBy("component").agg(F.count("*").alias("classes"))
+    rank = F.struct("classes", "component").alias("rank")
+    located = placed.join(weights, "component").select("signature", "group", rank)
+    known = rarest.join(located, "signature")
+    mixed = known.groupBy("token").agg((F.min("rank") < F.max("rank")).alias("mixed")).where("mixed").select("token")
+    known = written(known.join(mixed, "token"))
+    matrix = known.select("token", F.col("group").alias("other"), F.col("rank").alias("other_rank")).distinct()
+    visits = known.join(matrix, "token").where("rank < other_rank")
+    return visits.select("signature", F.col("other").alias("group")).distinct()
+
+
+def _compared(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between the members of each group, and from its visitors to them."""
     return (
-        placed.join(matrix, "token")
-        .where("group < other")
-        .groupBy("signature", "other")
-        .agg(F.count("*").alias("common"), F.first("needed").alias("needed"))
-        .where("common >= needed")
-        .select("signature", F.col("other").alias("group"))
+        texts.join(seats, "signature")
+        .select("group", "visits", "doc_id", "signature", "text")
+        .repartition("group")
+        .sortWithinPartitions("group", "visits", "doc_id")
+        .mapInArrow(_links(width, percent), "a long, b long")
     )
 
 
@@ -192,41 +248,40 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     sets = written(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long"))
     classes = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"))
 
-    leading = texts.select("text").mapInArrow(_leading_tokens(width, percent), "token long, signature long")
-    dealt = leading.repartition("token").sortWithinPartitions("token", "signature")
-    shared = written(dealt.mapInArrow(_shared, "token long, signature long"))
-    # A similar set may be smaller, and then fewer of the leading tokens have to be common.
-    needed = F.greatest(F.lit(1), F.floor(F.ceil(F.col("size") * percent / 100) / COMMON_PART))
-    likely = (
-        shared.groupBy("signature")
-        .agg(F.count("*").alias("common"))
+    common = F.expr(f"(size * {percent} + 99) div 100")  # tokens that a similar set has as well
+    likely = written(
+        _shared_tokens(texts, width, percent, TOKEN_BITS)
+        .groupBy("signature")
+        .agg(F.count("*").alias("shared"))
         .join(classes, "signature")
-        .withColumn("needed", needed)
-        .where("common >= needed")
-        .select("signature", "needed")
+        .where(F.col("shared") >= F.greatest(F.lit(1), F.floor(common / COMMON_PART)))
+        .select(F.col("node").alias("doc_id"), "signature", "size")
     )
-    shared = shared.join(likely, "signature").select("token", "signature", "needed")
-    several = shared.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
-    shared = written(shared.join(several, "token"))
-    homes = shared.groupBy("signature").agg(F.min("token").alias("home"), F.first("needed").alias("needed"))
-    crowds = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    group = F.expr("xxhash64(home, pmod(signature, parts))").alias("group")
-    members = written(homes.join(crowds, "home").select("signature", group, "needed"))
-
-    seats = members.select("signature", "group", F.lit(False).alias("visits")).union(
-        _visits(shared.select("token", "signature"), members).withColumn("visits", F.lit(True))
+    wanted = texts.where(possibly_among(F.col("doc_id"), likely.select("doc_id")))
+    wanted = written(wanted.join(likely.select("doc_id", "signature"), "doc_id"))
+
+    tokens = _shared_tokens(wanted, width, 0, 64)
+    candidates = written(
+        tokens.groupBy("signature")
+        .agg(F.count("*").alias("shared"), F.min("token").alias("home"))
+        .join(likely, "signature")
+        .withColumn("spare", F.col("shared") - common + 1)
+        .where("spare > 0")
     )
-    asked = written(
-        seats.join(classes, "signature").select("signature", "group", "visits", F.col("node").alias("doc_id"))
+    members, seats = _grouped(candidates)
+    links = _compared(wanted, seats.withColumn("visits", F.lit(False)), width, percent)
+    first = written(smallest_reachable(links))
+
+    placed = (
+        members.join(candidates.select("signature", F.col("doc_id").alias("node")), "signature")
+        .join(first, "node", "left")
+        .select("signature", "group", F.coalesce("component", "node").alias("component"))
     )
-    wanted = texts.where(possibly_among(F.col("doc_id"), asked.select("doc_id")))
-    gathered = wanted.join(asked, "doc_id").select("group", "visits", "doc_id", "signature", "text")
-    links = (
-        gathered.repartition("group")
-        .sortWithinPartitions("group", "visits", "doc_id")
-        .mapInArrow(_links(width, percent), "a long, b long")
-    )
-    reached = smallest_reachable(links).withColumnRenamed("component", "reached")
+    visits = written(_visits(_rarest_shared(tokens, candidates), placed))
+    visited = members.join(visits.select("group").distinct(), "group").select("signature", "group", F.lit(False).alias("visits"))
+    links = _compared(wanted, visited.union(visits.withColumn("visits", F.lit(True))), width, percent)
+
+    reached = smallest_reachable(first.union(links)).withColumnRenamed("component", "reached")
     named = classes.join(reached, "node", "left").select("signature", F.coalesce("reached", "node").alias("component_id"))
     return sets.join(named, "signature", "left").select(
         "doc_id",
