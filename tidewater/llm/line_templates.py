@@ -12,6 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import written
+
+#: A word with a digit; possessive, so that each word is read once.
+VARIABLE_WORD = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+
 #: Words that lead a line in the tree, and those from which on a third of the rest may vary.
 LEADING_WORDS = 3
 VARIABLE_FROM = 12
@@ -23,9 +28,8 @@ LEAST_WORDS = 3
 LEAST_TEXTS = 10
 
 
-def _templates(line: Column) -> Column:
-    """Hashes of a line's templates; none for a line that is too short."""
-    words = F.split(F.regexp_replace(F.trim(line), "[^ ]*[0-9][^ ]*", "*"), " +")
+def _templates(words: Column) -> Column:
+    """Hashes of a line's templates, given its words with the variable ones open; none for a line that is too short."""
     count = F.size(words)
     third = F.ceil((count - LEADING_WORDS) / 3).cast("int")
 
@@ -52,21 +56,23 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     hash, keeps its lines, so that no template is lost. Null and empty texts, and texts
     without such lines, stay as they are; a text of recurring lines only becomes empty.
     """
-    keyed = documents.select(
-        F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash")).alias("owner"), "text"
-    )
-    lines = keyed.select("owner", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    found = lines.select("owner", "line", F.explode(_templates(F.col("words"))).alias("template"))
+    keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
+    lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    words = F.split(F.regexp_replace(F.trim("value"), VARIABLE_WORD, "*"), " ")
+    lines = lines.select("id", "hash", "line", words.alias("words"))
+    found = written(lines.select("id", "hash", "line", F.explode(_templates(F.col("words"))).alias("template")))
     recurring = (
-        found.groupBy("template")
-        .agg(F.min("owner").alias("first"), F.count_distinct("owner.hash").alias("texts"))
+        found.groupBy("template", "hash")
+        .agg(F.min("id").alias("id"))
+        .groupBy("template")
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"))
         .where(F.col("texts") >= least_texts)
         .select("template", "first")
     )
     dropped = (
         found.join(recurring, "template")
-        .where(~F.col("owner").eqNullSafe(F.col("first")))
-        .groupBy(F.xxhash64("owner.id", "owner.hash").alias("text_key"))
+        .where(~F.struct("id", "hash").eqNullSafe(F.col("first")))
+        .groupBy(F.xxhash64("id", "hash").alias("text_key"))
         .agg(F.collect_set("line").alias("dropped"))
     )
     rows = documents.select(
