@@ -34,7 +34,7 @@ GROUP_TOKENS = 2_000_000
 TOKEN_BITS = 48
 
 #: One in so many of a set's tokens is the number of leading tokens that a similar set shares at least.
-COMMON_PART = 16
+COMMON_PART = 8
 
 
 def _facts(width: int):
@@ -178,15 +178,26 @@ def _shared_tokens(texts: DataFrame, width: int, percent: int, bits: int) -> Dat
 def _grouped(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The group of each class, by its lowest shared token, and who sits in each group.
 
-    A crowd with one lowest token is split into several groups. The same class of it sits in
-    all of them, and so connects them where they are similar to it.
+    Each class also sits in a group by its highest shared token, which connects most similar
+    classes at once. A crowd with one such token is split into several groups. The class of
+    it with the fewest tokens of its own, likely the one that the others were made from, sits
+    in all of them.
     """
+    homes = classes.select(
+        "signature",
+        "size",
+        (F.col("shared") / F.col("size")).alias("central"),
+        F.posexplode(F.array("lowest", "highest")).alias("side", "home"),
+    )
     parts = F.greatest(F.ceil(F.count("*") / GROUP_SIZE), F.ceil(F.sum("size") / GROUP_TOKENS)).cast("int")
-    crowds = classes.groupBy("home").agg(parts.alias("parts"), F.min("signature").alias("link"))
-    group = lambda part: F.xxhash64("home", part).alias("group")
-    members = written(classes.join(crowds, "home").select("signature", group(F.expr("cast(pmod(signature, parts) as int)"))))
-    linking = crowds.where("parts > 1").select("home", F.col("link").alias("signature"), F.explode(F.expr("sequence(0, parts - 1)")).alias("part"))
-    return members, members.union(linking.select("signature", group(F.col("part")))).distinct()
+    link = F.max_by("signature", F.struct("central", "size", "signature"))
+    crowds = homes.groupBy("side", "home").agg(parts.alias("parts"), link.alias("link"))
+    group = lambda part: F.xxhash64("side", "home", part).alias("group")
+    own = group(F.expr("cast(pmod(signature, parts) as int)"))
+    seats = written(homes.join(crowds, ["side", "home"]).select("signature", own, "side"))
+    linking = crowds.where("parts > 1").withColumn("part", F.explode(F.expr("sequence(0, parts - 1)")))
+    linking = linking.select(F.col("link").alias("signature"), group(F.col("part")))
+    return seats.where("side = 0").drop("side"), seats.drop("side").union(linking).distinct()
 
 
 def _rarest_shared(tokens: DataFrame, classes: DataFrame) -> DataFrame:
@@ -197,9 +208,9 @@ def _rarest_shared(tokens: DataFrame, classes: DataFrame) -> DataFrame:
     frequency = tokens.groupBy("token").agg(F.count("*").alias("owners"))
     order = Window.partitionBy("signature").orderBy("owners", "token")
     return (
-        tokens.join(classes.select("signature", "spare"), "signature")
-        .join(frequency, "token")
+        tokens.join(frequency, "token")
         .withColumn("place", F.row_number().over(order))
+        .join(classes.select("signature", "spare"), "signature")
         .where("place <= spare")
         .select("token", "signature")
     )
@@ -263,7 +274,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     tokens = _shared_tokens(wanted, width, 0, 64)
     candidates = written(
         tokens.groupBy("signature")
-        .agg(F.count("*").alias("shared"), F.min("token").alias("home"))
+        .agg(F.count("*").alias("shared"), F.min("token").alias("lowest"), F.max("token").alias("highest"))
         .join(likely, "signature")
         .withColumn("spare", F.col("shared") - common + 1)
         .where("spare > 0")
