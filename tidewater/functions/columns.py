@@ -61,13 +61,13 @@ def datetime_columns(ts_ms: Column, arrived_at: Column) -> dict[str, Column]:
         "event_text": format_ms(ts_ms),
         "arrival_ms": arrival_ms,
         "lag_ms": arrival_ms - ts_ms,
-        "arrival_minute": F.date_format(arrived_at, "yyyy-MM-dd HH:mm"),
+        "arrival_minute": format_ms(arrival_ms, chars=16),
     }
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounded toward negative infinity, exact for any 64-bit value."""
-    return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def numeric_columns(ts_ms: Column, vc: Column) -> dict[str, Column]:

@@ -30,6 +30,8 @@ def sliding_starts(ts_ms: Column, size_ms: int, slide_ms: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: last - i.cast("bigint") * slide_ms)
 
 
-def format_ms(ts_ms: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch milliseconds rendered in the session time zone (UTC by default)."""
-    return F.date_format(F.timestamp_millis(ts_ms), pattern)
+def format_ms(ts_ms: Column, chars: int = 19) -> Column:
+    """Epoch milliseconds as the first ``chars`` of ``yyyy-MM-dd HH:mm:ss``, in UTC whatever the session's zone."""
+    since_epoch = F.make_dt_interval(secs=ts_ms.cast("decimal(18,0)") / 1000)
+    moment = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch
+    return F.substring(moment.cast("string"), 1, chars)

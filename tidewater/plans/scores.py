@@ -30,21 +30,28 @@ def weighted_average(spark: SparkSession, data_dir: str) -> DataFrame:
 def weighted_avg(score: pd.Series, weight: pd.Series) -> float | None:
     """User aggregate of ``(score, weight)``: rows with a null in either are ignored.
 
-    Each product fits in 64 bits; the sums are taken over Python integers, so
-    they never wrap however many rows there are.
+    Products and sums are taken over Python integers, so they never wrap.
     """
     keep = score.notna() & weight.notna()
-    s = score[keep].astype("int64")
-    w = weight[keep].astype("int64")
-    total = sum(w.tolist())
+    scores = score[keep].astype("int64").tolist()
+    weights = weight[keep].astype("int64").tolist()
+    total = sum(weights)
     if total == 0:
         return None
-    return float(sum((s * w).tolist())) / float(total)
+    return float(sum(s * w for s, w in zip(scores, weights, strict=True))) / float(total)
 
 
 # The weighted average computed by the registered user aggregate over the
-# ``weighted_scores`` view.
-WEIGHTED_AVERAGE_UDAF_SQL = f"SELECT {UDAF_NAME}(score, weight) AS result FROM weighted_scores"
+# ``weighted_scores`` view. Weights are summed for each score first, so that the
+# aggregate gets one row for each distinct score.
+WEIGHTED_AVERAGE_UDAF_SQL = f"""
+SELECT {UDAF_NAME}(score, weight) AS result
+FROM (
+  SELECT score, SUM(CAST(weight AS BIGINT)) AS weight
+  FROM weighted_scores
+  WHERE score IS NOT NULL AND weight IS NOT NULL
+  GROUP BY score
+)"""
 
 
 def register_weighted_avg(spark: SparkSession) -> None:

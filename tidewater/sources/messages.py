@@ -63,8 +63,10 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataF
     return decode_messages(records)
 
 
-def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
-    """Streaming read of a topic; offsets are tracked in the query's checkpoint."""
+def stream_topic(
+    spark: SparkSession, bootstrap_servers: str, topic: str, redelivered_within: str | None = None
+) -> DataFrame:
+    """Streaming read of a topic, decoded with each message once; offsets are tracked in the query's checkpoint."""
     records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -72,7 +74,4 @@ def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str) -> Dat
         .option("startingOffsets", "earliest")
         .load()
     )
-    return records.select(
-        F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-        F.col("value").cast("string").alias("value"),
-    )
+    return decode_message_stream(records, redelivered_within=redelivered_within)

@@ -47,7 +47,7 @@ def _start(df: DataFrame, sink_dir: str, checkpoint_dir: str, fmt: str, availabl
 
 
 def capture_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                  max_files_per_trigger: int | None = 1, available_now: bool = False,
+                  max_files_per_trigger: int | None = None, available_now: bool = False,
                   state_partitions: int | None = None) -> StreamingQuery:
     """Copy landed text lines into a parquet table, each line exactly once across restarts."""
     lines = landed_feed(spark, landing_dir, "text_lines", max_files_per_trigger)
@@ -56,7 +56,7 @@ def capture_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
 
 
 def running_sensor_sum(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = False,
+                       max_files_per_trigger: int | None = None, available_now: bool = False,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Per-sensor running level sum on landed readings, restartable from its checkpoint."""
     readings = landed_feed(spark, landing_dir, "water_readings", max_files_per_trigger)
@@ -68,7 +68,7 @@ def running_sensor_sum(spark: SparkSession, landing_dir: str, sink_dir: str, che
 
 
 def running_word_count_text(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = 1, available_now: bool = False,
+                            max_files_per_trigger: int | None = None, available_now: bool = False,
                             stopwords: tuple[str, ...] = ("cool",), state_partitions: int | None = None) -> StreamingQuery:
     """Running normalized-word counts rendered as text lines; counts survive restarts."""
     lines = landed_feed(spark, landing_dir, "text_lines", max_files_per_trigger)
@@ -86,7 +86,7 @@ def running_word_count_text(spark: SparkSession, landing_dir: str, sink_dir: str
 
 
 def order_type_changes(spark: SparkSession, landing_dir: str, change_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = 1, available_now: bool = False,
+                       max_files_per_trigger: int | None = None, available_now: bool = False,
                        state_partitions: int | None = None) -> StreamingQuery:
     """Append signed per-type count changes to a change table; per-order state survives restarts."""
     raw = landed_feed(spark, landing_dir, "order_lines", max_files_per_trigger)
@@ -96,7 +96,7 @@ def order_type_changes(spark: SparkSession, landing_dir: str, change_dir: str, c
 
 
 def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = 1, available_now: bool = False,
+                          max_files_per_trigger: int | None = None, available_now: bool = False,
                           state_partitions: int | None = None) -> StreamingQuery:
     """Upsert each order's newest version into an update table keyed by ``orderId``.
 
@@ -109,7 +109,7 @@ def latest_order_versions(spark: SparkSession, landing_dir: str, table_dir: str,
 
 
 def capture_messages(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                     max_files_per_trigger: int | None = 1, available_now: bool = False,
+                     max_files_per_trigger: int | None = None, available_now: bool = False,
                      state_partitions: int | None = None, redelivered_within: str | None = None) -> StreamingQuery:
     """Decode a landed copy of a topic into a table, each message once across restarts."""
     from tidewater.sources.messages import decode_message_stream
@@ -130,7 +130,7 @@ def type_counts_from_changes(changes: DataFrame) -> DataFrame:
 
 
 def windowed_word_counts(spark: SparkSession, landing_dir: str, size: str = "5 seconds",
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Delimited tokens counted per word and tumbling arrival-time window, as a streaming DataFrame.
 
     Arrival time never goes back, so a zero watermark delay closes each window
