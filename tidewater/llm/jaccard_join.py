@@ -49,6 +49,17 @@ def _facts(width: int):
     return run
 
 
+def _signed(width: int):
+    """Rows of doc_id, signature and text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            signatures = pa.array([set_signature(members) for members in shingle_sets(batch.column(1), width)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), signatures, batch.column(1)], ["doc_id", "signature", "text"])
+
+    return run
+
+
 def _tokens(width: int, percent: int, bits: int):
     """Each set's lowest tokens: all that may be missing in a similar set, and those that have to be common."""
 
@@ -236,7 +247,7 @@ def _visits(rarest: DataFrame, placed: DataFrame) -> DataFrame:
 def _compared(texts: DataFrame, seats: DataFrame, width: int, percent: int) -> DataFrame:
     """Links between the members of each group, and from its visitors to them."""
     return (
-        texts.join(seats, "signature")
+        texts.join(seats, ["doc_id", "signature"])
         .select("group", "visits", "doc_id", "signature", "text")
         .repartition("group")
         .sortWithinPartitions("group", "visits", "doc_id")
@@ -269,7 +280,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .select(F.col("node").alias("doc_id"), "signature", "size")
     )
     wanted = texts.where(possibly_among(F.col("doc_id"), likely.select("doc_id")))
-    wanted = written(wanted.join(likely.select("doc_id", "signature"), "doc_id"))
+    wanted = written(wanted.mapInArrow(_signed(width), "doc_id long, signature long, text string"))
 
     tokens = _shared_tokens(wanted, width, 0, 64)
     candidates = written(
@@ -280,17 +291,19 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .where("spare > 0")
     )
     members, seats = _grouped(candidates)
-    links = _compared(wanted, seats.withColumn("visits", F.lit(False)), width, percent)
+    nodes = candidates.select("signature", "doc_id")
+    links = _compared(wanted, seats.withColumn("visits", F.lit(False)).join(nodes, "signature"), width, percent)
     first = written(smallest_reachable(links))
 
     placed = (
-        members.join(candidates.select("signature", F.col("doc_id").alias("node")), "signature")
+        members.join(nodes.withColumnRenamed("doc_id", "node"), "signature")
         .join(first, "node", "left")
         .select("signature", "group", F.coalesce("component", "node").alias("component"))
     )
     visits = written(_visits(_rarest_shared(tokens, candidates), placed))
     visited = members.join(visits.select("group").distinct(), "group").select("signature", "group", F.lit(False).alias("visits"))
-    links = _compared(wanted, visited.union(visits.withColumn("visits", F.lit(True))), width, percent)
+    seats = visited.union(visits.withColumn("visits", F.lit(True)))
+    links = _compared(wanted, seats.join(nodes, "signature"), width, percent)
 
     reached = smallest_reachable(first.union(links)).withColumnRenamed("component", "reached")
     named = classes.join(reached, "node", "left").select("signature", F.coalesce("reached", "node").alias("component_id"))
