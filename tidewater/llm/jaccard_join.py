@@ -27,7 +27,7 @@ from tidewater.llm.shingles import set_signature, shingle_sets
 from tidewater.llm.tables import possibly_among, written
 
 #: Classes in a group at most, and their tokens, near enough; bounds the memory of a task.
-GROUP_SIZE = 256
+GROUP_SIZE = 2048
 GROUP_TOKENS = 2_000_000
 
 #: Leading bits of a token's hash that are compared at first; all later steps compare whole hashes.
@@ -123,7 +123,11 @@ class _Group:
         self.sets.append(members)
 
     def closed(self, percent: int) -> list[tuple[int, int]]:
-        """Build the union once all members are in; the links among them."""
+        """Build the union once all members are in; links that connect those who are similar.
+
+        A link is seen from either of its ends. So the comparison is over once all members
+        that haven't been compared are connected already.
+        """
         if self.union is not None:
             return []
         tokens = np.concatenate(self.sets)
@@ -133,7 +137,15 @@ class _Group:
         self.union, counts = np.unique(tokens[order], return_counts=True)
         self.edges = np.concatenate([[0], np.cumsum(counts)])
         self.root = np.arange(len(self.sets))
-        return [link for node, own in zip(self.nodes, self.sets, strict=True) for link in self.visited(node, own, percent)]
+        waiting, at, links = np.ones(len(self.sets), bool), 0, []
+        while True:
+            links += self.visited(self.nodes[at], self.sets[at], percent)
+            waiting[at] = False
+            largest = np.bincount(self.root[waiting], minlength=1).argmax()
+            apart = waiting & (self.root != largest)
+            if not apart.any():
+                return links
+            at = int(apart.argmax())
 
     def visited(self, node: int, members: np.ndarray, percent: int) -> list[tuple[int, int]]:
         """Links from a set to the similar members, one for each part that is linked already."""
