@@ -243,7 +243,7 @@ def _visits(rarest: DataFrame, placed: DataFrame) -> DataFrame:
     """The groups that each class has to visit, to find similar classes that it isn't connected with.
 
     ``placed`` has the group and component of each class. Of two components, the one with
-    fewer classes visits the other.
+    fewer classes visits the other; a class's own group is compared already.
     """
     weights = placed.groupBy("component").agg(F.count("*").alias("classes"))
     rank = F.struct("classes", "component").alias("rank")
@@ -251,8 +251,8 @@ def _visits(rarest: DataFrame, placed: DataFrame) -> DataFrame:
     known = rarest.join(located, "signature")
     mixed = known.groupBy("token").agg((F.min("rank") < F.max("rank")).alias("mixed")).where("mixed").select("token")
     known = written(known.join(mixed, "token"))
-    matrix = known.select("token", F.col("group").alias("other"), F.col("rank").alias("other_rank")).distinct()
-    visits = known.join(matrix, "token").where("rank < other_rank")
+    matrix = known.groupBy("token", F.col("group").alias("other")).agg(F.max("rank").alias("other_rank"))
+    visits = known.join(matrix, "token").where("group != other and rank < other_rank")
     return visits.select("signature", F.col("other").alias("group")).distinct()
 
 
