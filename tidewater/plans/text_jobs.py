@@ -303,8 +303,8 @@ def session_cogroups(tokens: DataFrame, gap: str = "3 seconds") -> DataFrame:
     """Group both channels' running word counts per word into sessions.
 
     Each token carries its running count within its own channel.  Sessions use
-    Spark's session windows (records at most one gap apart merge), whose
-    partial merge runs before the shuffle.
+    Spark's session windows (records at most one gap apart merge), which are
+    merged after the shuffle by word.
     """
     counted = with_running_count(tokens, "token", name="rc", keys=("channel",))
     sessions = counted.groupBy(
