@@ -49,3 +49,24 @@ def test_least_texts(spark):
     texts = lambda n: {r["text"] for r in drop_recurring_lines(table, n).select(F.col("text")).collect()}
     assert texts(3) == {"own a\nshared by all three", "own b", "own c"}
     assert texts(4) == {"own a\nshared by all three", "own b\nshared by all three", "own c\nshared by all three"}
+
+
+def words(seed, n):
+    """``n`` made-up words that no other seed has."""
+    letters = lambda i: "".join("abcdefghij"[int(d)] for d in str(i))
+    return " ".join(f"{letters(seed)}x{letters(i)}" for i in range(n))
+
+
+def dropped_from(spark, texts):
+    """What :func:`drop_recurring_lines` leaves of each text, in order."""
+    table = spark.createDataFrame([(i, text, "x", 1) for i, text in enumerate(texts)], SCHEMA)
+    return [r["text"] for r in drop_recurring_lines(table).orderBy("doc_id").collect()]
+
+
+def test_long_lines_need_fewer_texts(spark):
+    long, middle, short = words(1, 55), words(2, 20), words(3, 6)
+    texts = [f"{words(10 + i, 9)}\n{long}\n{short}" for i in range(2)] + [f"{words(20 + i, 9)}\n{middle}" for i in range(6)]
+    found = dropped_from(spark, texts)
+    assert found[:2] == [texts[0], f"{words(11, 9)}\n{short}"]
+    assert found[2:] == [texts[2], *(words(20 + i, 9) for i in range(1, 6))]
+    assert dropped_from(spark, texts[2:7]) == texts[2:7]

@@ -4,7 +4,8 @@ A line's place in the tree is fixed: the number of its words, then its leading w
 the rest as a template in which variable fields are open. Words with digits are always
 open. In longer lines one third of the rest may vary as well, so that a line follows one
 template for each third. A template that occurs in enough different texts is boilerplate:
-its lines are dropped from every document but the first.
+its lines are dropped from every document but the first. The more words a template fixes,
+the fewer texts are enough, as chance explains the repeat of a short line only.
 """
 
 from __future__ import annotations
@@ -24,32 +25,50 @@ VARIABLE_FROM = 12
 #: Lines with fewer words are left alone.
 LEAST_WORDS = 3
 
-#: Different texts that a recurring template occurs in, at least.
+#: Different texts that a recurring template occurs in, at least, if it fixes few words.
 LEAST_TEXTS = 10
 
+#: Fixed words up to which that holds, and how many more make up for one text; two texts are always needed.
+FEW_FIXED = 8
+FIXED_PER_TEXT = 3
+
 
 def _templates(words: Column) -> Column:
-    """Hashes of a line's templates, given its words with the variable ones open; none for a line that is too short."""
+    """A line's templates, each a hash and how many words it fixes, given the words with the variable ones open.
+
+    None for a line that is too short.
+    """
     count = F.size(words)
+    fixed = F.size(F.array_remove(F.array_remove(words, "*"), ""))
     third = F.ceil((count - LEADING_WORDS) / 3).cast("int")
 
     def opened(words: Column, part: int) -> Column:
         """The words but for the given third of those after the leading ones."""
         start = F.lit(LEADING_WORDS + 1) + third * part
-        return F.xxhash64(
-            F.lit(part), count, F.slice(words, F.lit(1), start - 1), F.slice(words, start + third, F.greatest(count, F.lit(1)))
-        )
+        rest = F.slice(words, start + third, F.greatest(count, F.lit(1)))
+        return template(F.xxhash64(F.lit(part), count, F.slice(words, F.lit(1), start - 1), rest), fixed - third)
+
+    def template(value: Column, fixed: Column) -> Column:
+        return F.struct(value.alias("template"), fixed.alias("fixed"))
 
-    whole = F.array(F.xxhash64(words))
+    whole = F.array(template(F.xxhash64(words), fixed))
     return (
-        F.when(count < LEAST_WORDS, F.array().cast("array<bigint>"))
+        F.when(count < LEAST_WORDS, F.array().cast("array<struct<template: bigint, fixed: int>>"))
         .when(count < VARIABLE_FROM, whole)
         .otherwise(F.concat(whole, F.array(*(opened(words, part) for part in range(3)))))
     )
 
 
+def _texts_needed(fixed: Column, least_texts: int) -> Column:
+    """Different texts in which a template with so many fixed words recurs, at least."""
+    fewer = F.floor((fixed - FEW_FIXED) / FIXED_PER_TEXT)
+    return F.greatest(F.lit(2), least_texts - F.greatest(F.lit(0), fewer))
+
+
 def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``documents`` without the lines whose template recurs in ``least_texts`` different texts or more.
+    """``documents`` without the lines whose template recurs in enough different texts.
+
+    Those are ``least_texts`` for short lines, fewer for longer ones and two from about 30 fixed words on.
 
     ``documents`` has ``doc_id`` and ``text``; all columns stay, with ``text`` shortened. Exact
     copies of a text count once. The document with the smallest id, then the smallest text
@@ -60,13 +79,13 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     words = F.split(F.regexp_replace(F.trim("value"), VARIABLE_WORD, "*"), " ")
     lines = lines.select("id", "hash", "line", words.alias("words"))
-    found = written(lines.select("id", "hash", "line", F.explode(_templates(F.col("words"))).alias("template")))
+    found = written(lines.select("id", "hash", "line", F.inline(_templates(F.col("words")))))
     recurring = (
         found.groupBy("template", "hash")
-        .agg(F.min("id").alias("id"))
+        .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
         .groupBy("template")
-        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= least_texts)
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
+        .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
         .select("template", "first")
     )
     dropped = (
