@@ -70,3 +70,9 @@ def test_long_lines_need_fewer_texts(spark):
     assert found[:2] == [texts[0], f"{words(11, 9)}\n{short}"]
     assert found[2:] == [texts[2], *(words(20 + i, 9) for i in range(1, 6))]
     assert dropped_from(spark, texts[2:7]) == texts[2:7]
+
+
+def test_rows_of_figures_stay(spark):
+    rows = ["{} {} {}", "| {} | {} | {} |", "Total {} {} {}", " ".join(["{}"] * 15)]
+    texts = ["\n".join([words(i, 9), *(row.format(*range(i, i + 15)) for row in rows), "0 0 0"]) for i in range(12)]
+    assert dropped_from(spark, texts) == [texts[0], *(text.removesuffix("\n0 0 0") for text in texts[1:])]

@@ -1,9 +1,10 @@
 """Lines that recur across documents, found with a log-template tree in built-in functions.
 
 A line's place in the tree is fixed: the number of its words, then its leading words, then
-the rest as a template in which variable fields are open. Words with digits are always
-open. In longer lines one third of the rest may vary as well, so that a line follows one
-template for each third. A template that occurs in enough different texts is boilerplate:
+the rest as a template in which variable fields are open, which are words with digits or
+without letters. In longer lines one third of the rest may vary as well, so that a line
+follows one template for each third. Where variable fields make up half of a line or more,
+as in tables of figures, they tell lines apart, and lines are compared word for word. A template that occurs in enough different texts is boilerplate:
 its lines are dropped from every document but the first. The more words a template fixes,
 the fewer texts are enough, as chance explains the repeat of a short line only.
 """
@@ -15,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.tables import written
 
-#: A word with a digit; possessive, so that each word is read once.
-VARIABLE_WORD = "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+#: A word with a digit or without letters; possessive, so that each word is read once or twice.
+VARIABLE_WORD = r"(?<![^ ])(?:[^ 0-9]*+[0-9][^ ]*+|[^ \p{L}]++(?![^ ]))"
+
+#: Fixed words that a line has at least if its variable ones are open.
+LEAST_FIXED = 3
 
 #: Words that lead a line in the tree, and those from which on a third of the rest may vary.
 LEADING_WORDS = 3
@@ -33,13 +37,14 @@ FEW_FIXED = 8
 FIXED_PER_TEXT = 3
 
 
-def _templates(words: Column) -> Column:
-    """A line's templates, each a hash and how many words it fixes, given the words with the variable ones open.
+def _templates(value: Column, words: Column) -> Column:
+    """A line's templates, each a hash and how many words it fixes, given the line and its words with the variable ones open.
 
     None for a line that is too short.
     """
     count = F.size(words)
     fixed = F.size(F.array_remove(F.array_remove(words, "*"), ""))
+    figures = (fixed < LEAST_FIXED) | (2 * fixed <= count)
     third = F.ceil((count - LEADING_WORDS) / 3).cast("int")
 
     def opened(words: Column, part: int) -> Column:
@@ -54,6 +59,7 @@ def _templates(words: Column) -> Column:
     whole = F.array(template(F.xxhash64(words), fixed))
     return (
         F.when(count < LEAST_WORDS, F.array().cast("array<struct<template: bigint, fixed: int>>"))
+        .when(figures, F.array(template(F.xxhash64(F.trim(value)), fixed)))
         .when(count < VARIABLE_FROM, whole)
         .otherwise(F.concat(whole, F.array(*(opened(words, part) for part in range(3)))))
     )
@@ -78,8 +84,8 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     words = F.split(F.regexp_replace(F.trim("value"), VARIABLE_WORD, "*"), " ")
-    lines = lines.select("id", "hash", "line", words.alias("words"))
-    found = written(lines.select("id", "hash", "line", F.inline(_templates(F.col("words")))))
+    lines = lines.select("id", "hash", "line", "value", words.alias("words"))
+    found = written(lines.select("id", "hash", "line", F.inline(_templates(F.col("value"), F.col("words")))))
     recurring = (
         found.groupBy("template", "hash")
         .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
