@@ -76,3 +76,14 @@ def test_rows_of_figures_stay(spark):
     rows = ["{} {} {}", "| {} | {} | {} |", "Total {} {} {}", " ".join(["{}"] * 15)]
     texts = ["\n".join([words(i, 9), *(row.format(*range(i, i + 15)) for row in rows), "0 0 0"]) for i in range(12)]
     assert dropped_from(spark, texts) == [texts[0], *(text.removesuffix("\n0 0 0") for text in texts[1:])]
+
+
+def test_passages_within_lines(spark):
+    notice = "This notice was printed by the office on day {}. All rights reserved."
+    long = f"{words(1, 12)}. Oh. {words(2, 14)}? {words(3, 15)}."
+    own = [(f"{words(10 + i, 7)}. Yes. {words(30 + i, 7)}.", f"{words(70 + i, 7)}.  Two spaces") for i in range(14)]
+    texts = [f"{a} {notice.format(i)} {b}\n{a}" for i, (a, b) in enumerate(own[:12])]
+    texts += [f"{a} {long} {b}" for a, b in own[12:]]
+    texts += [f"{words(50, 7)}.\n{long}\nend"]
+    left = [texts[0], *(f"{a} {b}\n{a}" for a, b in own[1:12]), texts[12], " ".join(own[13]), f"{words(50, 7)}.\nend"]
+    assert dropped_from(spark, texts) == left

@@ -1,17 +1,23 @@
-"""Lines that recur across documents, found with a log-template tree in built-in functions.
+"""Lines and passages that recur across documents, found with a log-template tree in built-in functions.
 
 A line's place in the tree is fixed: the number of its words, then its leading words, then
 the rest as a template in which variable fields are open, which are words with digits or
 without letters. In longer lines one third of the rest may vary as well, so that a line
 follows one template for each third. Where variable fields make up half of a line or more,
-as in tables of figures, they tell lines apart, and lines are compared word for word. A template that occurs in enough different texts is boilerplate:
-its lines are dropped from every document but the first. The more words a template fixes,
-the fewer texts are enough, as chance explains the repeat of a short line only.
+as in tables of figures, they tell lines apart, and lines are compared word for word.
+
+A template that occurs in enough different texts is boilerplate: its lines are dropped from
+every document but the first. The more words a template fixes, the fewer texts are enough,
+as chance explains the repeat of a short line only.
+
+The sentences of a line go through the same tree, and so do runs of them. A run can only
+recur if each of its sentences does, so runs are made from those alone. Recurring ones are
+dropped from within the line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.tables import written
@@ -29,6 +35,12 @@ VARIABLE_FROM = 12
 #: Lines with fewer words are left alone.
 LEAST_WORDS = 3
 
+#: The space after a sentence.
+SENTENCE_END = " (?<=[.!?;:] )"
+
+#: Fixed words of a passage within a line, at least; shorter sentences recur in anybody's prose.
+LEAST_PASSAGE = 6
+
 #: Different texts that a recurring template occurs in, at least, if it fixes few words.
 LEAST_TEXTS = 10
 
@@ -37,10 +49,14 @@ FEW_FIXED = 8
 FIXED_PER_TEXT = 3
 
 
+def _template(value: Column, fixed: Column) -> Column:
+    return F.struct(value.alias("template"), fixed.alias("fixed"))
+
+
 def _templates(value: Column, words: Column) -> Column:
-    """A line's templates, each a hash and how many words it fixes, given the line and its words with the variable ones open.
+    """Templates of a line or sentence, each a hash and how many words it fixes; the first one covers all words.
 
-    None for a line that is too short.
+    ``words`` are those of ``value`` with the variable ones open.
     """
     count = F.size(words)
     fixed = F.size(F.array_remove(F.array_remove(words, "*"), ""))
@@ -51,15 +67,11 @@ def _templates(value: Column, words: Column) -> Column:
         """The words but for the given third of those after the leading ones."""
         start = F.lit(LEADING_WORDS + 1) + third * part
         rest = F.slice(words, start + third, F.greatest(count, F.lit(1)))
-        return template(F.xxhash64(F.lit(part), count, F.slice(words, F.lit(1), start - 1), rest), fixed - third)
-
-    def template(value: Column, fixed: Column) -> Column:
-        return F.struct(value.alias("template"), fixed.alias("fixed"))
+        return _template(F.xxhash64(F.lit(part), count, F.slice(words, F.lit(1), start - 1), rest), fixed - third)
 
-    whole = F.array(template(F.xxhash64(words), fixed))
+    whole = F.array(_template(F.xxhash64(words), fixed))
     return (
-        F.when(count < LEAST_WORDS, F.array().cast("array<struct<template: bigint, fixed: int>>"))
-        .when(figures, F.array(template(F.xxhash64(F.trim(value)), fixed)))
+        F.when(figures, F.array(_template(F.xxhash64(F.trim(value)), fixed)))
         .when(count < VARIABLE_FROM, whole)
         .otherwise(F.concat(whole, F.array(*(opened(words, part) for part in range(3)))))
     )
@@ -71,8 +83,30 @@ def _texts_needed(fixed: Column, least_texts: int) -> Column:
     return F.greatest(F.lit(2), least_texts - F.greatest(F.lit(0), fewer))
 
 
+def _runs(sentences: DataFrame, enough: int) -> DataFrame:
+    """Runs of two or more adjacent ``sentences`` of a line, each up to the one that brings ``enough`` fixed words."""
+    runs = "array<struct<last: int, template: bigint, fixed: int>>"
+
+    def longer(run: Column, sentence: Column) -> Column:
+        value = F.xxhash64(run["template"], sentence["template"]).alias("template")
+        step = sentence["part"].alias("last"), value, (run["fixed"] + sentence["fixed"]).alias("fixed")
+        goes_on = (run["last"] + 1 == sentence["part"]) & (run["fixed"] < enough)
+        grown = F.struct(*step, F.concat(run["runs"], F.array(F.struct(*step))).alias("runs"))
+        return F.when(goes_on, grown).otherwise(run)
+
+    itself = F.col("part").alias("last"), F.col("template"), F.col("fixed")
+    start = F.struct(*itself, F.array().cast(runs).alias("runs"))
+    following = Window.partitionBy("id", "hash", "line").orderBy("part").rowsBetween(1, enough)
+    return (
+        sentences.select("id", "hash", "line", "part", "template", "fixed")
+        .distinct()
+        .withColumn("following", F.collect_list(F.struct("part", "template", "fixed")).over(following))
+        .select("id", "hash", "line", "part", F.inline(F.aggregate("following", start, longer, lambda run: run["runs"])))
+    )
+
+
 def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
-    """``documents`` without the lines whose template recurs in enough different texts.
+    """``documents`` without the lines, and passages within lines, whose template recurs in enough different texts.
 
     Those are ``least_texts`` for short lines, fewer for longer ones and two from about 30 fixed words on.
 
@@ -83,27 +117,50 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     """
     keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    sentences = F.split("value", SENTENCE_END)
+    parts = F.when(F.size(sentences) > 1, F.concat(F.array("value"), sentences)).otherwise(F.array("value"))
+    lines = lines.select("id", "hash", "line", F.posexplode(parts).alias("part", "value"))  # part 0 is the whole line
     words = F.split(F.regexp_replace(F.trim("value"), VARIABLE_WORD, "*"), " ")
-    lines = lines.select("id", "hash", "line", "value", words.alias("words"))
-    found = written(lines.select("id", "hash", "line", F.inline(_templates(F.col("value"), F.col("words")))))
+    lines = lines.select("id", "hash", "line", "part", "value", words.alias("words"))
+    wanted = F.when((F.col("part") > 0) | (F.size("words") >= LEAST_WORDS), _templates(F.col("value"), F.col("words")))
+    found = lines.select("id", "hash", "line", "part", F.posexplode(wanted).alias("kind", "t"))
+    found = written(found.select("id", "hash", "line", "part", "kind", "t.*"))
+
+    repeated = found.groupBy("template").agg((F.min("hash") < F.max("hash")).alias("repeated")).where("repeated")
+    repeated = repeated.select("template")
+    shared = written(found.join(repeated, "template"))
+    alone = shared.where((F.col("part") == 0) | (F.col("fixed") >= LEAST_PASSAGE))
+    runs = _runs(shared.where("part > 0 and kind = 0"), FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
+    names = ["id", "hash", "line", "part", "last", "template", "fixed"]
+    runs = runs.where(F.col("fixed") >= LEAST_PASSAGE)
+    passages = written(alone.withColumn("last", F.col("part")).select(names).union(runs.select(names)))
     recurring = (
-        found.groupBy("template", "hash")
+        passages.groupBy("template", "hash")
         .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
         .groupBy("template")
         .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
         .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
         .select("template", "first")
     )
+    place = lambda line, part: F.shiftleft(line.cast("long"), 32) + part
     dropped = (
-        found.join(recurring, "template")
+        passages.join(recurring, "template")
         .where(~F.struct("id", "hash").eqNullSafe(F.col("first")))
+        .select("id", "hash", "line", F.explode(F.sequence("part", "last")).alias("part"))
         .groupBy(F.xxhash64("id", "hash").alias("text_key"))
-        .agg(F.collect_set("line").alias("dropped"))
+        .agg(F.collect_set(place(F.col("line"), F.col("part"))).alias("dropped"))
     )
     rows = documents.select(
         F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("text_key")
     )
-    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains("dropped", i))
+    stays = lambda line, part: ~F.array_contains("dropped", place(line, part))
+    kept = F.transform(
+        F.split("row.text", "\n"),
+        lambda value, line: F.filter(
+            F.split(value, SENTENCE_END), lambda _, i: stays(line, F.lit(0)) & stays(line, i + 1)
+        ),
+    )
+    kept = F.transform(F.filter(kept, lambda left: F.size(left) > 0), lambda left: F.array_join(left, " "))
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
     return rows.join(dropped, "text_key", "left").select(
         *(text.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in documents.columns)
