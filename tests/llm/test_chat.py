@@ -59,6 +59,14 @@ def test_any_template_can_be_rebuilt_from_its_steps():
             assert [text for text, _ in spans] == [text for _, text in turns]
 
 
+def test_templates_that_drop_old_turns_late():
+    turns = [("user", f"text {i}") for i in range(100)]
+    latest = lambda m: "".join(f"[{t}]" for _, t in m[-40:])
+    output, spans = rendered(latest, turns)
+    assert output == latest(turns)
+    assert [changed for _, changed in spans] == [i >= 40 for i in range(100)]
+
+
 def test_long_conversations_keep_a_short_history():
     state = IncrementalRendering(turn_template)
     for i in range(500):

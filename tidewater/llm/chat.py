@@ -4,7 +4,8 @@ A template is a black box from messages to text. It is rendered for one more tur
 time; what the new output adds to the one before is that turn's span. A template that
 changes earlier text when a turn is added is noticed by the same comparison. Rendering the
 turn with a marker for its text shows where the text lies, which the loss mask covers for
-the assistant.
+the assistant. All earlier turns are rendered each time, unless the template is declared to
+be :func:`append_only`.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ DIGESTS = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
-#: Turns after which the rendering tries to do with the latest ones, and how many those are.
+#: Turns after which an append-only template is tried with the latest ones, and how many those are.
 LONG_HISTORY = 32
 SHORT_HISTORY = 4
 
@@ -47,6 +48,13 @@ def unescaped(text: str) -> str:
     return re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], text, flags=re.DOTALL)
 
 
+def append_only(template: Template) -> Template:
+    """Declare that ``template`` never changes earlier text, and that what a turn adds depends on few turns before it."""
+    template.append_only = True
+    return template
+
+
+@append_only
 def turn_template(messages: list[tuple[str, str]]) -> str:
     """``<turn>role``, a new line, the text and ``</turn>`` for each message, control strings escaped."""
     return "".join(
@@ -60,10 +68,11 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 class IncrementalRendering:
-    """Renders a conversation turn by turn, keeping only the history that the template needs."""
+    """Renders a conversation turn by turn, keeping a short history if the template is append-only."""
 
     def __init__(self, template: Template) -> None:
         self.template = template
+        self.append_only = getattr(template, "append_only", False)
         self.history: list[tuple[str, str]] = []
         self.output = template([])
         self.dropped = 0
@@ -79,7 +88,7 @@ class IncrementalRendering:
         before, _, after = self.template([*self.history, (role, MARKER)]).partition(MARKER)
         start, end = len(before) - kept, len(output) - len(after) - kept
         kept += self.dropped
-        if len(self.history) >= self.patience and not rewrites:
+        if self.append_only and len(self.history) >= self.patience and not rewrites:
             recent = self.history[-SHORT_HISTORY:]
             shorter, added = self.template(recent), self.template([*recent, (role, text)])
             if added.startswith(shorter) and added[len(shorter) :] == output[common:]:
