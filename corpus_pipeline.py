@@ -17,6 +17,7 @@ from tidewater.llm.decontamination import mark_leaks
 from tidewater.llm.jaccard_join import similar_documents
 from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.quality import score_quality
+from tidewater.llm.tables import written
 from tidewater.session import ensure_checkpoint_dir
 
 
@@ -33,9 +34,24 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id; documents without an id stay."""
-    others = similar_documents(docs).where("doc_id > component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Of each group of near duplicates, one row: that with the smallest id, and one with an id if there is any.
+
+    Rows are told apart by id and text, so that a repeated id doesn't matter. Texts without words all stay.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    found = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = found.groupBy(F.col("doc_id").alias("row_key")).agg(
+        F.first("component_id").alias("component"), F.count("*").alias("copies")
+    )
+    ids = keyed.groupBy("row_key").agg(F.first("doc_id").alias("id"))
+    rows = written(groups.join(ids, "row_key"))
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"]
+    kept = rows.groupBy("component").agg(first.alias("kept"))
+    others = rows.join(kept, "component").where("row_key != kept").select("row_key")
+    left = keyed.join(others, "row_key", "left_anti")
+    repeated = rows.where("copies > 1").select("row_key")
+    once = left.join(repeated, "row_key", "left_anti")
+    return once.union(left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

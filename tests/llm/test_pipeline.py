@@ -44,3 +44,15 @@ def test_stages(spark, tmp_path):
     assert {r["doc_id"] for r in final} == kept["benchmark decontamination"]
     assert all(r["n_tokens"] == len(r["ids"]) for r in final)
     assert os.path.isdir(folder)
+
+
+def test_one_row_of_each_group_stays(spark):
+    pick = random.Random(3)
+    a, b, c, d = (" ".join(prose(pick) + prose(pick)) for _ in range(4))
+    near = f"{a} end"
+    rows = [(5, a), (5, a), (7, near), (7, b), (None, a), (None, c), (None, c), (9, d), (3, None), (3, None), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], SCHEMA)
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert found.columns == docs.columns
+    left = sorted(((r["doc_id"], r["text"]) for r in found.collect()), key=str)
+    assert left == sorted([(5, a), (7, b), (None, c), (9, d), (3, None), (3, None), (None, "")], key=str)
