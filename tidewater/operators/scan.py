@@ -178,6 +178,35 @@ def running(
     return out.drop(*helper)
 
 
+def consecutive_runs(
+    df: DataFrame, order: Sequence[str], keys: Sequence[str], belongs: Column, aggs: dict[str, Column],
+) -> DataFrame:
+    """Fold each longest stretch of adjacent rows of a key for which ``belongs`` holds into one row.
+
+    ``aggs`` are the aggregates of a stretch. Its number is that of the rows before it that
+    don't belong, a running count; rows then meet in a partial aggregate, so that neither a
+    hot key nor an endless stretch needs a task of its own.
+    """
+    marked = df.withColumn("_run_member", F.coalesce(belongs, F.lit(False)))
+    numbered = running(marked, order, [Running("_run_no", "count", F.when(~F.col("_run_member"), 1))], keys=keys)
+    folded = numbered.where("_run_member").groupBy(*keys, "_run_no").agg(*(agg.alias(name) for name, agg in aggs.items()))
+    return folded.drop("_run_no")
+
+
+def smallest_covering(df: DataFrame, key: str, value: str, percent: int, out: str) -> DataFrame:
+    """For each ``key``, the smallest ``value`` that at least ``percent`` percent of its rows don't exceed.
+
+    An exact rank selection: rows are counted per distinct value, the counts are summed up
+    along the values in ranges, and the first sum that is large enough marks the value. Null
+    values don't count. No group of rows is ever held as a list.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count("*").alias("_n"))
+    summed = running(counts, [value, key], [Running("_upto", "sum", "_n")], keys=[key])
+    totals = summed.groupBy(key).agg(F.max("_upto").alias("_all"))
+    enough = summed.join(totals, key).where(F.col("_upto") * 100 >= F.col("_all") * percent)
+    return enough.groupBy(key).agg(F.min(value).alias(out))
+
+
 def smallest_at_or_above(
     probes: DataFrame,
     probe_value: str,

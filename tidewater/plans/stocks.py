@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.windows import window_start
 from tidewater.operators.scan import Running, running
 from tidewater.operators.timers import rising_price_timers
 from tidewater.session import scan_buckets
@@ -60,3 +61,16 @@ def uncancelled_alerts(ticks: DataFrame, delay_ms: int = 5000) -> DataFrame:
     ]
     suppressed = probes.join(falls, cond, "left_semi").select("tick_id")
     return arms.join(suppressed, "tick_id", "left_anti").select("stock_name", "fire_time").distinct()
+
+
+def stock_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_bars(priced_ticks(spark, data_dir))
+
+
+def price_bars(ticks: DataFrame, size_ms: int = 60000) -> DataFrame:
+    """Opening, highest, lowest and closing price per stock and interval of event time that has a tick."""
+    order = F.struct(*ORDER)
+    return ticks.groupBy("stock_name", window_start(F.col("time"), size_ms).alias("minute_start")).agg(
+        F.min_by("stock_price", order).alias("open"), F.max("stock_price").alias("high"),
+        F.min("stock_price").alias("low"), F.max_by("stock_price", order).alias("close"), F.count("*").alias("ticks"),
+    )

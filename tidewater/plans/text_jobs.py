@@ -85,14 +85,17 @@ def first_words_folded(counts: DataFrame, n: int = 3) -> DataFrame:
     return fold_words(counts.orderBy("word").limit(n))
 
 
-def first_occurrence_flags(tokens: DataFrame) -> DataFrame:
-    """Flag the first occurrence of each token.
+def first_occurrence_flags(tokens: DataFrame, unseen: DataFrame | None = None) -> DataFrame:
+    """Flag the first occurrence of each token, or only of those in ``unseen`` (one column, ``token``).
 
     The first position of every word comes from a partial aggregate, and is
     joined back on the unique ``(line_id, pos)``, so a very frequent word never
     concentrates in one task.
     """
-    firsts = tokens.groupBy("token").agg(F.min(F.struct(*TOKEN_ORDER)).alias("f")).select(
+    firsts = tokens.groupBy("token").agg(F.min(F.struct(*TOKEN_ORDER)).alias("f"))
+    if unseen is not None:
+        firsts = firsts.join(unseen, "token", "left_semi")
+    firsts = firsts.select(
         F.col("f.line_id").alias("line_id"), F.col("f.pos").alias("pos"), F.lit(True).alias("is_first")
     )
     return tokens.join(firsts, ["line_id", "pos"], "left").select(

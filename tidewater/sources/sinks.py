@@ -12,6 +12,13 @@ def write_text(df: DataFrame, value: Column | str, path: str, mode: str = "error
     df.select(col.cast("string").alias("value")).write.mode(mode).text(path)
 
 
+def without_rejected(df: DataFrame, accepted: Column, columns: list[str], quarantine: str) -> DataFrame:
+    """The rows of ``df`` that are ``accepted``; ``columns`` of all others are written to the ``quarantine`` folder."""
+    ok = F.coalesce(accepted, F.lit(False))
+    df.where(~ok).select(*columns).write.mode("append").parquet(quarantine)
+    return df.where(ok)
+
+
 def publish_to_topic(df: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish the ``value`` column as unkeyed messages to a topic (needs the Kafka connector)."""
     (
