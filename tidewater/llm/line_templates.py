@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import written
+from tidewater.llm.tables import for_join, new_folder, written
+from tidewater.session import remove_folder
 
 #: A word with a digit or without letters; possessive, so that each word is read once or twice.
 VARIABLE_WORD = r"(?<![^ ])(?:[^ 0-9]*+[0-9][^ ]*+|[^ \p{L}]++(?![^ ]))"
@@ -49,32 +50,46 @@ FEW_FIXED = 8
 FIXED_PER_TEXT = 3
 
 
-def _template(value: Column, fixed: Column) -> Column:
-    return F.struct(value.alias("template"), fixed.alias("fixed"))
+def _parts(lines: DataFrame) -> DataFrame:
+    """Each line of ``value`` as part 0, then its sentences if there are several: with their text and words, variable ones open.
 
-
-def _templates(value: Column, words: Column) -> Column:
-    """Templates of a line or sentence, each a hash and how many words it fixes; the first one covers all words.
-
-    ``words`` are those of ``value`` with the variable ones open.
+    Words are opened once, sentence by sentence; the line's words are those of its sentences.
     """
-    count = F.size(words)
-    fixed = F.size(F.array_remove(F.array_remove(words, "*"), ""))
-    figures = (fixed < LEAST_FIXED) | (2 * fixed <= count)
-    third = F.ceil((count - LEADING_WORDS) / 3).cast("int")
-
-    def opened(words: Column, part: int) -> Column:
-        """The words but for the given third of those after the leading ones."""
-        start = F.lit(LEADING_WORDS + 1) + third * part
-        rest = F.slice(words, start + third, F.greatest(count, F.lit(1)))
-        return _template(F.xxhash64(F.lit(part), count, F.slice(words, F.lit(1), start - 1), rest), fixed - third)
-
-    whole = F.array(_template(F.xxhash64(words), fixed))
-    return (
-        F.when(figures, F.array(_template(F.xxhash64(F.trim(value)), fixed)))
-        .when(count < VARIABLE_FROM, whole)
-        .otherwise(F.concat(whole, F.array(*(opened(words, part) for part in range(3)))))
+    opened = lambda text: F.array_remove(F.split(F.regexp_replace(text, VARIABLE_WORD, "*"), " "), "")
+    part = lambda text, words: F.struct(text.alias("value"), words.alias("words"))
+    lines = lines.withColumn("sentences", F.split("value", SENTENCE_END))
+    lines = lines.withColumn("words", F.transform("sentences", opened))
+    whole = F.array(part(F.col("value"), F.flatten("words")))
+    sentences = F.zip_with("sentences", "words", part)
+    parts = F.when(F.size("sentences") > 1, F.concat(whole, sentences)).otherwise(whole)
+    return lines.select("id", "hash", "line", F.posexplode(parts).alias("part", "p")).select("id", "hash", "line", "part", "p.*")
+
+
+def _templates(parts: DataFrame) -> DataFrame:
+    """``parts`` with their ``leaf``, and ``templates``: each a hash and how many words it fixes; the first covers all words.
+
+    All templates of a part start with its leaf, the number of words and the leading ones.
+    Each word is hashed once: the leaf and the thirds of the rest have hashes of their own,
+    and templates combine those.
+    """
+    count, third = F.size("words"), F.ceil((F.size("words") - LEADING_WORDS) / 3).cast("int")
+    section = lambda k: F.xxhash64(F.slice("words", F.lit(LEADING_WORDS + 1) + third * k, F.greatest(third, F.lit(1))))
+    hashed = parts.select(
+        "id", "hash", "line", "part", "value", count.alias("count"), third.alias("third"),
+        F.size(F.array_remove("words", "*")).alias("fixed"),
+        F.xxhash64(count, F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+        *(section(k).alias(f"third{k}") for k in range(3)),
     )
+    template = lambda value, fixed: F.struct(value.alias("template"), fixed.alias("fixed"))
+    open_third = F.col("fixed") - F.col("third")
+    figures = (F.col("fixed") < LEAST_FIXED) | (2 * F.col("fixed") <= F.col("count"))
+    found = F.array(
+        template(F.when(figures, F.xxhash64(F.trim("value"))).otherwise(F.xxhash64("leaf", "third0", "third1", "third2")), F.col("fixed")),
+        *(template(F.xxhash64("leaf", F.lit(k), f"third{(k + 1) % 3}", f"third{(k + 2) % 3}"), open_third) for k in range(3)),
+    )
+    # As a filter with a lambda, this step isn't fused with others into a method too long for the JVM to compile.
+    kept = F.filter(found, lambda _, k: (k == 0) | (~figures & (F.col("count") >= VARIABLE_FROM)))
+    return hashed.select("id", "hash", "line", "part", "leaf", kept.alias("templates"))
 
 
 def _texts_needed(fixed: Column, least_texts: int) -> Column:
@@ -84,27 +99,56 @@ def _texts_needed(fixed: Column, least_texts: int) -> Column:
 
 
 def _runs(sentences: DataFrame, enough: int) -> DataFrame:
-    """Runs of two or more adjacent ``sentences`` of a line, each up to the one that brings ``enough`` fixed words."""
+    """Runs of two or more adjacent ``sentences`` of a line, each up to the one that brings ``enough`` fixed words.
+
+    A sentence without fixed words counts as one word there.
+    """
     runs = "array<struct<last: int, template: bigint, fixed: int>>"
 
     def longer(run: Column, sentence: Column) -> Column:
         value = F.xxhash64(run["template"], sentence["template"]).alias("template")
         step = sentence["part"].alias("last"), value, (run["fixed"] + sentence["fixed"]).alias("fixed")
-        goes_on = (run["last"] + 1 == sentence["part"]) & (run["fixed"] < enough)
         grown = F.struct(*step, F.concat(run["runs"], F.array(F.struct(*step))).alias("runs"))
-        return F.when(goes_on, grown).otherwise(run)
+        return F.when(run["last"] + 1 == sentence["part"], grown).otherwise(run)
 
     itself = F.col("part").alias("last"), F.col("template"), F.col("fixed")
     start = F.struct(*itself, F.array().cast(runs).alias("runs"))
-    following = Window.partitionBy("id", "hash", "line").orderBy("part").rowsBetween(1, enough)
+    line = Window.partitionBy("id", "hash", "line")
+    before = F.sum(F.greatest("fixed", F.lit(1))).over(line.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    following = line.orderBy("before").rangeBetween(1, enough - 1)
     return (
         sentences.select("id", "hash", "line", "part", "template", "fixed")
         .distinct()
+        .withColumn("before", F.coalesce(before, F.lit(0)))
         .withColumn("following", F.collect_list(F.struct("part", "template", "fixed")).over(following))
+        .where(F.size("following") > 0)
         .select("id", "hash", "line", "part", F.inline(F.aggregate("following", start, longer, lambda run: run["runs"])))
     )
 
 
+def _shortened(rows: DataFrame) -> DataFrame:
+    """``text`` from ``row.text`` without the places in ``dropped``: line number times 2^32, plus that of a sentence or 0 for all.
+
+    Places left are told from dropped ones by their hashes, so the work grows with the text only.
+    """
+    changed = F.col("dropped").isNotNull()
+    lines = F.transform(F.split("row.text", "\n"), lambda line: F.split(line, SENTENCE_END))
+    rows = rows.withColumn("lines", F.when(changed, lines))
+    line = lambda place: F.get("lines", F.shiftright(place, 32).cast("int"))
+    numbered = F.transform("lines", lambda _, number: F.shiftleft(number.cast("long"), 32))
+    rows = rows.withColumn("whole", F.array_except(numbered, "dropped"))
+    within = F.flatten(F.transform("whole", lambda first: F.transform(line(first), lambda _, i: first + i + 1)))
+    rows = rows.withColumn("places", F.array_except(within, "dropped"))
+
+    def sentence(place: Column, i: Column) -> Column:
+        before = F.shiftright(F.get("places", i - 1), 32)
+        gap = F.when(i == 0, "").when(before == F.shiftright(place, 32), " ").otherwise("\n")
+        return F.concat(gap, F.get(line(place), (place % (1 << 32)).cast("int") - 1))
+
+    text = F.array_join(F.transform("places", sentence), "")
+    return rows.withColumn("text", F.when(changed, text).otherwise(F.col("row.text")))
+
+
 def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``documents`` without the lines, and passages within lines, whose template recurs in enough different texts.
 
@@ -117,18 +161,17 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     """
     keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
     lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    sentences = F.split("value", SENTENCE_END)
-    parts = F.when(F.size(sentences) > 1, F.concat(F.array("value"), sentences)).otherwise(F.array("value"))
-    lines = lines.select("id", "hash", "line", F.posexplode(parts).alias("part", "value"))  # part 0 is the whole line
-    words = F.split(F.regexp_replace(F.trim("value"), VARIABLE_WORD, "*"), " ")
-    lines = lines.select("id", "hash", "line", "part", "value", words.alias("words"))
-    wanted = F.when((F.col("part") > 0) | (F.size("words") >= LEAST_WORDS), _templates(F.col("value"), F.col("words")))
-    found = lines.select("id", "hash", "line", "part", F.posexplode(wanted).alias("kind", "t"))
-    found = written(found.select("id", "hash", "line", "part", "kind", "t.*"))
+    parts = _parts(lines).where((F.col("part") > 0) | (F.size("words") >= LEAST_WORDS))
+    folder = new_folder(documents.sparkSession)
+    parts = written(_templates(parts), folder)
 
-    repeated = found.groupBy("template").agg((F.min("hash") < F.max("hash")).alias("repeated")).where("repeated")
-    repeated = repeated.select("template")
-    shared = written(found.join(repeated, "template"))
+    several = (F.min("hash") < F.max("hash")).alias("repeated")
+    leaves = written(parts.groupBy("leaf").agg(several).where("repeated").select("leaf"))
+    found = parts.join(for_join(leaves), "leaf").select("id", "hash", "line", "part", F.posexplode("templates").alias("kind", "t"))
+    found = written(found.select("id", "hash", "line", "part", "kind", "t.*"))
+    remove_folder(documents.sparkSession, folder)
+    repeated = written(found.groupBy("template").agg(several).where("repeated").select("template"))
+    shared = written(found.join(for_join(repeated), "template"))
     alone = shared.where((F.col("part") == 0) | (F.col("fixed") >= LEAST_PASSAGE))
     runs = _runs(shared.where("part > 0 and kind = 0"), FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
     names = ["id", "hash", "line", "part", "last", "template", "fixed"]
@@ -142,28 +185,19 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
         .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
         .select("template", "first")
     )
-    place = lambda line, part: F.shiftleft(line.cast("long"), 32) + part
+    place = F.shiftleft(F.col("line").cast("long"), 32) + F.col("part")
     dropped = (
         passages.join(recurring, "template")
         .where(~F.struct("id", "hash").eqNullSafe(F.col("first")))
         .select("id", "hash", "line", F.explode(F.sequence("part", "last")).alias("part"))
         .groupBy(F.xxhash64("id", "hash").alias("text_key"))
-        .agg(F.collect_set(place(F.col("line"), F.col("part"))).alias("dropped"))
+        .agg(F.collect_set(place).alias("dropped"))
     )
     rows = documents.select(
         F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("text_key")
     )
-    stays = lambda line, part: ~F.array_contains("dropped", place(line, part))
-    kept = F.transform(
-        F.split("row.text", "\n"),
-        lambda value, line: F.filter(
-            F.split(value, SENTENCE_END), lambda _, i: stays(line, F.lit(0)) & stays(line, i + 1)
-        ),
-    )
-    kept = F.transform(F.filter(kept, lambda left: F.size(left) > 0), lambda left: F.array_join(left, " "))
-    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return rows.join(dropped, "text_key", "left").select(
-        *(text.alias(name) if name == "text" else F.col(f"row.`{name}`") for name in documents.columns)
+    return _shortened(rows.join(dropped, "text_key", "left")).select(
+        *(F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in documents.columns)
     )
 
 

@@ -6,7 +6,7 @@ import uuid
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import ensure_checkpoint_dir
@@ -15,17 +15,31 @@ from tidewater.session import ensure_checkpoint_dir
 BITMAP_BITS = 1 << 26
 
 
-def written(table: DataFrame) -> DataFrame:
+#: Rows of a table of hashes up to which it is sent to all tasks.
+BROADCAST_HASHES = 2_000_000
+
+
+def new_folder(spark: SparkSession) -> str:
+    """A path under the session's checkpoint folder that nothing else uses."""
+    return f"{ensure_checkpoint_dir(spark)}/table-{uuid.uuid4()}"
+
+
+def written(table: DataFrame, folder: str | None = None) -> DataFrame:
     """``table`` written as Parquet under the session's checkpoint folder and read back.
 
     Takes a fraction of the space of a checkpoint and cuts the lineage alike. The files stay
-    until that folder is cleared.
+    until that folder is cleared, or the caller removes the ``folder`` that it named.
     """
-    path = f"{ensure_checkpoint_dir(table.sparkSession)}/table-{uuid.uuid4()}"
+    path = folder or new_folder(table.sparkSession)
     table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
+def for_join(hashes: DataFrame) -> DataFrame:
+    """A written one-column table of hashes, to be broadcast if it is small; a larger one meets its partner in a shuffle."""
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+
+
 def _bit(value: Column) -> Column:
     return F.pmod(F.xxhash64(value), F.lit(BITMAP_BITS)) + 1
 
