@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from tidewater.llm import chat
 from tidewater.llm.chat import IncrementalRendering, conversation_digests, format_conversations, turn_template
 
@@ -72,3 +74,11 @@ def test_long_conversations_keep_a_short_history():
     for i in range(500):
         state.add("user", f"text {i}")
     assert len(state.history) <= chat.LONG_HISTORY + 1
+
+
+@pytest.mark.parametrize("texts", [("icon \ue000 here", "hello world"), ("hi", "an \ue000 icon"), ("\ue000\ue001", "\ue000 both \ue001")])
+def test_mask_with_private_use_characters(texts):
+    rendering = IncrementalRendering(turn_template)
+    rendering.add("user", texts[0])
+    formatted, _, start, end, _ = rendering.add("assistant", texts[1])
+    assert formatted[start:end] == texts[1]

@@ -46,6 +46,17 @@ def test_finds_whole_items_only(spark, monkeypatch, index_items):
     assert found == held | {(None, 0), (902, 1)}
 
 
+def test_scores_do_not_depend_on_portions(spark, monkeypatch):
+    documents, items, _ = made_up_corpus()
+    table, known = spark.createDataFrame(documents[:80], SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (20_000, 25, 7):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        rows = mark_leaks(table, known).collect()
+        found.append({(r["doc_id"], leak["item_id"]): round(leak["score"], 9) for r in rows for leak in r["leaks"]})
+    assert found[0] == found[1] == found[2] and len(found[0]) > 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     table = spark.createDataFrame([(1, "some text", "x", 1)], SCHEMA)

@@ -3,6 +3,8 @@
 import os
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.test_classifiers import prose
 
@@ -20,7 +22,8 @@ def test_stages(spark, tmp_path):
     odd = [(4000, None), (4001, ""), (None, text())]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in good + bad + copies + leaked + odd]
     folder = str(tmp_path / "tables")
-    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    clashing = {name: F.lit(i) for i, name in enumerate(["score", "predicted", "row_key", "leaks"])}
+    spark.createDataFrame(rows, SCHEMA).withColumns(clashing).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, int(i < 1000)) for i, _ in good + bad]
     spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

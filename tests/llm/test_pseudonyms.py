@@ -65,3 +65,12 @@ def test_permutations(spark):
 def test_plan_has_no_python(spark):
     plan = pseudonymise(spark.createDataFrame([], SCHEMA), "k")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_slash_dates_keep_apart(spark):
+    days = spark.sql("SELECT explode(sequence(date'1900-01-01', date'2099-12-31')) AS day")
+    forms = days.select(F.explode(F.array(F.date_format("day", "MM/dd/yyyy"), F.date_format("day", "dd/MM/yyyy"))).alias("text")).distinct()
+    found = pseudonymise(forms.withColumn("own", F.col("text")), "a key").select("text", "own")
+    total, different, unchanged = found.agg(F.count("*"), F.countDistinct("text"), F.count_if(F.col("text") == F.col("own"))).first()
+    assert total == different == 73_049 + 73_049 - 12 * 12 * 200 and unchanged < 20
+    assert found.where("text not rlike '^[0-9]{2}/[0-9]{2}/(19|20)[0-9]{2}$'").isEmpty()

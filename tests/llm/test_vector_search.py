@@ -41,3 +41,10 @@ def test_equals_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert nearest_by_inner_product(spark.createDataFrame([], SCHEMA), F.lit(True)).collect() == []
+
+
+def test_large_and_small_vectors_multiply_exactly(spark):
+    rows = [(5, [3.0, 1.0], "x"), (1, [2.0**52 + 1.0, 5.0], "x"), (2, [2.0**52, 7.0], "x")]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score string")
+    found = nearest_by_inner_product(table, F.col("vec_id") == 5, scale=1)
+    assert [tuple(row)[2:] for row in found.orderBy("rank").collect()] == [(1, 3 * (2**52 + 1) + 5), (2, 3 * 2**52 + 7)]

@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,8 +33,8 @@ DIGESTS = (
 LONG_HISTORY = 32
 SHORT_HISTORY = 4
 
-#: Stands for a turn's text when its place is looked for; a private-use character.
-MARKER = "\ue000"
+#: Private-use characters; one that no text held contains stands for a turn's text when its place is looked for.
+MARKERS = (range(0xE000, 0xF900), range(0xF0000, 0xFFFFE))
 
 _CONTROL = re.compile(r"\\|<(?=/?turn>)")
 _TURN = re.compile(r"<turn>((?:\\.|[^\\\n])*)\n((?:\\.|[^\\])*?)</turn>\n", re.DOTALL)
@@ -79,13 +80,18 @@ class IncrementalRendering:
         self.patience = LONG_HISTORY
         self.begun = False
 
+    def _marker(self, role: str) -> str:
+        held = [self.output, role, *(part for message in self.history for part in message)]
+        return next(mark for mark in map(chr, chain(*MARKERS)) if not any(mark in part for part in held))
+
     def add(self, role: str, text: str) -> tuple[str, int, int, int, bool]:
         """The text after the kept characters, their number, the place of the turn's text in it, and whether earlier text changed."""
         output = self.template([*self.history, (role, text)])
         common = len(self.output) if output.startswith(self.output) else len(os.path.commonprefix([output, self.output]))
         rewrites = common < len(self.output)
         kept = common if self.begun else 0
-        before, _, after = self.template([*self.history, (role, MARKER)]).partition(MARKER)
+        marker = self._marker(role)
+        before, _, after = self.template([*self.history, (role, marker)]).partition(marker)
         start, end = len(before) - kept, len(output) - len(after) - kept
         kept += self.dropped
         if self.append_only and len(self.history) >= self.patience and not rewrites:

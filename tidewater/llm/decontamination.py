@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.shingles import PUNCTUATION, run_hashes, text_blocks, word_hashes
+from tidewater.llm.tables import written
 
 #: Part of an item's own weight that a stretch has to reach.
 THRESHOLD = 0.7
@@ -67,9 +68,13 @@ def _spread(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class ItemIndex:
-    """Inverted index of test items with per-block maxima."""
+    """Inverted index of some of all test items, with per-block maxima.
 
-    def __init__(self, items: list[Item]) -> None:
+    ``n_items``, ``mean_words`` and ``held``, in how many items each word occurs, are those of
+    all items, so that scores don't depend on which items share an index.
+    """
+
+    def __init__(self, items: list[Item], n_items: int, mean_words: float, held: dict[int, int]) -> None:
         self.items = items
         sizes = np.array([len(item.words) for item in items])
         self.step = int(sizes.max())
@@ -79,8 +84,9 @@ class ItemIndex:
         owners = np.repeat(np.arange(len(items)), [len(own) for own, _ in pairs])
         self.words, term = np.unique(words, return_inverse=True)
         shared = np.bincount(term)
-        rarity = np.log1p((len(items) - shared + 0.5) / (shared + 0.5))
-        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / sizes.mean()))
+        everywhere = np.array([held[word] for word in self.words.view(np.int64).tolist()])
+        rarity = np.log1p((n_items - everywhere + 0.5) / (everywhere + 0.5))
+        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[owners] / mean_words))
         weight /= np.bincount(owners, weight)[owners]
         order = np.lexsort((owners, term))
         self.owners, self.weights = owners[order], weight[order]
@@ -160,6 +166,16 @@ class ItemIndex:
         return found
 
 
+def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each item with RUN_WORDS words or more its portion, number of words, and distinct words as hashes."""
+    for batch in batches:
+        rows = [(portion, _words(text)) for portion, text in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+        rows = [(portion, len(words), np.unique(words).view(np.int64)) for portion, words in rows if len(words) >= RUN_WORDS]
+        types = {"portion": pa.int64(), "size": pa.int64(), "words": pa.list_(pa.int64())}
+        columns = list(zip(*rows, strict=True)) or [[], [], []]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], list(types))
+
+
 def _searched(documents: DataFrame, index: ItemIndex, kept: list[str]) -> DataFrame:
     held = documents.sparkSession.sparkContext.broadcast(index)
     leak = pa.struct([("item_id", pa.int64()), *((n, pa.float64()) for n in ("score", "question_overlap", "answer_overlap"))])
@@ -194,21 +210,27 @@ def mark_leaks(documents: DataFrame, items: DataFrame, kept: list[str] | None =
     kept = [name for name in kept or documents.columns if name.lower() != "leaks"]
     known = items.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null").distinct()
     slices = -(-known.count() // INDEX_ITEMS)
+    known = known.withColumn("portion", F.pmod(F.xxhash64("item_id", "text"), F.lit(slices or 1)))
+    sets = known.select("portion", "text").mapInArrow(_word_sets, "portion bigint, size bigint, words array<bigint>")
+    n_items, mean_words = sets.agg(F.count("*"), F.avg("size")).first()
+    held = sets.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     marked = documents.select(*dict.fromkeys([*kept, "text"]))
-    empty = F.array().cast(f"array<{_LEAK}>")
     found = None
-    for number in range(slices):
-        rows = known.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number).orderBy("item_id", "text").collect()
+    for portion in range(slices):
+        rows = known.where(F.col("portion") == portion).orderBy("item_id", "text").collect()
         chosen = [(r["item_id"], r["text"], _words(r["text"])) for r in rows]
         chosen = [Item(i, words, _question_words(text, len(words))) for i, text, words in chosen if len(words) >= RUN_WORDS]
         if chosen:
-            before = found.withColumnRenamed("leaks", "earlier leaks") if found else marked
-            last = number == slices - 1
-            columns = [*(kept if last else before.columns), *(["earlier leaks"] if found and last else [])]
-            found = _searched(before, ItemIndex(chosen), columns)
+            own = sets.where(F.col("portion") == portion).select(F.explode("words").alias("word")).distinct()
+            index = ItemIndex(chosen, n_items, mean_words, {word: n for word, n in own.join(held, "word").collect()})
+            # Written in between, so that no task holds two indexes at once.
+            before = written(found).withColumnRenamed("leaks", "earlier leaks") if found else marked
+            found = _searched(before, index, before.columns)
             if "earlier leaks" in found.columns:
                 found = found.withColumn("leaks", F.concat("earlier leaks", "leaks")).drop("earlier leaks")
-    return found.select(*kept, "leaks") if found else documents.select(*kept).withColumn("leaks", empty)
+    if found is None:
+        return documents.select(*kept).withColumn("leaks", F.array().cast(f"array<{_LEAK}>"))
+    return found.select(*kept, "leaks")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

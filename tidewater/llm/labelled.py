@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +20,8 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def fitting_sample(documents: DataFrame, labels: DataFrame, target: str) -> tuple[list[str], list[int]]:
-    """Texts and 0/1 labels of up to FITTING_ROWS labelled documents that are not held out.
+def fitting_rows(documents: DataFrame, labels: DataFrame, target: str) -> DataFrame:
+    """``text`` and 0/1 ``label`` of up to FITTING_ROWS labelled documents that are not held out.
 
     Rows with a null id or label, ids with contradicting labels and texts over
     FITTING_CHARS characters are left out. The choice follows a hash of the id.
@@ -32,5 +37,27 @@ def fitting_sample(documents: DataFrame, labels: DataFrame, target: str) -> tupl
     )
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts = texts.where(F.length("text") <= FITTING_CHARS)
-    rows = texts.join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").limit(FITTING_ROWS).collect()
+    return texts.join(F.broadcast(known), "doc_id").orderBy("doc_id", "text").limit(FITTING_ROWS)
+
+
+def fitting_sample(documents: DataFrame, labels: DataFrame, target: str) -> tuple[list[str], list[int]]:
+    """:func:`fitting_rows` as lists of texts and labels."""
+    rows = fitting_rows(documents, labels, target).collect()
     return [r["text"] for r in rows], [int(r["label"]) for r in rows]
+
+
+def fitted_in_task(sample: DataFrame, fit: Callable[[list[str], list[int]], Any]) -> Any:
+    """What ``fit`` makes of the texts and labels of a bounded ``sample``, in one task; null without rows.
+
+    Only the model comes to the driver, not the texts or the memory that fitting takes.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat([frame for frame in frames] or [pd.DataFrame({"text": [], "label": []})])
+        if len(rows):
+            model = fit(rows["text"].tolist(), rows["label"].astype(int).tolist())
+            yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    ordered = sample.select("doc_id", "text", "label").coalesce(1).sortWithinPartitions("doc_id", "text")
+    found = ordered.select("text", "label").mapInPandas(run, "model binary").first()
+    return pickle.loads(found["model"]) if found else None

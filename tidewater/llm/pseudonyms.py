@@ -23,7 +23,7 @@ PERSONAL = "|".join((EMAIL, DATE, ADDRESS, CARD, PHONE))
 
 #: Dates from 1900 to 2099 are 17 * 4297 days.
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
-DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")  # tried in this order
+DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
 
 
 def permuted(value: Column, high: Column, low: Column, key: str) -> Column:
@@ -102,14 +102,27 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    def moved(form: str) -> Column:
-        day = F.date_diff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date")).cast("long")
-        other = permuted(day, *map(F.lit, DAY_FACTORS), key).cast("int")
-        inside = day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1)
-        return F.when(inside, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), other), form))
-
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def moved(form: str, past_day: int = 0) -> Column:
+        """The pseudonym among all dates in this form whose day of the month is past the given one.
+
+        A result that isn't is permuted again. That ends in the set it started from, so still
+        no two dates share a pseudonym. Two in five tries fail at most, so 64 are always enough.
+        """
+        day = F.date_diff(F.try_to_date(value, form), first).cast("long")
+        step = lambda number: permuted(number, *map(F.lit, DAY_FACTORS), key)
+        date = lambda number: F.date_add(first, number.cast("int"))
+        other = step(day)
+        if past_day:
+            again = lambda number, _: F.when(F.dayofmonth(date(number)) > past_day, number).otherwise(step(number))
+            other = F.aggregate(F.sequence(F.lit(1), F.lit(64)), other, again)
+        return F.when(day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1), F.date_format(date(other), form))
+
+    # With slashes, what can be read month first is; the others all have a day past 12.
     by_form = F.when(value.rlike("^[0-9]{4}-"), moved(DATE_FORMATS[0])).when(value.contains("."), moved(DATE_FORMATS[1]))
-    return by_form.otherwise(F.coalesce(*map(moved, DATE_FORMATS[2:])))
+    month_first = F.try_to_date(value, DATE_FORMATS[2]).isNotNull()
+    return by_form.when(month_first, moved(DATE_FORMATS[2])).otherwise(moved(DATE_FORMATS[3], past_day=12))
 
 
 def _email(value: Column, key: str) -> Column:

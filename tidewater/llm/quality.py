@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.labelled import fitting_sample, held_out
+from tidewater.llm.labelled import fitted_in_task, fitting_rows, held_out
 
 DIMENSIONS = 48
 INDEX_ENTRIES = 6
@@ -146,6 +146,11 @@ def fit_network(pooled: np.ndarray, labels: np.ndarray, seed: int = 7) -> Qualit
     return network
 
 
+def fit_model(texts: list[str], labels: list[int]) -> tuple[WordVectors, QualityNetwork]:
+    vectors = learn_word_vectors(texts)
+    return vectors, fit_network(np.stack([vectors.pooled(text) for text in texts]), np.array(labels))
+
+
 def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` with ``score`` (0 to 1, higher: more likely good) and ``predicted`` (1 from GOOD_FROM on).
 
@@ -155,11 +160,9 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     named ``score`` or ``predicted`` are replaced, others stay. Without labels every score
     is 0.5.
     """
-    texts, marks = fitting_sample(documents, labels, "quality")
-    if texts:
-        vectors = learn_word_vectors(texts)
-        network = fit_network(np.stack([vectors.pooled(text) for text in texts]), np.array(marks))
-        model = documents.sparkSession.sparkContext.broadcast((vectors, network))
+    fitted = fitted_in_task(fitting_rows(documents, labels, "quality"), fit_model)
+    if fitted:
+        model = documents.sparkSession.sparkContext.broadcast(fitted)
 
         @F.pandas_udf("double")
         def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -56,19 +56,20 @@ class SortedLists:
         return self.ids[rows], scores
 
 
-def _scaled(column: pd.Series, scale: int) -> np.ndarray:
-    """floor(scale * x) of each component; as doubles, which BLAS multiplies, while sums stay exact."""
-    whole = np.floor(np.stack(column.to_numpy()).astype(np.float64) * scale)
-    exact = np.abs(whole).max(initial=0) ** 2 * whole.shape[1] < 2**52
-    return whole if exact else whole.astype(np.int64)
+def _scaled(columns: list[pd.Series], scale: int) -> list[np.ndarray]:
+    """floor(scale * x) of each component; all as doubles, which BLAS multiplies, if sums stay exact, else as integers."""
+    whole = [np.floor(np.stack(column.to_numpy()).astype(np.float64) * scale) for column in columns]
+    largest = np.prod([np.abs(part).max(initial=0) for part in whole])
+    return whole if largest * whole[0].shape[1] < 2**52 else [part.astype(np.int64) for part in whole]
 
 
 def _search(k: int, scale: int):
     def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = {"query_id": [], "vec_id": [], "score": []}
         if len(vectors) and len(queries):
-            lists = SortedLists(vectors["vec_id"].to_numpy(), _scaled(vectors["embedding"], scale))
-            for query_id, query in zip(queries["vec_id"], _scaled(queries["embedding"], scale), strict=True):
+            candidates, asked = _scaled([vectors["embedding"], queries["embedding"]], scale)
+            lists = SortedLists(vectors["vec_id"].to_numpy(), candidates)
+            for query_id, query in zip(queries["vec_id"], asked, strict=True):
                 ids, scores = lists.best(query_id, query, k)
                 found["query_id"].append(np.full(len(ids), query_id))
                 found["vec_id"].append(ids)
