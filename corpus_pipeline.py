@@ -18,13 +18,20 @@ from tidewater.llm.jaccard_join import similar_documents
 from tidewater.llm.line_templates import drop_recurring_lines
 from tidewater.llm.quality import score_quality
 from tidewater.llm.tables import written
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, remove_folder
+
+
+def _set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns of these names renamed, as a stage uses the names itself, and how to name them back."""
+    taken = {f"own {name}": name for name in docs.columns if name.lower() in names}
+    return docs.withColumnsRenamed({name: aside for aside, name in taken.items()}), taken
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learnt from ``labels``, accepts."""
+    docs, taken = _set_aside(docs, "score", "predicted")
     scored = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return scored.where("predicted = 1").select(*docs.columns)
+    return scored.where("predicted = 1").select(*docs.columns).withColumnsRenamed(taken)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,6 +45,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by id and text, so that a repeated id doesn't matter. Texts without words all stay.
     """
+    docs, taken = _set_aside(docs, "row_key")
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
     found = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
     groups = found.groupBy(F.col("doc_id").alias("row_key")).agg(
@@ -51,13 +59,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     left = keyed.join(others, "row_key", "left_anti")
     repeated = rows.where("copies > 1").select("row_key")
     once = left.join(repeated, "row_key", "left_anti")
-    return once.union(left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])).select(*docs.columns)
+    kept_rows = once.union(left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept_rows.select(*docs.columns).withColumnsRenamed(taken)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no item of ``benchmark``."""
+    docs, taken = _set_aside(docs, "leaks")
     marked = mark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return marked.where(F.size("leaks") == 0).select(*docs.columns)
+    return marked.where(F.size("leaks") == 0).select(*docs.columns).withColumnsRenamed(taken)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +85,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written under the session's checkpoint folder."""
+    """Apply all stages to ``documents``; each result is written under the session's checkpoint folder until the next one is."""
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            remove_folder(spark, f"{folder}/{number - 1}")
     return docs
