@@ -101,26 +101,28 @@ def _texts_needed(fixed: Column, least_texts: int) -> Column:
 def _runs(sentences: DataFrame, enough: int) -> DataFrame:
     """Runs of two or more adjacent ``sentences`` of a line, each up to the one that brings ``enough`` fixed words.
 
-    A sentence without fixed words counts as one word there.
+    A sentence without fixed words counts as one word there. ``most`` bounds the texts that a
+    run can occur in: the least that any of its sentences has.
     """
-    runs = "array<struct<last: int, template: bigint, fixed: int>>"
+    runs = "array<struct<last: int, template: bigint, fixed: int, most: bigint>>"
 
     def longer(run: Column, sentence: Column) -> Column:
         value = F.xxhash64(run["template"], sentence["template"]).alias("template")
         step = sentence["part"].alias("last"), value, (run["fixed"] + sentence["fixed"]).alias("fixed")
+        step = *step, F.least(run["most"], sentence["most"]).alias("most")
         grown = F.struct(*step, F.concat(run["runs"], F.array(F.struct(*step))).alias("runs"))
         return F.when(run["last"] + 1 == sentence["part"], grown).otherwise(run)
 
-    itself = F.col("part").alias("last"), F.col("template"), F.col("fixed")
+    itself = F.col("part").alias("last"), F.col("template"), F.col("fixed"), F.col("most")
     start = F.struct(*itself, F.array().cast(runs).alias("runs"))
     line = Window.partitionBy("id", "hash", "line")
     before = F.sum(F.greatest("fixed", F.lit(1))).over(line.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     following = line.orderBy("before").rangeBetween(1, enough - 1)
     return (
-        sentences.select("id", "hash", "line", "part", "template", "fixed")
+        sentences.select("id", "hash", "line", "part", "template", "fixed", "most")
         .distinct()
         .withColumn("before", F.coalesce(before, F.lit(0)))
-        .withColumn("following", F.collect_list(F.struct("part", "template", "fixed")).over(following))
+        .withColumn("following", F.collect_list(F.struct("part", "template", "fixed", "most")).over(following))
         .where(F.size("following") > 0)
         .select("id", "hash", "line", "part", F.inline(F.aggregate("following", start, longer, lambda run: run["runs"])))
     )
@@ -170,13 +172,14 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     found = parts.join(for_join(leaves), "leaf").select("id", "hash", "line", "part", F.posexplode("templates").alias("kind", "t"))
     found = written(found.select("id", "hash", "line", "part", "kind", "t.*"))
     remove_folder(documents.sparkSession, folder)
-    repeated = written(found.groupBy("template").agg(several).where("repeated").select("template"))
-    shared = written(found.join(for_join(repeated), "template"))
-    alone = shared.where((F.col("part") == 0) | (F.col("fixed") >= LEAST_PASSAGE))
+    counted = found.groupBy("template").agg(several, F.count("*").alias("most")).where("repeated").select("template", "most")
+    shared = written(found.join(for_join(written(counted)), "template"))
     runs = _runs(shared.where("part > 0 and kind = 0"), FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
-    names = ["id", "hash", "line", "part", "last", "template", "fixed"]
-    runs = runs.where(F.col("fixed") >= LEAST_PASSAGE)
-    passages = written(alone.withColumn("last", F.col("part")).select(names).union(runs.select(names)))
+    alone = shared.where("part = 0").withColumn("last", F.col("part"))
+    within = shared.where("part > 0").withColumn("last", F.col("part")).select(runs.columns).union(runs)
+    possible = F.col("most") >= _texts_needed(F.col("fixed"), least_texts)
+    passages = alone.select(runs.columns).union(within.where(F.col("fixed") >= LEAST_PASSAGE)).where(possible)
+    passages = written(passages.drop("most"))
     recurring = (
         passages.groupBy("template", "hash")
         .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
