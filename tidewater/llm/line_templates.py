@@ -102,29 +102,42 @@ def _runs(sentences: DataFrame, enough: int) -> DataFrame:
     """Runs of two or more adjacent ``sentences`` of a line, each up to the one that brings ``enough`` fixed words.
 
     A sentence without fixed words counts as one word there. ``most`` bounds the texts that a
-    run can occur in: the least that any of its sentences has.
+    run can occur in: the least that any of its sentences has. Runs without a sentence that is
+    ``open`` are left out.
     """
-    runs = "array<struct<last: int, template: bigint, fixed: int, most: bigint>>"
+    runs = "array<struct<last: int, template: bigint, fixed: int, most: bigint, open: boolean>>"
 
     def longer(run: Column, sentence: Column) -> Column:
         value = F.xxhash64(run["template"], sentence["template"]).alias("template")
         step = sentence["part"].alias("last"), value, (run["fixed"] + sentence["fixed"]).alias("fixed")
-        step = *step, F.least(run["most"], sentence["most"]).alias("most")
+        step = *step, F.least(run["most"], sentence["most"]).alias("most"), (run["open"] | sentence["open"]).alias("open")
         grown = F.struct(*step, F.concat(run["runs"], F.array(F.struct(*step))).alias("runs"))
         return F.when(run["last"] + 1 == sentence["part"], grown).otherwise(run)
 
-    itself = F.col("part").alias("last"), F.col("template"), F.col("fixed"), F.col("most")
+    itself = F.col("part").alias("last"), F.col("template"), F.col("fixed"), F.col("most"), F.col("open")
     start = F.struct(*itself, F.array().cast(runs).alias("runs"))
     line = Window.partitionBy("id", "hash", "line")
     before = F.sum(F.greatest("fixed", F.lit(1))).over(line.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     following = line.orderBy("before").rangeBetween(1, enough - 1)
     return (
-        sentences.select("id", "hash", "line", "part", "template", "fixed", "most")
+        sentences.select("id", "hash", "line", "part", "template", "fixed", "most", "open")
         .distinct()
         .withColumn("before", F.coalesce(before, F.lit(0)))
-        .withColumn("following", F.collect_list(F.struct("part", "template", "fixed", "most")).over(following))
+        .withColumn("following", F.collect_list(F.struct("part", "template", "fixed", "most", "open")).over(following))
         .where(F.size("following") > 0)
-        .select("id", "hash", "line", "part", F.inline(F.aggregate("following", start, longer, lambda run: run["runs"])))
+        .select("id", "hash", "line", "part", F.inline(F.aggregate("following", start, longer, lambda run: F.filter(run["runs"], lambda r: r["open"]))))
+    )
+
+
+def _recurring(passages: DataFrame, least_texts: int) -> DataFrame:
+    """Each ``template`` that occurs in enough different texts, and the ``first`` document with it."""
+    return (
+        passages.groupBy("template", "hash")
+        .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
+        .groupBy("template")
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
+        .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
+        .select("template", "first")
     )
 
 
@@ -174,20 +187,18 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     remove_folder(documents.sparkSession, folder)
     counted = found.groupBy("template").agg(several, F.count("*").alias("most")).where("repeated").select("template", "most")
     shared = written(found.join(for_join(written(counted)), "template"))
-    runs = _runs(shared.where("part > 0 and kind = 0"), FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
-    alone = shared.where("part = 0").withColumn("last", F.col("part"))
-    within = shared.where("part > 0").withColumn("last", F.col("part")).select(runs.columns).union(runs)
     possible = F.col("most") >= _texts_needed(F.col("fixed"), least_texts)
-    passages = alone.select(runs.columns).union(within.where(F.col("fixed") >= LEAST_PASSAGE)).where(possible)
-    passages = written(passages.drop("most"))
-    recurring = (
-        passages.groupBy("template", "hash")
-        .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
-        .groupBy("template")
-        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
-        .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
-        .select("template", "first")
-    )
+    names = ["id", "hash", "line", "part", "last", "template", "fixed"]
+    alone = shared.where(possible & ((F.col("part") == 0) | (F.col("fixed") >= LEAST_PASSAGE))).withColumn("last", F.col("part"))
+    known = written(_recurring(alone, least_texts))
+
+    # Where each sentence of a run recurs by itself, the run tells nothing new: who has the first run has the first of each.
+    sure = for_join(known.select("template", F.lit(False).alias("open")))
+    sentences = shared.where("part > 0 and kind = 0").join(sure, "template", "left").withColumn("open", F.coalesce("open", F.lit(True)))
+    runs = _runs(sentences, FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
+    runs = written(runs.where(possible & (F.col("fixed") >= LEAST_PASSAGE)).select(names))
+    passages = alone.select(names).union(runs)
+    recurring = known.union(_recurring(runs, least_texts))
     place = F.shiftleft(F.col("line").cast("long"), 32) + F.col("part")
     dropped = (
         passages.join(recurring, "template")
