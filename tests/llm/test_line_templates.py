@@ -87,3 +87,16 @@ def test_passages_within_lines(spark):
     texts += [f"{words(50, 7)}.\n{long}\nend"]
     left = [texts[0], *(f"{a} {b}\n{a}" for a, b in own[1:12]), texts[12], " ".join(own[13]), f"{words(50, 7)}.\nend"]
     assert dropped_from(spark, texts) == left
+
+
+def test_copies_keep_no_line_of_the_first(spark):
+    shared = words(1, 40)
+    texts = [f"{words(5, 9)}\n{shared}"] * 250 + [f"{words(6, 9)}\n{shared}"] * 3
+    assert dropped_from(spark, texts) == [texts[0], *[words(5, 9)] * 249, *[words(6, 9)] * 3]
+
+
+def test_near_copies_of_short_sentences(spark):
+    sentences = [f"{words(i, 2 + i % 4)}." for i in range(1, 40)]
+    own = [(f"{words(100 + i, 7)}.", f"{words(200 + i, 7)}.") for i in range(15)]
+    texts = [" ".join([a, *sentences, b]) for a, b in own]
+    assert dropped_from(spark, texts) == [texts[0], *(f"{a} {b}" for a, b in own[1:])]

@@ -49,6 +49,9 @@ LEAST_TEXTS = 10
 FEW_FIXED = 8
 FIXED_PER_TEXT = 3
 
+#: Exact copies of a text that get their shortened form from one row.
+COPIES_PER_ROW = 100
+
 
 def _parts(lines: DataFrame) -> DataFrame:
     """Each line of ``value`` as part 0, then its sentences if there are several: with their text and words, variable ones open.
@@ -103,19 +106,25 @@ def _runs(sentences: DataFrame, enough: int) -> DataFrame:
 
     A sentence without fixed words counts as one word there. ``most`` bounds the texts that a
     run can occur in: the least that any of its sentences has. Runs without a sentence that is
-    ``open`` are left out.
+    ``open`` are left out. ``but_last`` and ``but_first`` are the templates of the run without
+    its last and first sentence, null if nothing in them is open.
     """
-    runs = "array<struct<last: int, template: bigint, fixed: int, most: bigint, open: boolean>>"
+    runs = "array<struct<last: int, template: bigint, fixed: int, most: bigint, open: boolean, but_last: bigint, but_first: bigint>>"
 
     def longer(run: Column, sentence: Column) -> Column:
         value = F.xxhash64(run["template"], sentence["template"]).alias("template")
         step = sentence["part"].alias("last"), value, (run["fixed"] + sentence["fixed"]).alias("fixed")
         step = *step, F.least(run["most"], sentence["most"]).alias("most"), (run["open"] | sentence["open"]).alias("open")
-        grown = F.struct(*step, F.concat(run["runs"], F.array(F.struct(*step))).alias("runs"))
+        rest = F.when(run["rest"].isNull(), sentence["template"]).otherwise(F.xxhash64(run["rest"], sentence["template"]))
+        rest_open = run["rest_open"] | sentence["open"]
+        ends = F.when(run["open"], run["template"]).alias("but_last"), F.when(rest_open, rest).alias("but_first")
+        longer_runs = F.concat(run["runs"], F.array(F.struct(*step, *ends)))
+        grown = F.struct(*step, rest.alias("rest"), rest_open.alias("rest_open"), longer_runs.alias("runs"))
         return F.when(run["last"] + 1 == sentence["part"], grown).otherwise(run)
 
     itself = F.col("part").alias("last"), F.col("template"), F.col("fixed"), F.col("most"), F.col("open")
-    start = F.struct(*itself, F.array().cast(runs).alias("runs"))
+    rest = F.lit(None).cast("long").alias("rest"), F.lit(False).alias("rest_open")
+    start = F.struct(*itself, *rest, F.array().cast(runs).alias("runs"))
     line = Window.partitionBy("id", "hash", "line")
     before = F.sum(F.greatest("fixed", F.lit(1))).over(line.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     following = line.orderBy("before").rangeBetween(1, enough - 1)
@@ -129,18 +138,28 @@ def _runs(sentences: DataFrame, enough: int) -> DataFrame:
     )
 
 
-def _recurring(passages: DataFrame, least_texts: int) -> DataFrame:
-    """Each ``template`` that occurs in enough different texts, and the ``first`` document with it."""
+def _recurring(passages: DataFrame, least_texts: int, *same: str) -> DataFrame:
+    """Each ``template`` that occurs in enough different texts, the ``first`` document with it, and what is the ``same`` in all."""
     return (
         passages.groupBy("template", "hash")
-        .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"))
+        .agg(F.min("id").alias("id"), F.min("fixed").alias("fixed"), *(F.min(name).alias(name) for name in same))
         .groupBy("template")
-        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"))
+        .agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("texts"), F.min("fixed").alias("fixed"), *(F.min(name).alias(name) for name in same))
         .where(F.col("texts") >= _texts_needed(F.col("fixed"), least_texts))
-        .select("template", "first")
+        .select("template", "first", *same)
     )
 
 
+def _telling(runs: DataFrame) -> DataFrame:
+    """Recurring ``runs`` without those whose two ends recur as well.
+
+    Who has a run has its ends, so the first document with an end comes no later than that with
+    the run: wherever the run would be dropped, its ends are, and together they cover it.
+    """
+    ends = runs.select("template", "first", F.explode(F.array("but_last", "but_first")).alias("end")).where("end is not null")
+    return ends.join(for_join(runs.select(F.col("template").alias("end"))), "end", "left_anti").select("template", "first").distinct()
+
+
 def _shortened(rows: DataFrame) -> DataFrame:
     """``text`` from ``row.text`` without the places in ``dropped``: line number times 2^32, plus that of a sentence or 0 for all.
 
@@ -174,8 +193,12 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     hash, keeps its lines, so that no template is lost. Null and empty texts, and texts
     without such lines, stay as they are; a text of recurring lines only becomes empty.
     """
-    keyed = documents.select(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"), "text")
-    lines = keyed.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    keyed = documents.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    copied = keyed.groupBy("hash").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1")
+    copied = for_join(written(copied))
+    keyed = keyed.join(copied, "hash", "left").withColumn("copy", F.col("copies").isNotNull() & ~F.col("id").eqNullSafe(F.col("first_id")))
+    texts = keyed.where("not copy").select("id", "hash", "row.text")
+    lines = texts.select("id", "hash", F.posexplode(F.split("text", "\n")).alias("line", "value"))
     parts = _parts(lines).where((F.col("part") > 0) | (F.size("words") >= LEAST_WORDS))
     folder = new_folder(documents.sparkSession)
     parts = written(_templates(parts), folder)
@@ -183,10 +206,12 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     several = (F.min("hash") < F.max("hash")).alias("repeated")
     leaves = written(parts.groupBy("leaf").agg(several).where("repeated").select("leaf"))
     found = parts.join(for_join(leaves), "leaf").select("id", "hash", "line", "part", F.posexplode("templates").alias("kind", "t"))
-    found = written(found.select("id", "hash", "line", "part", "kind", "t.*"))
+    found_folder = new_folder(documents.sparkSession)
+    found = written(found.select("id", "hash", "line", "part", "kind", "t.*"), found_folder)
     remove_folder(documents.sparkSession, folder)
     counted = found.groupBy("template").agg(several, F.count("*").alias("most")).where("repeated").select("template", "most")
     shared = written(found.join(for_join(written(counted)), "template"))
+    remove_folder(documents.sparkSession, found_folder)
     possible = F.col("most") >= _texts_needed(F.col("fixed"), least_texts)
     names = ["id", "hash", "line", "part", "last", "template", "fixed"]
     alone = shared.where(possible & ((F.col("part") == 0) | (F.col("fixed") >= LEAST_PASSAGE))).withColumn("last", F.col("part"))
@@ -196,20 +221,25 @@ def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -
     sure = for_join(known.select("template", F.lit(False).alias("open")))
     sentences = shared.where("part > 0 and kind = 0").join(sure, "template", "left").withColumn("open", F.coalesce("open", F.lit(True)))
     runs = _runs(sentences, FEW_FIXED + FIXED_PER_TEXT * (LEAST_TEXTS - 2))
-    runs = written(runs.where(possible & (F.col("fixed") >= LEAST_PASSAGE)).select(names))
-    passages = alone.select(names).union(runs)
-    recurring = known.union(_recurring(runs, least_texts))
+    runs = written(runs.where(possible & (F.col("fixed") >= LEAST_PASSAGE)).select(*names, "but_last", "but_first"))
+    passages = alone.select(names).union(runs.select(names))
+    recurring = known.union(_telling(written(_recurring(runs, least_texts, "but_last", "but_first"))))
     place = F.shiftleft(F.col("line").cast("long"), 32) + F.col("part")
+    is_first = F.struct("id", "hash").eqNullSafe(F.col("first")).alias("is_first")
     dropped = (
         passages.join(recurring, "template")
-        .where(~F.struct("id", "hash").eqNullSafe(F.col("first")))
-        .select("id", "hash", "line", F.explode(F.sequence("part", "last")).alias("part"))
-        .groupBy(F.xxhash64("id", "hash").alias("text_key"))
-        .agg(F.collect_set(place).alias("dropped"))
-    )
-    rows = documents.select(
-        F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("text_key")
+        .select("hash", "line", is_first, F.explode(F.sequence("part", "last")).alias("part"))
+        .groupBy("hash")
+        .agg(F.collect_set(F.when(~F.col("is_first"), place)).alias("dropped"), F.collect_set(place).alias("from_copies"))
     )
+    # Copies keep no line that the first of them keeps. They are dealt to several rows, as one text may have very many.
+    rows_for_copies = F.ceil(F.col("copies") / COPIES_PER_ROW)
+    for_copies = F.transform(F.sequence(F.lit(1), rows_for_copies), lambda k: F.struct(k.alias("share"), F.col("from_copies").alias("dropped")))
+    shares = F.concat(F.array(F.struct(F.lit(0).cast("long").alias("share"), "dropped")), F.coalesce(for_copies, F.array()))
+    text_key = F.xxhash64("hash", "share").alias("text_key")
+    dropped = dropped.join(copied, "hash", "left").select("hash", F.inline(shares)).where(F.size("dropped") > 0).select(text_key, "dropped")
+    share = F.when(F.col("copy"), 1 + F.pmod(F.xxhash64("id"), rows_for_copies)).otherwise(F.lit(0).cast("long"))
+    rows = keyed.withColumn("share", share).select("row", text_key)
     return _shortened(rows.join(dropped, "text_key", "left")).select(
         *(F.col("text") if name == "text" else F.col(f"row.`{name}`") for name in documents.columns)
     )
