@@ -8,9 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_same_rows, spark_rows
+from tests.conftest import assert_same_rows, duck_for, spark_rows, sql_rows
 from tests.tables import BASE_MS, at, text_lines, write_tables
 from tidewater.plans import ingest, sensors, stocks, text_jobs
+from tidewater.plans.series_sql import READINGS_ARCHIVE_SQL
 from tidewater.sources.tables import SCHEMAS, read_table
 from tidewater.streaming import live
 from tidewater.streaming.portions import end_feed
@@ -152,3 +153,21 @@ def test_first_seen_flags(spark, cuts):
     run_in_portions(landing, "text_lines", ["arrived_at", "line_id"], start, cuts)
     found = landing.result("tokens")
     assert_same_rows(spark_rows(found), spark_rows(text_jobs.first_seen_flags(spark, folder).select(found.columns)))
+
+
+@pytest.mark.parametrize("cuts", CUTS)
+def test_archive_holds_every_reading_once(spark, cuts):
+    pick = random.Random(9)
+    rows = []
+    for i in range(120):
+        hours_late = pick.choice([0, 0, 1, 30])
+        new = (1 + i % 2, pick.choice(["a", "a ", "é"]), BASE_MS + 60_000 * i - 3_600_000 * hours_late, pick.choice([None, 1, 2]))
+        rows.append((i + 1, *(pick.choice(rows)[1:5] if i % 3 == 2 else new), at(60 * (i // 2))))
+    folder = write_tables(spark, {"water_readings": rows})
+    landing = Landing(spark, folder)
+    start = lambda: live.archive_stream(landing.stream("water_readings"), landing.sink, landing.checkpoint, available_now=True)
+    run_in_portions(landing, "water_readings", ["arrived_at", "reading_id"], start, cuts)
+    found = landing.result("archive")
+    assert_same_rows(spark_rows(found), sql_rows(duck_for(folder), READINGS_ARCHIVE_SQL, found.columns))
+    hour = spark.read.parquet(f"{landing.sink}/archive").where(f"hour_start = {BASE_MS}")
+    assert "hour_start" in hour._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("PushedFilters")[0]

@@ -1,16 +1,16 @@
 """Reference SQL (DuckDB dialect) for the ingest, order, label, score, message, keyed-time and stock jobs."""
 
-_ORDER_FIELDS = """
+ORDER_FIELDS = """
 parsed AS (
   SELECT line_id, arrived_at, f[1] AS orderId, CAST(trim(f[2]) AS BIGINT) AS price,
          CAST(trim(f[3]) AS BIGINT) AS type, CAST(trim(f[4]) AS BIGINT) AS utime
   FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM order_lines)
 )"""
 
-ORDER_INGEST_SQL = f"WITH {_ORDER_FIELDS} SELECT line_id, orderId, price, type, utime FROM parsed"
+ORDER_INGEST_SQL = f"WITH {ORDER_FIELDS} SELECT line_id, orderId, price, type, utime FROM parsed"
 
 ORDER_LATEST_VERSIONS_SQL = f"""
-WITH {_ORDER_FIELDS}
+WITH {ORDER_FIELDS}
 SELECT orderId, price, type, utime, line_id FROM (
   SELECT *, row_number() OVER (PARTITION BY orderId ORDER BY utime DESC, arrived_at DESC, line_id DESC) AS r
   FROM parsed
@@ -18,7 +18,7 @@ SELECT orderId, price, type, utime, line_id FROM (
 """
 
 DISTINCT_ORDERS_PER_LATEST_TYPE_SQL = f"""
-WITH {_ORDER_FIELDS},
+WITH {ORDER_FIELDS},
 latest AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY orderId ORDER BY utime DESC, arrived_at DESC, line_id DESC) AS r
@@ -29,7 +29,7 @@ SELECT type, count(DISTINCT orderId) AS order_count FROM latest GROUP BY type
 """
 
 ORDER_TYPE_COUNT_CHANGES_SQL = f"""
-WITH {_ORDER_FIELDS},
+WITH {ORDER_FIELDS},
 marked AS (
   SELECT *, coalesce(utime >= max(utime) OVER w1, true) AS replacing FROM parsed
   WINDOW w1 AS (PARTITION BY orderId ORDER BY arrived_at, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

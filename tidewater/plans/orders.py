@@ -88,3 +88,22 @@ def type_count_changes(versions: DataFrame) -> DataFrame:
 
 def order_type_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return type_count_changes(order_versions(spark, data_dir))
+
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validity_periods(order_versions(spark, data_dir))
+
+
+def validity_periods(versions: DataFrame) -> DataFrame:
+    """Periods in which an order's price and type stayed the same, the last one open.
+
+    Versions take their place by utime, however late they arrive; of those with one utime the
+    last to arrive counts.
+    """
+    latest = F.max_by(F.struct("price", "type"), F.struct(*ORDER)).alias("state")
+    states = versions.groupBy("orderId", "utime").agg(latest)
+    scanned = running(states, ["utime", "orderId"], [Running("before", "last", "state", inclusive=False)], keys=["orderId"])
+    starts = scanned.where(~F.col("before").eqNullSafe(F.col("state"))).select("orderId", F.col("utime").alias("valid_from"), "state")
+    later = Running("valid_to", "min", "valid_from", inclusive=False)
+    periods = running(starts, [F.col("valid_from").desc(), F.col("orderId")], [later], keys=["orderId"])
+    return periods.select("orderId", "valid_from", "valid_to", "state.price", "state.type")

@@ -74,3 +74,28 @@ def price_bars(ticks: DataFrame, size_ms: int = 60000) -> DataFrame:
         F.min_by("stock_price", order).alias("open"), F.max("stock_price").alias("high"),
         F.min("stock_price").alias("low"), F.max_by("stock_price", order).alias("close"), F.count("*").alias("ticks"),
     )
+
+
+def stock_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deepest_losses(priced_ticks(spark, data_dir))
+
+
+def deepest_losses(ticks: DataFrame) -> DataFrame:
+    """Each stock's deepest fall from an earlier peak, relative to the peak, and when the price was back there.
+
+    The peak before a tick is a running maximum, so a hot stock is spread over tasks. Equally
+    deep falls go by the earliest trough, then the latest peak. Prices that aren't positive don't count.
+    """
+    priced = ticks.where("stock_price > 0").select("stock_name", "stock_price", *ORDER)
+    peak = Running("peak", "max", F.struct("stock_price", *ORDER), inclusive=False)
+    scanned = running(priced, ORDER, [peak], keys=["stock_name"])
+    depth = (F.col("peak.stock_price") - F.col("stock_price")) / F.col("peak.stock_price")
+    falls = scanned.where(F.col("stock_price") < F.col("peak.stock_price")).withColumn("depth", depth)
+    trough = F.struct("time", "tick_id", "stock_price", "peak", "depth")
+    deepest = falls.groupBy("stock_name").agg(F.min_by(trough, F.struct(-F.col("depth"), *ORDER)).alias("trough"))
+    back = (F.struct(*ORDER) > F.struct("trough.time", "trough.tick_id")) & (F.col("stock_price") >= F.col("trough.peak.stock_price"))
+    recovered = priced.join(deepest, "stock_name").where(back).groupBy("stock_name").agg(F.min("time").alias("recovered_time"))
+    return deepest.join(recovered, "stock_name", "left").select(
+        "stock_name", F.col("trough.peak.time").alias("peak_time"), F.col("trough.peak.stock_price").alias("peak_price"),
+        F.col("trough.time").alias("trough_time"), F.col("trough.stock_price").alias("trough_price"), "trough.depth", "recovered_time",
+    )

@@ -224,3 +224,19 @@ SELECT line_id,
        regexp_matches(value, '^[0-9]') AS digit_start
 FROM text_lines
 """
+
+TRENDING_WORDS_SQL = f"""
+WITH {_WORDS},
+counts AS (
+  SELECT CAST(floor((epoch_us(arrived_at) // 1000) / 600000) AS BIGINT) * 600000 AS s, word, count(*) AS cnt
+  FROM words GROUP BY ALL
+),
+pairs AS (
+  SELECT a.s, a.word, a.cnt, coalesce(b.cnt, 0) AS prev_cnt
+  FROM counts a LEFT JOIN counts b ON b.word = a.word AND b.s = a.s - 600000
+  WHERE a.s - 600000 IN (SELECT s FROM counts)
+),
+scored AS (SELECT *, (cnt - prev_cnt) * (cnt - prev_cnt) / (cnt + prev_cnt) AS score FROM pairs WHERE cnt > prev_cnt)
+SELECT s AS window_start, row_number() OVER (PARTITION BY s ORDER BY score DESC, word) AS rank, word, cnt, prev_cnt, score
+FROM scored QUALIFY rank <= 10
+"""

@@ -229,3 +229,28 @@ def first_seen_stream(lines: DataFrame, sink_dir: str, checkpoint_dir: str, avai
 
     feeds = {"tokens": tokens, "unseen": tokens.select("token").dropDuplicates()}
     return run_portions(feeds, step, {}, sink_dir, checkpoint_dir, available_now)
+
+
+#: Rows equal in these are deliveries of one reading.
+READING_IDENTITY = ["channel", "sensor_id", "ts_ms", "vc"]
+
+
+def archive_stream(
+    readings: DataFrame, sink_dir: str, checkpoint_dir: str, size_ms: int = 3600000, available_now: bool = False
+) -> StreamingQuery:
+    """Every reading once, as first delivered, in ``sink_dir/archive``, a table partitioned by hour of event time.
+
+    Readings archived are kept by Spark's own removal of duplicates for as long as the stream
+    lives, so that no delivery is too late to be recognised, and no reading too late to be kept.
+    """
+
+    def step(portion: Portion) -> Outcome:
+        unseen = portion.rows["unseen"].toDF(*(f"new_{name}" for name in READING_IDENTITY))
+        same = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in READING_IDENTITY]
+        first = F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
+        fresh = portion.rows["readings"].groupBy(*READING_IDENTITY).agg(first).join(unseen, same, "left_semi")
+        hour = window_start(F.col("ts_ms"), size_ms).alias("hour_start")
+        return Outcome({"archive": fresh.select("first.reading_id", hour, *READING_IDENTITY, "first.arrived_at")}, partition_by=("hour_start",))
+
+    feeds = {"readings": readings, "unseen": readings.select(*READING_IDENTITY).dropDuplicates()}
+    return run_portions(feeds, step, {}, sink_dir, checkpoint_dir, available_now)

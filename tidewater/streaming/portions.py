@@ -37,11 +37,12 @@ class Portion:
 
 @dataclass
 class Outcome:
-    """Rows to deliver by the name of their sink, and the state for the next portion."""
+    """Rows to deliver by the name of their sink, in partitions if asked for, and the state for the next portion."""
 
     deliver: dict[str, DataFrame]
     tables: dict[str, DataFrame] = field(default_factory=dict)
     values: dict[str, Any] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
 
 def end_feed(spark: SparkSession, landing_dir: str, schema: str) -> None:
@@ -83,7 +84,7 @@ def run_portions(
         rows = {name: batch.where((F.col("input") == name) & ~is_last).select(f"{name}.*") for name in inputs}
         outcome = step(Portion(rows, kept, values, ended))
         for name, df in outcome.deliver.items():
-            df.write.mode("overwrite").parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
+            df.write.mode("overwrite").partitionBy(*outcome.partition_by).parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
         after = f"{state_dir}/{batch_id}"
         for name in tables:
             outcome.tables[name].write.mode("overwrite").parquet(f"{after}/{name}")
