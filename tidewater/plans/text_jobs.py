@@ -302,30 +302,39 @@ def window_joined_counts(tokens: DataFrame, tumble_ms: int = 5000, size_ms: int
     )
 
 
-def session_cogroups(tokens: DataFrame, gap: str = "3 seconds") -> DataFrame:
-    """Group both channels' running word counts per word into sessions.
+def session_parts(counted: DataFrame, gap_ms: int) -> DataFrame:
+    """Tokens with their running count ``rc``, folded per word and stretch of ``gap_ms``.
 
-    Each token carries its running count within its own channel.  Sessions use
-    Spark's session windows (records at most one gap apart merge), which are
-    merged after the shuffle by word.
+    Tokens of a stretch are never more than the gap apart, so they are of one session. This
+    partial aggregate leaves even the most frequent word few rows to be merged in order.
     """
-    counted = with_running_count(tokens, "token", name="rc", keys=("channel",))
-    sessions = counted.groupBy(
-        F.col("token").alias("word"),
-        F.session_window(F.timestamp_millis(F.col("t_ms")), gap).alias("s"),
-    ).agg(
+    return counted.groupBy(F.col("token").alias("word"), window_start(F.col("t_ms"), gap_ms).alias("stretch")).agg(
+        F.min("t_ms").alias("first_ms"),
+        F.max("t_ms").alias("last_ms"),
         F.count_if(F.col("channel") == 1).alias("left_n"),
         F.count_if(F.col("channel") == 2).alias("right_n"),
         F.sum("rc").cast("bigint").alias("total"),
+    ).drop("stretch")
+
+
+def merged_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
+    """Parts of sessions that are at most one gap apart, merged per word."""
+    lasts = F.make_interval(secs=((F.col("last_ms") - F.col("first_ms") + gap_ms) / 1000).cast("decimal(18,6)"))
+    sessions = parts.groupBy("word", F.session_window(F.timestamp_millis("first_ms"), lasts).alias("s")).agg(
+        *(F.sum(name).alias(name) for name in ("left_n", "right_n", "total"))
     )
-    return sessions.select(
-        "word",
-        F.unix_millis(F.col("s.start")).alias("session_start"),
-        F.unix_millis(F.col("s.end")).alias("session_end"),
-        "left_n",
-        "right_n",
-        "total",
-    )
+    start, end = F.unix_millis("s.start").alias("session_start"), F.unix_millis("s.end").alias("session_end")
+    return sessions.select("word", start, end, "left_n", "right_n", "total")
+
+
+def session_cogroups(tokens: DataFrame, gap_ms: int = 3000) -> DataFrame:
+    """Group both channels' running word counts per word into sessions.
+
+    Each token carries its running count within its own channel. Sessions are Spark's session
+    windows (records at most one gap apart merge).
+    """
+    counted = with_running_count(tokens, "token", name="rc", keys=("channel",))
+    return merged_sessions(session_parts(counted, gap_ms), gap_ms)
 
 
 # ---------------------------------------------------------------- jobs over the recorded feed
