@@ -240,17 +240,19 @@ def archive_stream(
 ) -> StreamingQuery:
     """Every reading once, as first delivered, in ``sink_dir/archive``, a table partitioned by hour of event time.
 
-    Readings archived are kept by Spark's own removal of duplicates for as long as the stream
-    lives, so that no delivery is too late to be recognised, and no reading too late to be kept.
+    New readings are looked up in the archive itself, in the hours that they belong to, so
+    that no delivery is too late to be recognised, and no reading too late to be kept.
     """
 
     def step(portion: Portion) -> Outcome:
-        unseen = portion.rows["unseen"].toDF(*(f"new_{name}" for name in READING_IDENTITY))
-        same = [F.col(name).eqNullSafe(F.col(f"new_{name}")) for name in READING_IDENTITY]
         first = F.min(F.struct(*ARRIVAL_ORDER)).alias("first")
-        fresh = portion.rows["readings"].groupBy(*READING_IDENTITY).agg(first).join(unseen, same, "left_semi")
         hour = window_start(F.col("ts_ms"), size_ms).alias("hour_start")
-        return Outcome({"archive": fresh.select("first.reading_id", hour, *READING_IDENTITY, "first.arrived_at")}, partition_by=("hour_start",))
-
-    feeds = {"readings": readings, "unseen": readings.select(*READING_IDENTITY).dropDuplicates()}
-    return run_portions(feeds, step, {}, sink_dir, checkpoint_dir, available_now)
+        fresh = portion.rows["readings"].groupBy(*READING_IDENTITY).agg(first).select("first.reading_id", hour, *READING_IDENTITY, "first.arrived_at")
+        span = portion.rows["readings"].agg(F.min(hour), F.max(hour)).first()
+        archived = portion.delivered("archive", "channel int, sensor_id string, ts_ms bigint, vc int, hour_start bigint")
+        archived = archived.where(F.col("hour_start").between(*span) | F.col("hour_start").isNull())
+        archived = archived.select(*(F.col(name).alias(f"old_{name}") for name in READING_IDENTITY))
+        same = [F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in READING_IDENTITY]
+        return Outcome({"archive": fresh.join(archived, same, "left_anti")}, partition_by=("hour_start",))
+
+    return run_portions({"readings": readings}, step, {}, sink_dir, checkpoint_dir, available_now)

@@ -27,12 +27,16 @@ from tidewater.streaming.jobs import CHECKPOINT_EVERY
 
 @dataclass
 class Portion:
-    """The new rows of each input, the state tables and small values kept so far, and the inputs that have ended."""
+    """The new rows of each input, the state tables and small values kept so far, and the inputs that have ended.
+
+    ``delivered(name, schema)`` reads what earlier portions delivered to a sink.
+    """
 
     rows: dict[str, DataFrame]
     tables: dict[str, DataFrame]
     values: dict[str, Any]
     ended: set[str]
+    delivered: Callable[[str, str], DataFrame]
 
 
 @dataclass
@@ -74,6 +78,13 @@ def run_portions(
         else:
             kept = {name: spark.createDataFrame([], schema) for name, schema in tables.items()}
             values = {}
+
+        def delivered(name: str, schema: str) -> DataFrame:
+            if not batch_id:
+                return spark.createDataFrame([], schema)
+            earlier = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{sink_dir}/{name}")
+            return earlier.where(F.col("batch_id") < batch_id).drop("batch_id")
+
         last = {name: reduce(lambda a, b: a & b, [F.col(name)[c].isNull() for c in df.columns]) for name, df in inputs.items()}
         is_last = reduce(lambda a, b: a | b, [(F.col("input") == name) & end for name, end in last.items()])
         present = batch.groupBy("input").agg(F.bool_or(is_last).alias("ends"), F.bool_or(~is_last).alias("goes_on")).collect()
@@ -82,7 +93,7 @@ def run_portions(
             raise ValueError(f"rows after the end of {', '.join(late)}")
         ended |= {row["input"] for row in present if row["ends"]}
         rows = {name: batch.where((F.col("input") == name) & ~is_last).select(f"{name}.*") for name in inputs}
-        outcome = step(Portion(rows, kept, values, ended))
+        outcome = step(Portion(rows, kept, values, ended, delivered))
         for name, df in outcome.deliver.items():
             df.write.mode("overwrite").partitionBy(*outcome.partition_by).parquet(f"{sink_dir}/{name}/batch_id={batch_id}")
         after = f"{state_dir}/{batch_id}"
