@@ -85,22 +85,23 @@ def first_words_folded(counts: DataFrame, n: int = 3) -> DataFrame:
     return fold_words(counts.orderBy("word").limit(n))
 
 
-def first_occurrence_flags(tokens: DataFrame, unseen: DataFrame | None = None) -> DataFrame:
-    """Flag the first occurrence of each token, or only of those in ``unseen`` (one column, ``token``).
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """Each token of ``lines`` with the place where it first occurs, from a partial aggregate."""
+    firsts = token_rows(lines).groupBy("token").agg(F.min(F.struct(*TOKEN_ORDER)).alias("f"))
+    return firsts.select("token", "f.line_id", "f.pos")
 
-    The first position of every word comes from a partial aggregate, and is
-    joined back on the unique ``(line_id, pos)``, so a very frequent word never
-    concentrates in one task.
+
+def first_occurrence_flags(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each token of ``lines``, flagged if its place is one of ``firsts``.
+
+    The places are gathered per line and joined to the lines before these are split, so that
+    lines are shuffled, not their tokens, and a very frequent word never concentrates in one task.
     """
-    firsts = tokens.groupBy("token").agg(F.min(F.struct(*TOKEN_ORDER)).alias("f"))
-    if unseen is not None:
-        firsts = firsts.join(unseen, "token", "left_semi")
-    firsts = firsts.select(
-        F.col("f.line_id").alias("line_id"), F.col("f.pos").alias("pos"), F.lit(True).alias("is_first")
-    )
-    return tokens.join(firsts, ["line_id", "pos"], "left").select(
-        "line_id", "pos", F.col("token").alias("word"), F.coalesce("is_first", F.lit(False)).alias("is_first")
-    )
+    places = firsts.groupBy("line_id").agg(F.collect_set("pos").alias("firsts"))
+    marked = lines.select("line_id", "value").join(places, "line_id", "left")
+    tokens = explode_tokens(marked, delimited_tokens(F.col("value")), ["line_id", "firsts"])
+    is_first = F.coalesce(F.array_contains("firsts", F.col("pos")), F.lit(False))
+    return tokens.select("line_id", "pos", F.col("token").alias("word"), is_first.alias("is_first"))
 
 
 def running_word_counts(words: DataFrame) -> DataFrame:
@@ -372,7 +373,8 @@ def global_reduce_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_seen_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_occurrence_flags(delimited_token_rows(spark, data_dir))
+    lines = text_lines(spark, data_dir)
+    return first_occurrence_flags(lines, first_occurrences(lines))
 
 
 def file_word_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tidewater.operators.timers import PRICE_ALERT_SCHEMA, PriceAlertState
 from tidewater.operators.watermark import lateness_class, with_max_seen
 from tidewater.plans.ingest import alerts_above_threshold
 from tidewater.plans.sensors import ARRIVAL_ORDER, arrival_timers
-from tidewater.plans.text_jobs import first_occurrence_flags, token_rows
+from tidewater.plans.text_jobs import first_occurrence_flags, first_occurrences
 from tidewater.session import pinned
 from tidewater.streaming.portions import Outcome, Portion, run_portions
 
@@ -218,17 +218,16 @@ def price_alert_stream(
 def first_seen_stream(lines: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Each token of a stream of text lines, and whether its word is seen for the first time.
 
-    Words seen are kept by Spark's own removal of duplicates, in whose state store a word is
-    written once, when it is new. Flagged tokens land in ``sink_dir/tokens``.
+    Flagged tokens land in ``sink_dir/tokens``. Words land in ``sink_dir/words`` once, when they
+    are new; there the next portions look up what has been seen.
     """
-    tokens = token_rows(lines).select("line_id", "pos", "token", "arrived_at")
 
     def step(portion: Portion) -> Outcome:
-        flagged = first_occurrence_flags(portion.rows["tokens"], unseen=portion.rows["unseen"])
-        return Outcome({"tokens": flagged})
+        fresh, seen = portion.rows["lines"], portion.delivered("words", "token string")
+        firsts = pinned(first_occurrences(fresh).join(seen, "token", "left_anti"))
+        return Outcome({"tokens": first_occurrence_flags(fresh, firsts), "words": firsts.select("token")})
 
-    feeds = {"tokens": tokens, "unseen": tokens.select("token").dropDuplicates()}
-    return run_portions(feeds, step, {}, sink_dir, checkpoint_dir, available_now)
+    return run_portions({"lines": lines.select("line_id", "value", "arrived_at")}, step, {}, sink_dir, checkpoint_dir, available_now)
 
 
 #: Rows equal in these are deliveries of one reading.
