@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.windows import window_start
+from tidewater.operators.scan import Running, running
 from tidewater.operators.timers import PRICE_ALERT_SCHEMA, PriceAlertState
 from tidewater.operators.watermark import lateness_class, with_max_seen
 from tidewater.plans.ingest import alerts_above_threshold
 from tidewater.plans.sensors import ARRIVAL_ORDER, arrival_timers
-from tidewater.plans.text_jobs import first_occurrence_flags, first_occurrences
+from tidewater.plans.text_jobs import TOKEN_ORDER, first_occurrence_flags, first_occurrences, merged_sessions, session_parts, token_rows
 from tidewater.session import pinned
 from tidewater.streaming.portions import Outcome, Portion, run_portions
 
@@ -230,6 +231,38 @@ def first_seen_stream(lines: DataFrame, sink_dir: str, checkpoint_dir: str, avai
     return run_portions({"lines": lines.select("line_id", "value", "arrived_at")}, step, {}, sink_dir, checkpoint_dir, available_now)
 
 
+def session_stream(
+    lines: DataFrame, sink_dir: str, checkpoint_dir: str, gap_ms: int = 3000, available_now: bool = False
+) -> StreamingQuery:
+    """Both channels' running word counts grouped per word into sessions, which land in ``sink_dir/sessions`` once over.
+
+    The clock is the latest arrival. Counts go on from those kept: these come before all new
+    tokens in one ordered scan, so that a frequent word is spread over tasks.
+    """
+
+    def step(portion: Portion) -> Outcome:
+        ended = "lines" in portion.ended
+        tokens = token_rows(portion.rows["lines"]).withColumn("n", F.lit(1).cast("bigint"))
+        clock = _greatest(portion.rows["lines"], F.unix_millis("arrived_at"), portion.values.get("clock"))
+        both = tokens.unionByName(portion.tables["counts"], allowMissingColumns=True)
+        counted = running(both, TOKEN_ORDER, [Running("rc", "sum", "n")], keys=["channel", "token"])
+        parts = session_parts(counted.where("t_ms is not null"), gap_ms).unionByName(portion.tables["open"])
+        sessions = pinned(merged_sessions(parts, gap_ms))
+        over = F.lit(ended) | F.coalesce(F.col("session_end") < F.lit(clock).cast("bigint"), F.lit(False))
+        still_open = sessions.where(~over).select(
+            "word", F.col("session_start").alias("first_ms"), (F.col("session_end") - gap_ms).alias("last_ms"), "left_n", "right_n", "total"
+        )
+        counts = both.groupBy("channel", "token").agg(F.sum("n").alias("n"))
+        return Outcome({"sessions": sessions.where(over)}, {"counts": counts, "open": still_open}, {"clock": clock})
+
+    state = {
+        "counts": "channel int, token string, n bigint",
+        "open": "word string, first_ms bigint, last_ms bigint, left_n bigint, right_n bigint, total bigint",
+    }
+    feed = {"lines": lines.select("line_id", "channel", "value", "arrived_at")}
+    return run_portions(feed, step, state, sink_dir, checkpoint_dir, available_now)
+
+
 #: Rows equal in these are deliveries of one reading.
 READING_IDENTITY = ["channel", "sensor_id", "ts_ms", "vc"]
 
