@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import tempfile
 
@@ -13,7 +14,7 @@ from tests.tables import BASE_MS, at, text_lines, write_tables
 from tidewater.plans import ingest, sensors, stocks, text_jobs
 from tidewater.plans.series_sql import READINGS_ARCHIVE_SQL
 from tidewater.sources.tables import SCHEMAS, read_table
-from tidewater.streaming import live
+from tidewater.streaming import jobs, live
 from tidewater.streaming.portions import end_feed
 from tidewater.streaming.sources import landed_feed
 
@@ -153,6 +154,7 @@ def test_first_seen_flags(spark, cuts):
     run_in_portions(landing, "text_lines", ["arrived_at", "line_id"], start, cuts)
     found = landing.result("tokens")
     assert_same_rows(spark_rows(found), spark_rows(text_jobs.first_seen_flags(spark, folder).select(found.columns)))
+    assert not os.path.exists(f"{landing.checkpoint}/state")  # words are looked up in the table delivered
 
 
 @pytest.mark.parametrize("cuts", CUTS)
@@ -169,5 +171,29 @@ def test_archive_holds_every_reading_once(spark, cuts):
     run_in_portions(landing, "water_readings", ["arrived_at", "reading_id"], start, cuts)
     found = landing.result("archive")
     assert_same_rows(spark_rows(found), sql_rows(duck_for(folder), READINGS_ARCHIVE_SQL, found.columns))
+    assert not os.path.exists(f"{landing.checkpoint}/state")  # readings are looked up in the archive
     hour = spark.read.parquet(f"{landing.sink}/archive").where(f"hour_start = {BASE_MS}")
     assert "hour_start" in hour._jdf.queryExecution().executedPlan().toString().split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+@pytest.mark.parametrize("cuts", CUTS)
+def test_sessions(spark, cuts):
+    pick = random.Random(10)
+    values = [" ".join(pick.choices(["a", "A", "b", "", "c"], k=pick.randrange(5))) for _ in range(80)]
+    lines = text_lines(values, [1.5 * (i // 2) for i in range(80)], [pick.choice([1, 2]) for _ in range(80)])
+    folder = write_tables(spark, {"text_lines": lines})
+    landing = Landing(spark, folder)
+    start = lambda: live.session_stream(landing.stream("text_lines"), landing.sink, landing.checkpoint, available_now=True)
+    run_in_portions(landing, "text_lines", ["arrived_at", "line_id"], start, cuts)
+    found = landing.result("sessions")
+    assert_same_rows(spark_rows(found), spark_rows(text_jobs.session_cogroup_word_counts(spark, folder).select(found.columns)))
+
+
+def test_running_sums_need_no_task_for_a_whole_sensor(spark, readings):
+    landing = Landing(spark, readings)
+    for land in landing.parts("water_readings", ["arrived_at", "reading_id"], 2):
+        land()
+        jobs.running_sensor_sum(spark, f"{landing.root}/water_readings", landing.sink, landing.checkpoint, available_now=True).awaitTermination()
+    found = landing.result("sums")
+    assert_same_rows(spark_rows(found), spark_rows(sensors.keyed_running_sum(spark, readings).select(found.columns)))
+    assert not os.path.exists(f"{landing.checkpoint}/state")

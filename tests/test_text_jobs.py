@@ -122,3 +122,17 @@ def test_rendered_counts_are_written_as_text_files(spark, tmp_path):
     write_text(rendered, "rendered", out)
     lines = sorted(r.value for r in spark.read.text(out).collect())
     assert lines == ['{ Word: "dog", Cnt:1}', '{ Word: "dog", Cnt:2}']
+
+
+def test_first_seen_flags_join_lines_not_tokens(spark):
+    folder = write_tables(spark, {"text_lines": text_lines(["a b a"])})
+    plan = text_jobs.first_seen_flags(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Join")
+
+
+def test_a_frequent_word_leaves_few_rows_to_merge_into_sessions(spark):
+    folder = write_tables(spark, {"text_lines": text_lines(["a " * 50] * 100, [i / 20 for i in range(100)])})
+    counted = text_jobs.with_running_count(text_jobs.delimited_token_rows(spark, folder), "token", "rc", ("channel",))
+    assert text_jobs.session_parts(counted, 3000).count() == 2
+    (row,) = text_jobs.session_cogroup_word_counts(spark, folder).collect()
+    assert (row.left_n, row.total) == (5000, 5000 * 5001 // 2)

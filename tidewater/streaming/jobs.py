@@ -56,15 +56,12 @@ def capture_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoi
 
 
 def running_sensor_sum(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = False,
-                       state_partitions: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Per-sensor running level sum on landed readings, restartable from its checkpoint."""
+    from tidewater.streaming.live import running_sum_stream
+
     readings = landed_feed(spark, landing_dir, "water_readings", max_files_per_trigger)
-    sums = running_total_stream(
-        readings.select("reading_id", "sensor_id", "ts_ms", "vc", "arrived_at"),
-        key="sensor_id", order=["arrived_at", "reading_id"], ids=["reading_id"], value="vc", stamp="ts_ms",
-    )
-    return _start(sums, sink_dir, checkpoint_dir, "parquet", available_now, state_partitions=state_partitions)
+    return running_sum_stream(readings, sink_dir, checkpoint_dir, available_now)
 
 
 def running_word_count_text(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,

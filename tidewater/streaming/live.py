@@ -263,6 +263,24 @@ def session_stream(
     return run_portions(feed, step, state, sink_dir, checkpoint_dir, available_now)
 
 
+def running_sum_stream(readings: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
+    """Per sensor, the running sum of levels and the first reading's time, for each reading, in ``sink_dir/sums``.
+
+    Sums kept come before all new readings in one ordered scan, so that a busy sensor is spread over tasks.
+    """
+
+    def step(portion: Portion) -> Outcome:
+        fresh = portion.rows["readings"].withColumn("level", F.coalesce("vc", F.lit(0)).cast("bigint")).drop("vc")
+        both = fresh.unionByName(portion.tables["sums"], allowMissingColumns=True)
+        sums = [Running("vc_sum", "sum", "level"), Running("first_ms", "first", "ts_ms")]
+        summed = running(both, ARRIVAL_ORDER, sums, keys=["sensor_id"]).where("reading_id is not null")
+        kept = both.groupBy("sensor_id").agg(F.min_by("ts_ms", F.struct(*ARRIVAL_ORDER)).alias("ts_ms"), F.sum("level").alias("level"))
+        return Outcome({"sums": summed.select("reading_id", "sensor_id", F.col("first_ms").alias("ts_ms"), "vc_sum")}, {"sums": kept})
+
+    feed = {"readings": readings.select("reading_id", "sensor_id", "ts_ms", "vc", "arrived_at")}
+    return run_portions(feed, step, {"sums": "sensor_id string, ts_ms bigint, level bigint"}, sink_dir, checkpoint_dir, available_now)
+
+
 #: Rows equal in these are deliveries of one reading.
 READING_IDENTITY = ["channel", "sensor_id", "ts_ms", "vc"]
 
