@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.tables import BASE_MS, text_lines, write_tables
 from tidewater.plans import text_jobs
 
@@ -136,3 +138,11 @@ def test_a_frequent_word_leaves_few_rows_to_merge_into_sessions(spark):
     assert text_jobs.session_parts(counted, 3000).count() == 2
     (row,) = text_jobs.session_cogroup_word_counts(spark, folder).collect()
     assert (row.left_n, row.total) == (5000, 5000 * 5001 // 2)
+
+
+def test_long_repeats_of_a_frequent_token_lie_in_all_tasks(spark):
+    folder = write_tables(spark, {"text_lines": text_lines(["often"] * 2000)})
+    repeats = text_jobs.running_reduce_concat(spark, folder)
+    sizes = [r[1] for r in repeats.groupBy(F.spark_partition_id()).agg(F.sum(F.length("word"))).collect()]
+    assert sum(sizes) == 5 * 2000 * 2001 // 2
+    assert max(sizes) < sum(sizes) / 4
