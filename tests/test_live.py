@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_for, spark_rows, sql_rows
 from tests.tables import BASE_MS, at, text_lines, write_tables
+from tidewater.operators.timers import PriceAlertState
 from tidewater.plans import ingest, sensors, stocks, text_jobs
 from tidewater.plans.series_sql import READINGS_ARCHIVE_SQL
 from tidewater.sources.tables import SCHEMAS, read_table
@@ -128,6 +130,16 @@ def test_price_alerts(spark, cuts):
     assert_same_rows(spark_rows(found), spark_rows(stocks.rising_price_alerts(spark, folder).select(found.columns)))
 
 
+def test_ticks_pass_open_timers_without_a_look_at_each():
+    state, fired = PriceAlertState("A", delay_ms=200_000), []
+    started = time.process_time()
+    for moment in range(200_000):
+        state.tick(moment, 1, fired)
+    assert time.process_time() - started < 20
+    state.fire_due(fired, None)
+    assert [at for _, at, _ in fired] == list(range(200_001, 400_000))
+
+
 def test_a_tick_too_late_fails_the_stream(spark):
     landing = Landing(spark, write_tables(spark, {"stock_ticks": [(1, "x", 5, 10_000), (2, "x", 6, 20_000), (3, "x", 7, 16_000)]}))
     for land in landing.parts("stock_ticks", ["tick_id"], 3):

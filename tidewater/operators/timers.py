@@ -9,6 +9,7 @@ that state, not by the size of the key's history.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +21,10 @@ PRICE_ALERT_SCHEMA = "stock_name string, fire_time bigint, prices array<bigint>"
 
 @dataclass
 class PriceAlertState:
-    """Per-stock state of the rising-price alert."""
+    """Per-stock state of the rising-price alert.
+
+    Ticks come in order of time, so ``armed`` ascends, and the remembered timer is its last one.
+    """
 
     key: str
     delay_ms: int
@@ -28,16 +32,13 @@ class PriceAlertState:
     max_time: int | None = None
     buffer: list[int] = field(default_factory=list)
     remembered: int | None = None
-    armed: set[int] = field(default_factory=set)
+    armed: deque[int] = field(default_factory=deque)
 
     def fire_due(self, out: list[tuple[str, int, list[int]]], until: int | None) -> None:
-        for t in sorted(self.armed):
-            if until is not None and t > until:
-                break
-            out.append((self.key, t, list(self.buffer)))
+        while self.armed and (until is None or self.armed[0] <= until):
+            out.append((self.key, self.armed.popleft(), list(self.buffer)))
             self.buffer.clear()
             self.remembered = None
-            self.armed.discard(t)
 
     def tick(self, time: int, price: int, out: list[tuple[str, int, list[int]]]) -> None:
         if self.last_price is None:
@@ -46,11 +47,12 @@ class PriceAlertState:
             self.buffer.append(price)
             if price < self.last_price:
                 if self.remembered is not None:
-                    self.armed.discard(self.remembered)
+                    self.armed.pop()
                     self.remembered = None
             else:
                 timer = time + self.delay_ms
-                self.armed.add(timer)
+                if not self.armed or self.armed[-1] != timer:
+                    self.armed.append(timer)
                 self.remembered = timer
             self.last_price = price
         self.max_time = time if self.max_time is None else max(self.max_time, time)

@@ -9,7 +9,7 @@ Feeds are delivered in their arrival order and end with
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import deque
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -163,7 +163,7 @@ def _advance_prices(delay_ms: int, ended: bool):
         state = PriceAlertState(key[0], delay_ms)
         for row in saved.itertuples():
             state.last_price, state.max_time, state.remembered = map(optional, (row.last_price, row.max_time, row.remembered))
-            state.armed, state.buffer = set(map(int, row.armed)), list(map(int, row.buffer))
+            state.armed, state.buffer = deque(map(int, row.armed)), list(map(int, row.buffer))
         fired: list[tuple[str, int, list[int]]] = []
         ticks = ticks.sort_values(["time", "tick_id"])
         for time, price in zip(ticks["time"], ticks["stock_price"], strict=True):
@@ -171,7 +171,7 @@ def _advance_prices(delay_ms: int, ended: bool):
         if ended:
             state.fire_due(fired, None)
         rows = [(time, prices, name, None, None, None, None, None) for name, time, prices in fired]
-        rows.append((None, None, key[0], state.last_price, state.max_time, state.remembered, sorted(state.armed), state.buffer))
+        rows.append((None, None, key[0], state.last_price, state.max_time, state.remembered, list(state.armed), state.buffer))
         return pd.DataFrame(rows, columns=columns, dtype=object)
 
     return advance
