@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
@@ -43,6 +44,19 @@ def test_codes_equal_the_library():
         assert decoded == codec.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_encoding_remembers_little_of_each_word():
+    codec = WordCodec(vocabulary_text(word_vocabulary()))
+    pick = random.Random(4)
+    words = {"".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(20000)}
+    text = " ".join(words)
+    tracemalloc.start()
+    try:
+        codec.encode([text])
+        assert tracemalloc.get_traced_memory()[0] < 180 * len(words)
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 16, 17, 64, 300])
 def test_merges_take_the_leftmost_lowest_rank(n):
     pick = random.Random(n)

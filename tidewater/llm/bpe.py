@@ -13,6 +13,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -177,9 +178,11 @@ class WordCodec:
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
-        self.normalise = Tokenizer.from_str(definition).normalizer.normalize_str
+        spec["model"] |= {"vocab": {}, "merges": []}
+        self.normalise = Tokenizer.from_str(json.dumps(spec)).normalizer.normalize_str
         self.pairs = PairRanks(self.ranks, self.merged)
-        self.known: dict[str, tuple[str, str]] = {}
+        self.known: dict[str, tuple[str, str]] | dict[str, bytes] = {}
+        self.packed = False
         self.held = REMEMBERED_CHARS
 
     def _folded(self, text: str) -> str:
@@ -199,6 +202,12 @@ class WordCodec:
                 found += [folded] if _SEPARATORS.search(folded) else folded.split()
         return found
 
+    def _value(self, codes: list[int]) -> tuple[str, str] | bytes:
+        """What is remembered of a word: its codes as 32-bit numbers, or these as decimals and its pieces."""
+        if self.packed:
+            return array("i", codes).tobytes()
+        return " ".join([self.digits[s] for s in codes]), " ".join([self.names[s] for s in codes])
+
     def _learn(self, chunks: set[str]) -> None:
         """Code stretches that are not known yet, each distinct word once."""
         words = {chunk: self.words.findall(chunk) for chunk in chunks}
@@ -217,29 +226,39 @@ class WordCodec:
             else:
                 some = [merge_pairs(word, self.ranks, self.merged) for word in some]
             for i, codes in zip(places, some, strict=True):
-                self.known[fresh[i]] = " ".join([self.digits[s] for s in codes]), " ".join([self.names[s] for s in codes])
+                self.known[fresh[i]] = self._value(codes)
         for chunk, parts in words.items():
             if parts != [chunk]:
                 known = [self.known[word] for word in parts]
-                self.known[chunk] = " ".join([ids for ids, _ in known]), " ".join([pieces for _, pieces in known])
+                self.known[chunk] = b"".join(known) if self.packed else tuple(map(" ".join, zip(*known))) or ("", "")
         self.held += sum(map(len, fresh)) + sum(map(len, words))
 
-    def recode(self, texts: list[str]) -> list[tuple[str, str]]:
-        """For each whole text its ids, as decimals joined by one space, and the text they decode to."""
-        if self.held >= REMEMBERED_CHARS:
-            self.known = {" " + token: (str(i), token) for token, i in self.special.items()}
+    def _known_stretches(self, texts: list[str], packed: bool) -> list[list[str]]:
+        """The stretches of each text, all of them in ``known`` from now on."""
+        if self.held >= REMEMBERED_CHARS or self.packed != packed:
+            self.packed = packed
+            self.known = {" " + token: self._value([i]) for token, i in self.special.items()}
             self.held = 0
-        known, coded = self.known, []
         stretches = [self._stretches(text) for text in texts]
-        self._learn({chunk for chunks in stretches for chunk in chunks if chunk not in known})
-        for chunks in stretches:
-            pairs = [pair for chunk in chunks if (pair := known[chunk])[0]]
+        self._learn({chunk for chunks in stretches for chunk in chunks if chunk not in self.known})
+        return stretches
+
+    def recode(self, texts: list[str]) -> list[tuple[str, str]]:
+        """For each whole text its ids, as decimals joined by one space, and the text they decode to."""
+        coded = []
+        for chunks in self._known_stretches(texts, packed=False):
+            pairs = [pair for chunk in chunks if (pair := self.known[chunk])[0]]
             coded.append((" ".join([ids for ids, _ in pairs]), " ".join([pieces for _, pieces in pairs])))
         return coded
 
+    def codes(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each whole text as an array of 32-bit numbers."""
+        stretches = self._known_stretches(texts, packed=True)
+        return [np.frombuffer(b"".join([self.known[chunk] for chunk in chunks]), np.int32) for chunks in stretches]
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of each whole text."""
-        return [list(map(int, ids.split())) for ids, _ in self.recode(texts)]
+        return [ids.tolist() for ids in self.codes(texts)]
 
     def decode(self, ids: list[int]) -> str:
         """The pieces of the ids, joined by one space; word ends stay marked."""
@@ -300,7 +319,7 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     ids; a column already named ``ids`` is replaced, all others stay.
     """
     return _mapped(
-        documents, vocabulary_text(vocabulary), "ids array<int>", lambda codec, texts: [(ids,) for ids in codec.encode(texts)]
+        documents, vocabulary_text(vocabulary), "ids array<int>", lambda codec, texts: [(ids,) for ids in codec.codes(texts)]
     )
 
 
