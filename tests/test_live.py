@@ -201,6 +201,20 @@ def test_sessions(spark, cuts):
     assert_same_rows(spark_rows(found), spark_rows(text_jobs.session_cogroup_word_counts(spark, folder).select(found.columns)))
 
 
+@pytest.mark.parametrize("cuts", CUTS)
+def test_window_pairs_equal_the_batch_join_without_a_state_store(spark, cuts):
+    pick = random.Random(14)
+    values = [" ".join(pick.choices(["a", "b", "c", "d", ""], k=3)) for _ in range(120)]
+    lines = text_lines(values, [1.5 * (i // 2) for i in range(120)], [pick.choice([1, 2]) for _ in range(120)])
+    folder = write_tables(spark, {"text_lines": lines})
+    landing = Landing(spark, folder)
+    start = lambda: live.window_pair_stream(landing.stream("text_lines"), landing.sink, landing.checkpoint, available_now=True)
+    run_in_portions(landing, "text_lines", ["arrived_at", "line_id"], start, cuts)
+    found = landing.result("pairs")
+    assert_same_rows(spark_rows(found), spark_rows(text_jobs.window_join_word_counts(spark, folder).select(found.columns)))
+    assert not os.path.exists(f"{landing.checkpoint}/state")
+
+
 def test_running_sums_need_no_task_for_a_whole_sensor(spark, readings):
     landing = Landing(spark, readings)
     for land in landing.parts("water_readings", ["arrived_at", "reading_id"], 2):

@@ -283,17 +283,26 @@ def sliding_sums_by_end(tokens: DataFrame, size_ms: int = 5000, slide_ms: int =
 # ---------------------------------------------------------------- two-input jobs
 
 
+def channel_word_counts(tokens: DataFrame, tumble_ms: int = 5000) -> DataFrame:
+    """Tokens counted per channel, word and tumbling window of arrival."""
+    return tokens.groupBy(
+        "channel", F.col("token").alias("word"), window_start(F.col("t_ms"), tumble_ms).alias("start")
+    ).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def window_joined_counts(tokens: DataFrame, tumble_ms: int = 5000, size_ms: int = 20000, slide_ms: int = 5000) -> DataFrame:
-    """Join both channels' tumbling word counts per word within sliding windows.
+    """Join both channels' tumbling word counts per word within sliding windows."""
+    return joined_in_windows(channel_word_counts(tokens, tumble_ms), tumble_ms, size_ms, slide_ms)
+
+
+def joined_in_windows(counts: DataFrame, tumble_ms: int, size_ms: int, slide_ms: int) -> DataFrame:
+    """Pairs of both channels' counts of a word that share a sliding window.
 
     A count is stamped at the last instant of its tumbling window and belongs
     to the sliding windows holding that instant; the join key is
     ``(word, sliding window)``, so even a frequent word meets only a few
     counts per side in one join group.  Pairs repeat once per shared window.
     """
-    counts = tokens.groupBy(
-        "channel", F.col("token").alias("word"), window_start(F.col("t_ms"), tumble_ms).alias("start")
-    ).agg(F.count(F.lit(1)).alias("cnt"))
     stamped = counts.withColumn(
         "window_start", F.explode(sliding_starts(F.col("start") + (tumble_ms - 1), size_ms, slide_ms))
     )

@@ -22,7 +22,8 @@ from tidewater.operators.timers import PRICE_ALERT_SCHEMA, PriceAlertState
 from tidewater.operators.watermark import lateness_class, with_max_seen
 from tidewater.plans.ingest import alerts_above_threshold
 from tidewater.plans.sensors import ARRIVAL_ORDER, arrival_timers
-from tidewater.plans.text_jobs import TOKEN_ORDER, first_occurrence_flags, first_occurrences, merged_sessions, session_parts, token_rows
+from tidewater.plans.text_jobs import TOKEN_ORDER, channel_word_counts, first_occurrence_flags, first_occurrences
+from tidewater.plans.text_jobs import joined_in_windows, merged_sessions, session_parts, token_rows
 from tidewater.session import pinned
 from tidewater.streaming.portions import Outcome, Portion, run_portions
 
@@ -263,6 +264,35 @@ def session_stream(
     return run_portions(feed, step, state, sink_dir, checkpoint_dir, available_now)
 
 
+def window_pair_stream(
+    lines: DataFrame, sink_dir: str, checkpoint_dir: str, tumble_ms: int = 5000, size_ms: int = 20000, slide_ms: int = 5000,
+    available_now: bool = False,
+) -> StreamingQuery:
+    """Both channels' tumbling word counts joined per word within sliding windows, which land in ``sink_dir/pairs`` once over.
+
+    The clock is the latest arrival. Counts stay as long as a window that holds them is open.
+    """
+
+    def step(portion: Portion) -> Outcome:
+        rows, before = portion.rows["lines"], portion.values.get("clock")
+        clock = _greatest(rows, F.unix_millis("arrived_at"), before)
+        ended = F.lit("lines" in portion.ended)
+        passed = lambda start, clock: F.lit(False) if clock is None else start + size_ms <= clock
+        counts = portion.tables["counts"].unionByName(channel_word_counts(token_rows(rows), tumble_ms))
+        counts = counts.groupBy("channel", "word", "start").agg(F.sum("cnt").alias("cnt"))
+        over = (ended | passed(F.col("window_start"), clock)) & ~passed(F.col("window_start"), before)
+        last_window = window_start(F.col("start") + (tumble_ms - 1), slide_ms)
+        return Outcome(
+            {"pairs": joined_in_windows(counts, tumble_ms, size_ms, slide_ms).where(over)},
+            {"counts": counts.where(~ended & ~passed(last_window, clock))},
+            {"clock": clock},
+        )
+
+    feed = {"lines": lines.select("line_id", "channel", "value", "arrived_at")}
+    state = {"counts": "channel int, word string, start bigint, cnt bigint"}
+    return run_portions(feed, step, state, sink_dir, checkpoint_dir, available_now)
+
+
 def running_sum_stream(readings: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = False) -> StreamingQuery:
     """Per sensor, the running sum of levels and the first reading's time, for each reading, in ``sink_dir/sums``.
 
