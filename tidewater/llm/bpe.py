@@ -23,8 +23,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import send_small_batches
+
 #: Characters of words whose codes a Python worker remembers at most; it starts afresh beyond them.
-REMEMBERED_CHARS = 10_000_000
+REMEMBERED_CHARS = 5_000_000
 
 #: Documents coded together, and symbols up to which words are merged side by side with others of like length.
 TEXTS_TOGETHER = 256
@@ -282,6 +284,7 @@ def codec_for(definition: str) -> WordCodec:
 
 def _mapped(documents: DataFrame, definition: str, schema: str, make) -> DataFrame:
     """Put the values of ``make(codec, texts)`` for each text after the document's other columns."""
+    send_small_batches(documents.sparkSession)
     held = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,12 +19,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import smallest_reachable
 from tidewater.llm.shingles import set_signature, shingle_sets
-from tidewater.llm.tables import possibly_among, written
+from tidewater.llm.tables import bit_of, bitmap, is_set, send_small_batches, written
 
 #: Classes in a group at most, and their tokens, near enough; bounds the memory of a task.
 GROUP_SIZE = 2048
@@ -49,11 +50,17 @@ def _facts(width: int):
     return run
 
 
-def _signed(width: int):
-    """Rows of doc_id, signature and text."""
+def _signed(width: int, likely: Broadcast):
+    """Rows of doc_id, signature and text, for those whose ``bit`` is set in ``likely``.
+
+    As a filter of its own, that test would take a second Python worker for each task.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(is_set(likely.value, batch.column(2).to_numpy())))
+            if not len(batch):
+                continue
             signatures = pa.array([set_signature(members) for members in shingle_sets(batch.column(1), width)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), signatures, batch.column(1)], ["doc_id", "signature", "text"])
 
@@ -278,6 +285,7 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
     each row follows its own text. A text that occurs under null ids only links with nothing,
     and has a null component.
     """
+    send_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sets = written(texts.mapInArrow(_facts(width), "doc_id long, size long, signature long"))
     classes = sets.where("size > 0").groupBy("signature").agg(F.min("doc_id").alias("node"), F.first("size").alias("size"))
@@ -291,8 +299,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 75) -
         .where(F.col("shared") >= F.greatest(F.lit(1), F.floor(common / COMMON_PART)))
         .select(F.col("node").alias("doc_id"), "signature", "size")
     )
-    wanted = texts.where(possibly_among(F.col("doc_id"), likely.select("doc_id")))
-    wanted = written(wanted.mapInArrow(_signed(width), "doc_id long, signature long, text string"))
+    marked = texts.withColumn("bit", bit_of(F.col("doc_id")))
+    wanted = written(marked.mapInArrow(_signed(width, bitmap(likely.select("doc_id"))), "doc_id long, signature long, text string"))
 
     tokens = _shared_tokens(wanted, width, 0, 64)
     candidates = written(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.labelled import fitted_in_task, fitting_rows, held_out
+from tidewater.llm.tables import send_small_batches
 
 DIMENSIONS = 48
 INDEX_ENTRIES = 6
@@ -160,6 +161,7 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     named ``score`` or ``predicted`` are replaced, others stay. Without labels every score
     is 0.5.
     """
+    send_small_batches(documents.sparkSession)
     fitted = fitted_in_task(fitting_rows(documents, labels, "quality"), fit_model)
     if fitted:
         model = documents.sparkSession.sparkContext.broadcast(fitted)
