@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+
 from pyspark.sql import functions as F
 
-from tests.tables import BASE_MS, text_lines, write_tables
+from tests.tables import BASE_MS, at, text_lines, write_tables
 from tidewater.plans import text_jobs
 
 
@@ -146,3 +148,39 @@ def test_long_repeats_of_a_frequent_token_lie_in_all_tasks(spark):
     sizes = [r[1] for r in repeats.groupBy(F.spark_partition_id()).agg(F.sum(F.length("word"))).collect()]
     assert sum(sizes) == 5 * 2000 * 2001 // 2
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_sessions_take_folded_stretches_through_the_ordered_scan(spark, monkeypatch):
+    folder = write_tables(spark, {"text_lines": text_lines(["a " * 50] * 100, [i / 20 for i in range(100)])})
+    scanned, running = [], text_jobs.running
+    monkeypatch.setattr(text_jobs, "running", lambda df, *args, **named: scanned.append(df.count()) or running(df, *args, **named))
+    (row,) = text_jobs.session_cogroup_word_counts(spark, folder).collect()
+    assert scanned == [2]
+    assert (row.left_n, row.total) == (5000, 5000 * 5001 // 2)
+
+
+def test_sessions_count_lines_without_time_first_and_each_channel_apart(spark):
+    lines = [
+        (i + 1, channel, "feed.txt", i + 1, None if second is None else at(second), value)
+        for i, (channel, second, value) in enumerate([
+            (1, None, "a b"), (None, None, "a"), (1, 0.5, "a a"), (1, 2.9, "a"), (None, 3, "a"), (3, 5.9, "a b"), (2, 8.9, "a"),
+            (2, 11.901, "a"), (1, 11.901, None), (1, 12, ""), (None, 12, "a"), (3, 12, "a"), (1, 12, "a,,a"), (1, 12, "a"),
+        ])
+    ]
+    lines += lines[-2:]  # delivered twice
+    seen, records = Counter(), defaultdict(list)
+    for _, channel, _, _, moment, value in sorted(lines, key=lambda r: (r[4] is not None, r[4] or 0, r[0])):
+        for word in [] if value is None else value.replace(",", " ").split(" "):
+            seen[channel, word] += 1
+            if moment:
+                records[word].append((round(moment.timestamp() * 1000), channel, seen[channel, word]))
+    expected = []
+    for word, found in records.items():
+        for k, (ms, channel, count) in enumerate(found):
+            if k == 0 or ms - found[k - 1][0] > 3000:
+                expected.append([word, ms, 0, 0, 0, 0])
+            session = expected[-1]
+            session[2:] = [ms + 3000, session[3] + (channel == 1), session[4] + (channel == 2), session[5] + count]
+    got = text_jobs.session_cogroup_word_counts(spark, write_tables(spark, {"text_lines": lines}))
+    assert len(expected) == 4
+    assert sorted(map(list, got.collect())) == sorted(expected)

session_cogroup_word_counts: fold tokens before their running counts

Symptom: the job wrote 810 MB of shuffle for 0.04 GB of text lines, as every single token went through the ordered scan.
Evidence: 11.2 million tokens were dealt by range, by word and again for a join, before they were folded into 3.4 million stretches of 3 seconds; the range sampling also split all lines a second time.
Fix: tokens are first counted per channel, word and stretch, and only these counts get a running total, from which the sum of the running counts within a stretch follows. The streamed session job shares this code.
Effect: at 1 GB of input CPU 1105 -> 901 s, shuffle 7.12 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.33 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 776 -> 478 MB; at 6 GB of input CPU 4468 -> 2173 s, shuffle 36.72 -> 10.17 GB, spill 0.00 -> 0.00 GB, read 4.13 -> 2.00 GB, longest task 24 -> 43 s, peak JVM execution memory of a task 757 -> 872 MB; with hot keys, at 1 GB of input CPU 1050 -> 768 s, shuffle 7.12 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.33 GB, longest task 10 -> 24 s, peak JVM execution memory of a task 776 -> 478 MB.

@@ -56,9 +56,15 @@ def normalized_word_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- counts and folds
 
 
-def with_running_count(tokens: DataFrame, word: str, name: str = "cnt", keys: tuple[str, ...] = ()) -> DataFrame:
-    """Occurrences of the row's word so far (itself included), in token order."""
-    return running(tokens, TOKEN_ORDER, [Running(name, "count", F.lit(1))], keys=[*keys, word])
+def with_running_count(
+    tokens: DataFrame, word: str, name: str = "cnt", keys: tuple[str, ...] = (), order: list[str] = TOKEN_ORDER, times: str | None = None
+) -> DataFrame:
+    """Occurrences of the row's word so far (itself included), in token order or the ``order`` given.
+
+    A row is one occurrence, or as many as its column ``times`` says.
+    """
+    counted = Running(name, "sum", times) if times else Running(name, "count", F.lit(1))
+    return running(tokens, order, [counted], keys=[*keys, word])
 
 
 def count_words(tokens: DataFrame, word: str = "token") -> DataFrame:
@@ -318,19 +324,26 @@ def joined_in_windows(counts: DataFrame, tumble_ms: int, size_ms: int, slide_ms:
     )
 
 
-def session_parts(counted: DataFrame, gap_ms: int) -> DataFrame:
-    """Tokens with their running count ``rc``, folded per word and stretch of ``gap_ms``.
+def session_parts(tokens: DataFrame, gap_ms: int) -> DataFrame:
+    """Tokens folded per channel, word and stretch of ``gap_ms``; ``total`` adds up their running counts.
 
-    Tokens of a stretch are never more than the gap apart, so they are of one session. This
-    partial aggregate leaves even the most frequent word few rows to be merged in order.
+    Tokens of a stretch are never more than the gap apart, so they are of one session. Their
+    running counts are consecutive numbers, so the last one gives the sum: stretches go through
+    the ordered scan, not tokens. A row is one token, or ``n`` if it has that column. Rows
+    without a time are counted before all others and are in no session.
     """
-    return counted.groupBy(F.col("token").alias("word"), window_start(F.col("t_ms"), gap_ms).alias("stretch")).agg(
-        F.min("t_ms").alias("first_ms"),
-        F.max("t_ms").alias("last_ms"),
-        F.count_if(F.col("channel") == 1).alias("left_n"),
-        F.count_if(F.col("channel") == 2).alias("right_n"),
-        F.sum("rc").cast("bigint").alias("total"),
-    ).drop("stretch")
+    n = F.col("n") if "n" in tokens.columns else F.lit(1)
+    stretches = tokens.groupBy("channel", F.col("token").alias("word"), window_start(F.col("t_ms"), gap_ms).alias("stretch")).agg(
+        F.min("t_ms").alias("first_ms"), F.max("t_ms").alias("last_ms"), F.sum(n).alias("n")
+    )
+    counted = with_running_count(
+        stretches.drop("stretch"), "word", name="last", keys=("channel",), order=["first_ms", "word", "channel"], times="n"
+    )
+    side = lambda channel: F.when(F.col("channel") == channel, F.col("n")).otherwise(0)
+    return counted.where("first_ms is not null").select(
+        "word", "first_ms", "last_ms", side(1).alias("left_n"), side(2).alias("right_n"),
+        F.expr("n * last - n * (n - 1) div 2").alias("total"),
+    )
 
 
 def merged_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
@@ -346,11 +359,10 @@ def merged_sessions(parts: DataFrame, gap_ms: int) -> DataFrame:
 def session_cogroups(tokens: DataFrame, gap_ms: int = 3000) -> DataFrame:
     """Group both channels' running word counts per word into sessions.
 
-    Each token carries its running count within its own channel. Sessions are Spark's session
+    Each token counts with its running count within its own channel. Sessions are Spark's session
     windows (records at most one gap apart merge).
     """
-    counted = with_running_count(tokens, "token", name="rc", keys=("channel",))
-    return merged_sessions(session_parts(counted, gap_ms), gap_ms)
+    return merged_sessions(session_parts(tokens, gap_ms), gap_ms)
 
 
 # ---------------------------------------------------------------- jobs over the recorded feed

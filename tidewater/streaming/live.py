@@ -22,7 +22,7 @@ from tidewater.operators.timers import PRICE_ALERT_SCHEMA, PriceAlertState
 from tidewater.operators.watermark import lateness_class, with_max_seen
 from tidewater.plans.ingest import alerts_above_threshold
 from tidewater.plans.sensors import ARRIVAL_ORDER, arrival_timers
-from tidewater.plans.text_jobs import TOKEN_ORDER, channel_word_counts, first_occurrence_flags, first_occurrences
+from tidewater.plans.text_jobs import channel_word_counts, first_occurrence_flags, first_occurrences
 from tidewater.plans.text_jobs import joined_in_windows, merged_sessions, session_parts, token_rows
 from tidewater.session import pinned
 from tidewater.streaming.portions import Outcome, Portion, run_portions
@@ -246,8 +246,7 @@ def session_stream(
         tokens = token_rows(portion.rows["lines"]).withColumn("n", F.lit(1).cast("bigint"))
         clock = _greatest(portion.rows["lines"], F.unix_millis("arrived_at"), portion.values.get("clock"))
         both = tokens.unionByName(portion.tables["counts"], allowMissingColumns=True)
-        counted = running(both, TOKEN_ORDER, [Running("rc", "sum", "n")], keys=["channel", "token"])
-        parts = session_parts(counted.where("t_ms is not null"), gap_ms).unionByName(portion.tables["open"])
+        parts = session_parts(both, gap_ms).unionByName(portion.tables["open"])
         sessions = pinned(merged_sessions(parts, gap_ms))
         over = F.lit(ended) | F.coalesce(F.col("session_end") < F.lit(clock).cast("bigint"), F.lit(False))
         still_open = sessions.where(~over).select(
